@@ -1,0 +1,98 @@
+"""Snapshot tables replaced whole, one immutable version at a time.
+
+A snapshot table is a folder of version folders plus a commit log::
+
+    <root>/versions/<version>/part-*.parquet
+    <root>/_commits/part-*.json        one row per published version
+
+Publishing writes the new version first; only when that write has committed
+(and passed the emptiness check) is one row appended to the commit log.
+Readers take the newest committed version, so they see either the previous
+content in full or the new content in full, and a failure at any point
+leaves the previous version current. Old versions stay readable until a
+retention job removes them.
+"""
+
+from __future__ import annotations
+
+import uuid
+from datetime import datetime, timezone
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("version", T.StringType(), False),
+        T.StructField("rows", T.LongType(), False),
+        T.StructField("committed_at", T.StringType(), False),
+    ]
+)
+
+
+class EmptySnapshot(ValueError):
+    """Publishing an empty version was refused."""
+
+
+def _missing_path(exc: AnalysisException) -> bool:
+    text = str(exc)
+    return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
+
+
+class SnapshotTable:
+    """A table whose whole content is replaced by publishing a new version."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    @property
+    def commits_path(self) -> str:
+        return f"{self.root}/_commits"
+
+    def version_path(self, version: str) -> str:
+        return f"{self.root}/versions/{version}"
+
+    def current_version(self) -> str | None:
+        """The newest committed version, or None before the first publish."""
+        try:
+            log = self.spark.read.schema(COMMIT_SCHEMA).json(self.commits_path)
+        except AnalysisException as exc:
+            if _missing_path(exc):
+                return None
+            raise
+        row = log.agg(F.max("version").alias("v")).first()
+        return row["v"] if row else None
+
+    def read(self) -> DataFrame:
+        """The current content; an empty frame with the schema before the first publish."""
+        version = self.current_version()
+        if version is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.version_path(version)).select(
+            *self.schema.fieldNames()
+        )
+
+    def publish(self, content: DataFrame, allow_empty: bool = False) -> str:
+        """Write ``content`` as a new version and make it current in one step.
+
+        An empty version is refused unless ``allow_empty``. Returns the version id.
+        """
+        version = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+        path = self.version_path(version)
+        content.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
+        # Parquet row counts come from file footers, so this does not rescan the data.
+        rows = self.spark.read.schema(self.schema).parquet(path).count()
+        if rows == 0 and not allow_empty:
+            raise EmptySnapshot(f"refusing to publish an empty version of {self.root}")
+        stamp = datetime.now(timezone.utc).isoformat()
+        commit = self.spark.createDataFrame([(version, rows, stamp)], COMMIT_SCHEMA)
+        commit.coalesce(1).write.mode("append").json(self.commits_path)
+        return version
+
+    def empty(self) -> str:
+        """Make the table empty, keeping its schema, by publishing an empty version."""
+        return self.publish(self.spark.createDataFrame([], self.schema), allow_empty=True)
