@@ -10,6 +10,9 @@ from pyspark.sql import types as T
 
 from dugout.tables import REGULAR_SEASON
 
+# Every landed pitch row, unchanged (an open date range, no season or type filter).
+ALL_PITCH_ROWS_SQL = "SELECT * FROM pitch_events"
+
 # Every regular-season pitch row, unchanged.
 REGULAR_SEASON_PITCHES_SQL = "SELECT * FROM pitch_events WHERE game_type = 'R'"
 

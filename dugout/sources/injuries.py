@@ -66,6 +66,22 @@ WHERE p.season BETWEEN 2020 AND year(current_date)
 """
 
 
+# Landed pages whose body is not a JSON array of objects, with the reason.
+QUARANTINE_BAD_PAYLOADS_SQL = r"""
+SELECT season, loaddate, page,
+       CASE WHEN body IS NULL OR regexp_matches(body, '^\s*$') THEN 'blank' ELSE 'malformed' END
+         AS reason
+FROM injury_payloads
+WHERE CASE
+  WHEN body IS NULL OR regexp_matches(body, '^\s*$') THEN true
+  WHEN NOT json_valid(body) THEN true
+  WHEN json_type(body) <> 'ARRAY' THEN true
+  ELSE NOT coalesce(list_bool_and(list_transform(json_extract(body, '$[*]'),
+                                                 lambda x: json_type(x) = 'OBJECT')), true)
+END
+"""
+
+
 def season_payloads(payloads: DataFrame, as_of: date, first_season: int = FIRST_INJURY_SEASON) -> DataFrame:
     """Every landed page of the seasons ``first_season`` through ``year(as_of)``, all versions."""
     return filter_seasons(payloads, first_season, as_of.year, "season")
