@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from dugout import tables
 from dugout.functions.columns import sanitize_column_names as _sanitize
 from dugout.functions.dates import auditable_season_bounds
+from dugout.models import hits, volume
 from dugout.operators import approx, counts, duplicates, filters, validation, versions
 from dugout.operators.dimensions import team_leagues
 from dugout.plans import audits, daily, loads, snapshots
@@ -507,3 +508,18 @@ def ad_hoc_sql(
         tables.read_table(spark, root, name).createOrReplaceTempView(name)
     _snapshot_rows(spark, root, as_of).createOrReplaceTempView("injuries")
     return spark.sql(statement, args=args or {})
+
+
+# --- learned summaries --------------------------------------------------------------------------
+
+
+def expected_hit_model(spark: SparkSession, root: str) -> DataFrame:
+    """Learn hit probability from launch speed and angle; expected beside actual hits per batter-season."""
+    balls = hits.batted_balls(_pitches(spark, root))
+    model = hits.fit_hit_model(balls)
+    return hits.expected_hits_by_batter_season(balls, model)
+
+
+def daily_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Game days whose stored rows look partial or doubled against the phase's normal volume."""
+    return volume.daily_volume_anomalies(_pitches(spark, root))
