@@ -140,6 +140,30 @@ def batter_counts_by_league_season(
     )
 
 
+def batter_league_season_rows(pitches: DataFrame, leagues: DataFrame) -> DataFrame:
+    """Regular-season ``pitches``, balls in play and hits per (season, league, batter).
+
+    One pass over the pitch table that serves both audits: the batter audit
+    reads it directly and the totals audit rolls it up (see
+    :func:`totals_from_batter_rows`), so the table is scanned and shuffled once.
+    """
+    rows = regular_season(pitches).select("home_team", "game_year", "batter", "description", "events")
+    return attach_league(rows, leagues).groupBy(
+        F.col("game_year").alias("season"), "league", F.col("batter").alias("player_id")
+    ).agg(
+        F.count(F.lit(1)).alias("pitches"),
+        F.count_if(F.col("description") == F.lit(IN_PLAY)).alias("b_hit_into_play"),
+        F.count_if(F.col("events").isin(*HIT_EVENTS)).alias("hit"),
+    )
+
+
+def totals_from_batter_rows(per_batter: DataFrame) -> DataFrame:
+    """``league, year, pitches`` rolled up from :func:`batter_league_season_rows`."""
+    return per_batter.groupBy("league", F.col("season").alias("year")).agg(
+        F.sum("pitches").cast("bigint").alias("pitches")
+    )
+
+
 def daily_pitch_counts(pitches: DataFrame) -> DataFrame:
     """Rows, distinct pitches and distinct games per (game day, game type).
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 import random
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dugout.functions.checks import diff_columns, equal_flag, zero_flag
@@ -115,11 +115,11 @@ def pick_audit_season(as_of: date, seed: int | None = None, first_season: int =
 
 
 def check_suite(duplicates: DataFrame, totals: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Failures per audit plus the overall verdict: ``check, failures, passed``.
+    """Failures per audit: ``check, failures, passed``.
 
-    'duplicate_keys' and 'pitch_totals' count their failing rows, 'batter_metrics'
-    counts differing batters, and 'all' counts failed audits. Every audit is
-    computed in the same job, so all of them run even when one fails.
+    'duplicate_keys' and 'pitch_totals' count their failing rows and
+    'batter_metrics' counts differing batters. The three are one union, so
+    a single job computes all of them, even when one fails.
     """
     per_check = (
         duplicates.agg(F.count_if(~F.col("passed")).alias("failures"))
@@ -164,6 +164,8 @@ def gate(suite: DataFrame) -> list:
     return rows
 
 
-def materialize(spark: SparkSession, rows: list, schema: str) -> DataFrame:
-    """A small driver-side result (a few verdict rows) as a DataFrame."""
-    return spark.createDataFrame(rows, schema)
+def verdict_rows(failures: dict[str, int]) -> list[tuple[str, int, bool]]:
+    """Verdict rows, in check order, from each audit's failure count, plus the 'all' row."""
+    rows = [(name, int(failures[name]), int(failures[name]) == 0) for name in CHECK_NAMES]
+    failed = sum(1 for _, _, passed in rows if not passed)
+    return [*rows, ("all", failed, failed == 0)]

@@ -5,10 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from dugout.functions.dates import auditable_season_bounds
-from dugout.operators.counts import batter_counts_by_league_season, pitch_totals_by_league_year
+from dugout.operators.counts import batter_league_season_rows, totals_from_batter_rows
 from dugout.operators.dimensions import team_leagues
 from dugout.plans import audits
 from dugout.plans.loads import backfill_missing_days
@@ -28,23 +29,37 @@ class Sources:
     tokens: DataFrame
 
 
+VERDICT_SCHEMA = "check string, failures bigint, passed boolean"
+
+
 def audit_suite(
     pitches: DataFrame, injuries: DataFrame, teams: DataFrame, pages: DataFrame, as_of: date
 ) -> DataFrame:
-    """The three audits over the given tables, as ``check, failures, passed`` plus 'all'."""
+    """Run the three audits and return ``check, failures, passed`` plus the 'all' row.
+
+    The pitch totals and the batter metrics both come from one per-batter
+    aggregate, which is small next to the pitch table and kept for the
+    duration of the suite, so the pitch table is scanned once for keys and
+    once for counts. The three audits run in one job; only their three
+    failure counts reach the driver.
+    """
+    spark = pitches.sparkSession
     leagues = team_leagues(teams)
-    duplicates = audits.check_duplicate_keys(pitches, injuries)
-    totals = audits.reconcile_pitch_totals(
-        parse_totals_table(pages), pitch_totals_by_league_year(pitches, leagues)
-    )
-    first, last = auditable_season_bounds(as_of)
-    metrics = audits.reconcile_batter_metrics(
-        parse_leaderboard_data(pages),
-        batter_counts_by_league_season(pitches, leagues, first, last),
-        first,
-        last,
-    )
-    return audits.overall_verdict(audits.check_suite(duplicates, totals, metrics))
+    per_batter = batter_league_season_rows(pitches, leagues).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        duplicates = audits.check_duplicate_keys(pitches, injuries)
+        totals = audits.reconcile_pitch_totals(
+            parse_totals_table(pages), totals_from_batter_rows(per_batter)
+        )
+        first, last = auditable_season_bounds(as_of)
+        metrics = audits.reconcile_batter_metrics(
+            parse_leaderboard_data(pages), per_batter, first, last
+        )
+        failures = {r["check"]: r["failures"] for r in audits.check_suite(duplicates, totals, metrics).collect()}
+    finally:
+        per_batter.unpersist()
+    rows = audits.verdict_rows(failures)
+    return spark.createDataFrame(rows, VERDICT_SCHEMA)
 
 
 def daily_incremental_run(
@@ -74,8 +89,6 @@ def daily_incremental_run(
     injuries = refresh_injury_snapshot(spark, sources.payloads, sources.tokens, injuries_path, as_of)
     stored = read_stored(spark, stored_pitches_path)
     suite = audit_suite(stored, injuries, sources.teams, sources.pages, as_of)
-    rows = suite.collect()
-    result = audits.materialize(spark, rows, "check string, failures bigint, passed boolean")
     if raise_on_failure:
-        audits.gate(result)
-    return result
+        audits.gate(suite)
+    return suite
