@@ -106,6 +106,38 @@ def reconcile_batter_metrics(
     )
 
 
+def batter_audit_summary(
+    leaderboard: DataFrame,
+    stored_counts: DataFrame,
+    first_season: int | None = None,
+    last_season: int | None = None,
+) -> DataFrame:
+    """Per (season, league): batters published, batters stored, batters that differ.
+
+    A season-level view of :func:`reconcile_batter_metrics` for spotting a
+    season whose leaderboard or load is wholly off.
+    """
+    keys = ["season", "league", "player_id"]
+    pub = filter_seasons(published_batter_metrics(leaderboard), first_season, last_season, "season")
+    st = filter_seasons(stored_counts, first_season, last_season, "season")
+    sides = (
+        pub.select(*keys, F.lit(True).alias("published"))
+        .join(st.select(*keys, F.lit(True).alias("stored")), keys, "full")
+    )
+    differing = reconcile_batter_metrics(leaderboard, stored_counts, first_season, last_season).select(
+        *keys, F.lit(True).alias("differs")
+    )
+    return (
+        sides.join(differing, keys, "left")
+        .groupBy("season", "league")
+        .agg(
+            F.count_if(F.col("published").isNotNull()).alias("published_batters"),
+            F.count_if(F.col("stored").isNotNull()).alias("stored_batters"),
+            F.count_if(F.col("differs").isNotNull()).alias("differing_batters"),
+        )
+    )
+
+
 def pick_audit_season(as_of: date, seed: int | None = None, first_season: int = 2017) -> int:
     """One auditable season drawn uniformly (reproducible with a seed)."""
     first, last = auditable_season_bounds(as_of, first_season)

@@ -432,6 +432,22 @@ def audit_random_season(
     return _batter_audit(spark, root, season, season)
 
 
+def batter_audit_summary(spark: SparkSession, root: str, as_of: date | None = None) -> DataFrame:
+    """Per auditable season and league: batters published, stored and differing."""
+    first, last = auditable_season_bounds(_as_of(as_of))
+    leagues = team_leagues(tables.teams(spark, root))
+    stored = counts.batter_counts_by_league_season(_pitches(spark, root), leagues, first, last)
+    published = publisher.parse_leaderboard_data(tables.publisher_pages(spark, root))
+    return audits.batter_audit_summary(published, stored, first, last)
+
+
+def version_token_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per season: whether its version token names a landed, newest report version."""
+    return injuries.version_token_status(
+        tables.injury_payloads(spark, root), tables.injury_tokens(spark, root)
+    )
+
+
 def daily_check_suite(spark: SparkSession, root: str, as_of: date | None = None) -> DataFrame:
     """Failures per audit and the overall verdict (``check, failures, passed``).
 

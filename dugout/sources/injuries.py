@@ -82,6 +82,43 @@ END
 """
 
 
+# Per season: the token's version, the newest landed version, and how the two relate.
+VERSION_TOKEN_STATUS_SQL = """
+WITH landed AS (
+  SELECT season, loaddate, count(*) AS pages FROM injury_payloads GROUP BY season, loaddate
+), tok AS (
+  SELECT season, replace(token, '"', '') AS current_version FROM injury_tokens
+)
+SELECT t.season, t.current_version,
+       max(l.loaddate) AS newest_version,
+       count(l.loaddate) AS versions_landed,
+       CAST(coalesce(sum(l.pages) FILTER (WHERE l.loaddate = t.current_version), 0) AS BIGINT)
+         AS current_pages,
+       count(*) FILTER (WHERE l.loaddate > t.current_version) AS newer_versions
+FROM tok t LEFT JOIN landed l ON l.season = t.season
+GROUP BY t.season, t.current_version
+"""
+
+
+def version_token_status(payloads: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Per season with a token: its current version, the newest landed version,
+    how many versions landed, how many pages the current version has (0 means
+    the refresh would read nothing for the season) and how many newer versions
+    exist (the token lags behind what has landed).
+    """
+    landed = payloads.groupBy("season", "loaddate").agg(F.count(F.lit(1)).alias("pages"))
+    current = tokens.select("season", strip_quotes(F.col("token")).alias("current_version"))
+    joined = current.join(landed, "season", "left")
+    return joined.groupBy("season", "current_version").agg(
+        F.max("loaddate").alias("newest_version"),
+        F.count("loaddate").alias("versions_landed"),
+        F.coalesce(
+            F.sum(F.when(F.col("loaddate") == F.col("current_version"), F.col("pages"))), F.lit(0)
+        ).cast("bigint").alias("current_pages"),
+        F.count_if(F.col("loaddate") > F.col("current_version")).alias("newer_versions"),
+    )
+
+
 def season_payloads(payloads: DataFrame, as_of: date, first_season: int = FIRST_INJURY_SEASON) -> DataFrame:
     """Every landed page of the seasons ``first_season`` through ``year(as_of)``, all versions."""
     return filter_seasons(payloads, first_season, as_of.year, "season")

@@ -95,3 +95,16 @@ def test_daily_suite_on_landed_tables(spark):
     assert set(rows) == {"duplicate_keys", "pitch_totals", "batter_metrics", "all"}
     assert rows["duplicate_keys"] == (2, False)
     assert rows["all"][0] == sum(not p for c, (_, p) in rows.items() if c != "all")
+
+
+def test_batter_audit_summary_counts_sides(spark):
+    published = spark.createDataFrame(
+        [(2023, "L", 10, "A", 1.0, 1.0), (2023, "L", 50, "E", 2.0, 1.0)],
+        "season long, league string, player_id long, player_name string, b_hit_into_play double, hit double",
+    )
+    stored = spark.createDataFrame(
+        [(2023, "L", 10, 1, 1), (2023, "L", 30, 0, 0), (2023, "L", 40, 1, 0)],
+        "season long, league string, player_id long, b_hit_into_play long, hit long",
+    )
+    row = audits.batter_audit_summary(published, stored).first()
+    assert (row.published_batters, row.stored_batters, row.differing_batters) == (2, 3, 2)
