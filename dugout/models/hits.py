@@ -79,43 +79,75 @@ def with_cells(balls: DataFrame, bins: HitModelBins) -> DataFrame:
 
 @dataclass(frozen=True)
 class HitModel:
-    """Learned hit rates: fine cells, coarse cells and the overall rate."""
+    """Learned hit rates: one row per fine cell and per coarse cell, and the overall rate.
 
-    fine: DataFrame
-    coarse: DataFrame
+    The tables are small Python lists (bounded by :attr:`HitModelBins.max_cells`),
+    so a fitted model can be kept, inspected or saved like any other artifact.
+    """
+
+    fine: list[tuple[int, int, float]]
+    coarse: list[tuple[int, int, float]]
     overall: float
     bins: HitModelBins
 
 
 def fit_hit_model(balls: DataFrame, bins: HitModelBins = HitModelBins()) -> HitModel:
-    """Learn shrunk hit rates per cell from labelled batted balls."""
+    """Learn shrunk hit rates per cell from labelled batted balls.
+
+    One aggregation over the balls gives counts per fine cell; everything
+    after that works on at most ``bins.max_cells`` rows on the driver.
+    """
     cells = with_cells(balls, bins)
-    m = F.lit(bins.prior_strength)
-    totals = cells.agg(F.count(F.lit(1)).alias("n"), F.count_if("is_hit").alias("h")).first()
-    overall = (totals["h"] + 1.0) / (totals["n"] + 2.0)
-    fine_counts = cells.groupBy("speed_bin", "angle_bin", "speed_coarse", "angle_coarse").agg(
+    counts = cells.groupBy("speed_bin", "angle_bin").agg(
         F.count(F.lit(1)).alias("n"), F.count_if("is_hit").alias("h")
+    ).collect()
+    if len(counts) > bins.max_cells:
+        raise ValueError("more cells than the bin grid allows")
+    m = bins.prior_strength
+    total_n = sum(r["n"] for r in counts)
+    total_h = sum(r["h"] for r in counts)
+    overall = (total_h + 1.0) / (total_n + 2.0)
+    coarse_counts: dict[tuple[int, int], list[int]] = {}
+    for r in counts:
+        key = (r["speed_bin"] // bins.coarse_factor, r["angle_bin"] // bins.coarse_factor)
+        acc = coarse_counts.setdefault(key, [0, 0])
+        acc[0] += r["n"]
+        acc[1] += r["h"]
+    coarse = {k: (h + m * overall) / (n + m) for k, (n, h) in coarse_counts.items()}
+    fine = [
+        (
+            r["speed_bin"],
+            r["angle_bin"],
+            (r["h"] + m * coarse[(r["speed_bin"] // bins.coarse_factor, r["angle_bin"] // bins.coarse_factor)])
+            / (r["n"] + m),
+        )
+        for r in counts
+    ]
+    return HitModel(
+        fine=fine,
+        coarse=[(s, a, p) for (s, a), p in coarse.items()],
+        overall=overall,
+        bins=bins,
     )
-    coarse = fine_counts.groupBy("speed_coarse", "angle_coarse").agg(
-        ((F.sum("h") + m * F.lit(overall)) / (F.sum("n") + m)).alias("p_coarse")
-    )
-    # Both tables are bounded by the bin grid (see HitModelBins.max_cells), so broadcasting is safe.
-    fine = fine_counts.join(F.broadcast(coarse), ["speed_coarse", "angle_coarse"]).select(
-        "speed_bin",
-        "angle_bin",
-        ((F.col("h") + m * F.col("p_coarse")) / (F.col("n") + m)).alias("p_fine"),
-    )
-    return HitModel(fine=fine.cache(), coarse=coarse.cache(), overall=overall, bins=bins)
 
 
 def score(balls: DataFrame, model: HitModel) -> DataFrame:
-    """Add ``p_hit`` to each batted ball (unseen cells fall back to coarser rates)."""
+    """Add ``p_hit`` to each batted ball (unseen cells fall back to coarser rates).
+
+    The model tables are bounded by the bin grid, so they are broadcast and
+    scoring is a map-side lookup.
+    """
+    spark = balls.sparkSession
+    fine = spark.createDataFrame(model.fine, "speed_bin int, angle_bin int, p_fine double")
+    coarse = spark.createDataFrame(model.coarse, "speed_coarse int, angle_coarse int, p_coarse double")
     cells = with_cells(balls, model.bins)
-    scored = cells.join(F.broadcast(model.fine), ["speed_bin", "angle_bin"], "left").join(
-        F.broadcast(model.coarse), ["speed_coarse", "angle_coarse"], "left"
+    scored = cells.join(F.broadcast(fine), ["speed_bin", "angle_bin"], "left").join(
+        F.broadcast(coarse), ["speed_coarse", "angle_coarse"], "left"
     )
     p = F.coalesce(F.col("p_fine"), F.col("p_coarse"), F.lit(model.overall))
-    return scored.withColumn("p_hit", p).drop("p_fine", "p_coarse", "speed_bin", "angle_bin", "speed_coarse", "angle_coarse")
+    return scored.withColumn("p_hit", p).drop(
+        "p_fine", "p_coarse", "speed_bin", "angle_bin", "speed_coarse", "angle_coarse"
+    )
 
 
 def expected_hits_by_batter_season(balls: DataFrame, model: HitModel) -> DataFrame:

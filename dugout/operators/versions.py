@@ -41,12 +41,10 @@ def row_fingerprint(columns: Sequence[str]) -> Column:
     """64-bit hash of a row's values that also tells nulls apart by position.
 
     Spark's hash functions skip nulls, so ``(null, 1)`` and ``(1, null)`` hash
-    alike; mixing in a mask of which columns are null separates them.
+    alike; hashing each column's null flag as well separates them. One flat
+    hash call keeps the generated code small.
     """
-    null_mask = F.concat(
-        *[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in columns]
-    )
-    return F.xxhash64(*[F.col(c) for c in columns], null_mask)
+    return F.xxhash64(*[F.col(c) for c in columns], *[F.col(c).isNull() for c in columns])
 
 
 def guard(condition: Column, message: Column) -> Column:

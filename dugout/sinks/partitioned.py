@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dugout.functions.columns import sanitize_column_names
-from dugout.tables import PITCH_KEY, STORED_PITCH_SCHEMA
+from dugout.tables import STORED_PITCH_SCHEMA
 
 
 class SchemaMismatch(ValueError):
@@ -35,45 +35,55 @@ def prepare_pitch_batch(batch: DataFrame) -> DataFrame | None:
     return batch.withColumn("game_date", F.to_date(F.col("game_date")))
 
 
+def _file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any Hadoop file system (local, HDFS, object stores)."""
+    hadoop_path, fs = _file_system(spark, path)
+    return bool(fs.exists(hadoop_path))
+
+
 def read_stored(spark: SparkSession, path: str, schema: T.StructType = STORED_PITCH_SCHEMA) -> DataFrame:
     """The stored table at ``path`` with its columns in landing order; empty when absent."""
-    try:
-        df = spark.read.schema(schema).parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return df.select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def stored_columns(spark: SparkSession, path: str) -> list[str] | None:
-    """Column names of the stored table, or None when it does not exist yet."""
+    """Column names of the stored table, or None when it does not exist yet or holds no files."""
+    if not path_exists(spark, path):
+        return None
     try:
         return spark.read.parquet(path).columns
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
+        if "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
 
 
-def _clustered(batch: DataFrame, partition_column: str, keys: tuple[str, ...]) -> DataFrame:
-    """Range-partition by day then key so each task writes few, large files.
+def _clustered(batch: DataFrame, partition_column: str) -> DataFrame:
+    """Group rows by day before writing so each day gets few, large files.
 
-    Range boundaries come from a sample, so a day holding a large share of
-    the rows is split over several tasks instead of landing in one.
+    A rebalance by the partition column: adaptive execution coalesces light
+    days into one task and splits a day holding a large share of the rows over
+    several tasks, without the extra sampling pass a range partitioning needs.
     """
-    return batch.repartitionByRange(F.col(partition_column), *[F.col(k) for k in keys])
+    return batch.hint("rebalance", partition_column)
 
 
 def overwrite_days(
     batch: DataFrame,
     path: str,
     partition_column: str = "game_date",
-    keys: tuple[str, ...] = PITCH_KEY,
 ) -> None:
     """Replace exactly the days present in ``batch``; other days stay as they are."""
     (
-        _clustered(batch, partition_column, keys)
+        _clustered(batch, partition_column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_column)
@@ -86,7 +96,6 @@ def append_rows(
     batch: DataFrame,
     path: str,
     partition_column: str = "game_date",
-    keys: tuple[str, ...] = PITCH_KEY,
 ) -> None:
     """Append a prepared batch with no key check; refuse unknown or missing columns."""
     existing = stored_columns(spark, path)
@@ -95,8 +104,14 @@ def append_rows(
         unknown = sorted(set(batch.columns) - set(existing))
         raise SchemaMismatch(f"batch columns differ from the stored table: missing {missing}, unknown {unknown}")
     (
-        _clustered(batch, partition_column, keys)
+        _clustered(batch, partition_column)
         .write.mode("append")
         .partitionBy(partition_column)
         .parquet(path)
     )
+
+
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created (staging data), on any Hadoop file system."""
+    hadoop_path, fs = _file_system(spark, path)
+    fs.delete(hadoop_path, True)

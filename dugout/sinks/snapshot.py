@@ -18,11 +18,12 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dugout.sinks.partitioned import path_exists
+
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.StringType(), False),
@@ -36,11 +37,6 @@ class EmptySnapshot(ValueError):
     """Publishing an empty version was refused."""
 
 
-def _missing_path(exc: AnalysisException) -> bool:
-    text = str(exc)
-    return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
-
-
 class SnapshotTable:
     """A table whose whole content is replaced by publishing a new version."""
 
@@ -58,12 +54,9 @@ class SnapshotTable:
 
     def current_version(self) -> str | None:
         """The newest committed version, or None before the first publish."""
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).json(self.commits_path)
-        except AnalysisException as exc:
-            if _missing_path(exc):
-                return None
-            raise
+        if not path_exists(self.spark, self.commits_path):
+            return None
+        log = self.spark.read.schema(COMMIT_SCHEMA).json(self.commits_path)
         row = log.agg(F.max("version").alias("v")).first()
         return row["v"] if row else None
 

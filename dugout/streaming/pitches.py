@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dugout.functions.columns import sanitize_column_names
 from dugout.functions.dates import to_day
 from dugout.plans.loads import merge_into_keyed, read_keyed
-from dugout.sinks.partitioned import read_stored
+from dugout.sinks.partitioned import path_exists, read_stored
 from dugout.tables import PITCH_KEY, PITCH_SCHEMA
 
 
@@ -126,6 +126,8 @@ def daily_pitch_counts(
 
 def current_daily_counts(spark: SparkSession, updates_dir: str) -> DataFrame:
     """Current ``game_date, game_type, rows, games`` from the emitted updates."""
+    if not path_exists(spark, updates_dir):
+        return spark.createDataFrame([], "game_date date, game_type string, rows bigint, games bigint")
     updates = spark.read.parquet(updates_dir)
     per_game = _newest_update(updates, ["game_date", "game_type", "game_pk"], ["rows"])
     return per_game.groupBy("game_date", "game_type").agg(
@@ -153,16 +155,13 @@ def duplicate_key_monitor(
 
 def current_duplicate_keys(spark: SparkSession, alerts_dir: str) -> DataFrame:
     """Every key alerted so far with its newest ``rows, first_seen, last_seen``."""
-    try:
-        alerts = spark.read.parquet(alerts_dir)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
+    if not path_exists(spark, alerts_dir):
         return spark.createDataFrame(
             [],
             "game_pk bigint, at_bat_number bigint, pitch_number bigint, rows bigint, "
             "first_seen timestamp_ntz, last_seen timestamp_ntz",
         )
+    alerts = spark.read.parquet(alerts_dir)
     return _newest_update(alerts, list(PITCH_KEY), ["rows", "first_seen", "last_seen"])
 
 

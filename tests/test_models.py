@@ -54,7 +54,7 @@ def test_model_table_is_bounded_by_the_grid(spark):
     root = data_dir("sf0.01")
     balls = hits.batted_balls(spark.read.parquet(f"{root}/pitch_events.parquet"))
     model = hits.fit_hit_model(balls)
-    assert model.fine.count() <= model.bins.max_cells
+    assert len(model.fine) <= model.bins.max_cells
     assert jobs.expected_hit_model(spark, root).where(F.col("expected_hits").isNull()).count() == 0
 
 
