@@ -21,6 +21,12 @@ from dugout.functions.checks import diff_columns, equal_flag, zero_flag
 from dugout.functions.dates import auditable_season_bounds
 from dugout.operators.duplicates import duplicate_key_report
 from dugout.operators.filters import filter_seasons
+from dugout.operators.counts import (
+    BATTER_COUNTS_BY_LEAGUE_SEASON_SQL,
+    PITCH_TOTALS_BY_LEAGUE_YEAR_SQL,
+)
+from dugout.sources.injuries import INJURY_DUPLICATE_GROUPS_SQL
+from dugout.sources.publisher import PARSE_LEADERBOARD_DATA_SQL, PARSE_TOTALS_TABLE_SQL
 from dugout.tables import INJURY_KEY, PITCH_KEY
 
 # The two compared batter metrics, in reporting order.
@@ -28,6 +34,85 @@ BATTER_METRICS = ("b_hit_into_play", "hit")
 
 CHECK_NAMES = ("duplicate_keys", "pitch_totals", "batter_metrics")
 
+# Seasons audited against the leaderboards: 2017 through the current year, that year only from May.
+AUDITABLE_SEASONS_SQL = (
+    "BETWEEN 2017 AND year(current_date) - CASE WHEN month(current_date) < 5 THEN 1 ELSE 0 END"
+)
+
+# Stored against published regular-season pitch totals per league and year ({how} join).
+_RECONCILE_TOTALS_SQL = f"""
+WITH published AS ({PARSE_TOTALS_TABLE_SQL}),
+stored AS ({PITCH_TOTALS_BY_LEAGUE_YEAR_SQL})
+SELECT {{key}}, p.pitches AS expected, s.pitches AS actual,
+       coalesce(p.pitches = s.pitches, false) AS passed
+FROM published p {{how}} JOIN stored s ON p.league = s.league AND p.year = s.year
+"""
+RECONCILE_PITCH_TOTALS_SQL = _RECONCILE_TOTALS_SQL.format(key="p.league, p.year", how="INNER")
+RECONCILE_PITCH_TOTALS_FULL_SQL = _RECONCILE_TOTALS_SQL.format(
+    key="coalesce(p.league, s.league) AS league, coalesce(p.year, s.year) AS year", how="FULL"
+)
+
+# Batters whose stored balls in play or hits differ from the newest leaderboards.
+RECONCILE_BATTER_METRICS_SQL = f"""
+WITH board AS ({PARSE_LEADERBOARD_DATA_SQL}),
+published AS (
+  SELECT season, league, player_id, min(player_name) AS player_name,
+         sum(coalesce(b_hit_into_play, 0)) AS bip, sum(coalesce(hit, 0)) AS hit
+  FROM board WHERE season {AUDITABLE_SEASONS_SQL} GROUP BY season, league, player_id
+),
+stored AS (
+  SELECT * FROM ({BATTER_COUNTS_BY_LEAGUE_SEASON_SQL}) WHERE season {AUDITABLE_SEASONS_SQL}
+),
+joined AS (
+  SELECT coalesce(p.season, s.season) AS season, coalesce(p.league, s.league) AS league,
+         coalesce(p.player_id, s.player_id) AS player_id, p.player_name,
+         coalesce(p.bip, 0) AS bip_pub, coalesce(CAST(s.b_hit_into_play AS DOUBLE), 0) AS bip_st,
+         coalesce(p.hit, 0) AS hit_pub, coalesce(CAST(s.hit AS DOUBLE), 0) AS hit_st
+  FROM published p FULL JOIN stored s
+    ON p.season = s.season AND p.league = s.league AND p.player_id = s.player_id
+)
+SELECT season, league, player_id, player_name,
+       concat_ws(', ', CASE WHEN bip_pub <> bip_st THEN 'b_hit_into_play' END,
+                       CASE WHEN hit_pub <> hit_st THEN 'hit' END) AS diff
+FROM joined
+WHERE bip_pub <> bip_st OR hit_pub <> hit_st
+"""
+
+# Duplicated keys in the pitch table and in the injury snapshot.
+CHECK_DUPLICATE_KEYS_SQL = f"""
+SELECT 'pitch_events' AS table_name, count(*) AS duplicate_keys, count(*) = 0 AS passed
+FROM (SELECT 1 FROM pitch_events GROUP BY game_pk, at_bat_number, pitch_number HAVING count(*) > 1)
+UNION ALL
+SELECT 'injuries', count(*), count(*) = 0
+FROM ({INJURY_DUPLICATE_GROUPS_SQL})
+"""
+
+# Failures per audit.
+_PER_CHECK_SQL = f"""
+SELECT 'duplicate_keys' AS "check", count(*) FILTER (WHERE NOT passed) AS failures
+FROM ({CHECK_DUPLICATE_KEYS_SQL})
+UNION ALL
+SELECT 'pitch_totals', count(*) FILTER (WHERE NOT passed) FROM ({RECONCILE_PITCH_TOTALS_SQL})
+UNION ALL
+SELECT 'batter_metrics', count(*) FROM ({RECONCILE_BATTER_METRICS_SQL})
+"""
+
+# Failures per audit and the overall verdict.
+DAILY_CHECK_SUITE_SQL = f"""
+WITH per_check AS ({_PER_CHECK_SQL})
+SELECT "check", failures, failures = 0 AS passed FROM per_check
+UNION ALL
+SELECT 'all', count(*) FILTER (WHERE failures > 0), count(*) FILTER (WHERE failures > 0) = 0
+FROM per_check
+"""
+
+# Passed checks, total checks and the overall verdict of the three audits.
+VERDICT_ROLLUP_SQL = f"""
+SELECT count(*) FILTER (WHERE failures = 0) AS passed_checks, count(*) AS total_checks,
+       count(*) FILTER (WHERE failures = 0) = count(*) AS ok
+FROM ({_PER_CHECK_SQL})
+"""
+
 
 class AuditFailed(AssertionError):
     """Raised by :func:`gate` when the overall verdict is a failure."""

@@ -65,6 +65,102 @@ JOIN injury_tokens t ON p.season = t.season AND p.loaddate = replace(t.token, '"
 WHERE p.season BETWEEN 2020 AND year(current_date)
 """
 
+# Pages of the current versions of the seasons 2020 through the current year.
+CURRENT_PAGES_CTE = """
+current_pages AS (
+  SELECT p.season, p.loaddate, p.page, p.body
+  FROM injury_payloads p
+  JOIN injury_tokens t ON p.season = t.season AND p.loaddate = replace(t.token, '"', '')
+  WHERE p.season BETWEEN 2020 AND year(current_date)
+)
+"""
+
+# The injury snapshot: typed records of every current-version page with a numeric season.
+INJURY_SNAPSHOT_SQL = f"""
+WITH {CURRENT_PAGES_CTE},
+records AS (SELECT unnest(json_extract(body, '$[*]')) AS r FROM current_pages)
+SELECT r->>'playerId' AS playerId, r->>'playerName' AS playerName, r->>'team' AS team,
+       r->>'pos' AS pos, CAST(TRY_CAST(r->>'season' AS DOUBLE) AS BIGINT) AS season,
+       CAST(try_strptime(nullif(r->>'date', ''), '%m/%d/%y') AS DATE) AS date,
+       r->>'injurySurgery' AS injurySurgery, r->>'status' AS status,
+       CAST(try_strptime(nullif(r->>'retrodate', ''), '%m/%d/%y') AS DATE) AS retrodate,
+       CAST(try_strptime(nullif(r->>'eligibledate', ''), '%m/%d/%y') AS DATE) AS eligibledate,
+       CAST(try_strptime(nullif(r->>'returndate', ''), '%m/%d/%y') AS DATE) AS returndate,
+       r->>'latestUpdate' AS latestUpdate,
+       CAST(strptime(r->>'loaddate', '%Y-%m-%dT%H:%M:%S') AS TIMESTAMP) AS loaddate
+FROM records
+WHERE TRY_CAST(r->>'season' AS DOUBLE) IS NOT NULL
+"""
+
+# The injury table after it has been emptied: the snapshot's columns, no rows.
+EMPTY_INJURY_TABLE_SQL = f"SELECT * FROM ({INJURY_SNAPSHOT_SQL}) WHERE false"
+
+# Injury keys held by more than one snapshot row.
+INJURY_DUPLICATE_GROUPS_SQL = f"""
+SELECT playerId, season, date, injurySurgery, count(*) AS rows
+FROM ({INJURY_SNAPSHOT_SQL})
+GROUP BY playerId, season, date, injurySurgery
+HAVING count(*) > 1
+"""
+
+# Injuries active today: started on or before today and not yet returned.
+INJURED_LIST_TODAY_SQL = f"""
+SELECT DISTINCT playerId, season, date, injurySurgery
+FROM ({INJURY_SNAPSHOT_SQL})
+WHERE date IS NOT NULL AND date <= current_date AND (returndate IS NULL OR returndate > current_date)
+"""
+
+# Whether a landed page body is a JSON array of objects (evaluated lazily, step by step).
+VALID_BODY_SQL = """
+CASE
+  WHEN body IS NULL OR regexp_matches(body, '^\\s*$') THEN false
+  WHEN NOT json_valid(body) THEN false
+  WHEN json_type(body) <> 'ARRAY' THEN false
+  ELSE coalesce(list_bool_and(list_transform(json_extract(body, '$[*]'),
+                                             lambda x: json_type(x) = 'OBJECT')), true)
+END
+"""
+
+# Every record of every readable landed page, fields as their JSON text.
+PARSE_INJURY_RECORDS_SQL = f"""
+WITH good AS (SELECT * FROM injury_payloads WHERE {VALID_BODY_SQL}),
+records AS (
+  SELECT season AS page_season, loaddate AS version, page,
+         unnest(json_extract(body, '$[*]')) AS r
+  FROM good
+)
+SELECT page_season, version, page,
+       r->>'playerId' AS playerId, r->>'playerName' AS playerName, r->>'team' AS team,
+       r->>'pos' AS pos, r->>'season' AS season, r->>'date' AS date,
+       r->>'injurySurgery' AS injurySurgery, r->>'status' AS status,
+       r->>'retrodate' AS retrodate, r->>'eligibledate' AS eligibledate,
+       r->>'returndate' AS returndate, r->>'latestUpdate' AS latestUpdate,
+       r->>'loaddate' AS loaddate
+FROM records
+"""
+
+# The four short dates of every current-version record, with a readability flag.
+NORMALIZE_INJURY_DATES_SQL = f"""
+WITH {CURRENT_PAGES_CTE},
+good AS (SELECT * FROM current_pages WHERE {VALID_BODY_SQL}),
+records AS (SELECT unnest(json_extract(body, '$[*]')) AS r FROM good),
+texts AS (
+  SELECT r->>'playerId' AS playerId, r->>'injurySurgery' AS injurySurgery,
+         r->>'date' AS d, r->>'retrodate' AS rd, r->>'eligibledate' AS ed, r->>'returndate' AS td
+  FROM records
+)
+SELECT playerId, injurySurgery,
+       CAST(try_strptime(nullif(d, ''), '%m/%d/%y') AS DATE) AS date,
+       CAST(try_strptime(nullif(rd, ''), '%m/%d/%y') AS DATE) AS retrodate,
+       CAST(try_strptime(nullif(ed, ''), '%m/%d/%y') AS DATE) AS eligibledate,
+       CAST(try_strptime(nullif(td, ''), '%m/%d/%y') AS DATE) AS returndate,
+       (coalesce(d, '') = '' OR try_strptime(d, '%m/%d/%y') IS NOT NULL)
+       AND (coalesce(rd, '') = '' OR try_strptime(rd, '%m/%d/%y') IS NOT NULL)
+       AND (coalesce(ed, '') = '' OR try_strptime(ed, '%m/%d/%y') IS NOT NULL)
+       AND (coalesce(td, '') = '' OR try_strptime(td, '%m/%d/%y') IS NOT NULL) AS ok
+FROM texts
+"""
+
 
 # Landed pages whose body is not a JSON array of objects, with the reason.
 QUARANTINE_BAD_PAYLOADS_SQL = r"""

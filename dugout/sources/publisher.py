@@ -48,6 +48,64 @@ FROM (
 ) QUALIFY reason IS NOT NULL
 """
 
+# Newest download of each address of one kind ({marker} is filled in per kind).
+_LATEST_OF_KIND_CTE = """
+latest AS (
+  SELECT page_id, url, fetched_at, html FROM (
+    SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn
+    FROM publisher_pages WHERE strpos(url, '{marker}') > 0
+  ) WHERE rn = 1
+)
+"""
+
+# Typed per-batter rows of the newest download of each leaderboard page.
+PARSE_LEADERBOARD_DATA_SQL = f"""
+WITH {_LATEST_OF_KIND_CTE.format(marker='/leaderboard/custom')},
+entries AS (
+  SELECT page_id, url,
+         unnest(json_extract(regexp_extract(html, 'var data = (\\[.*\\]);', 1), '$[*]')) AS e
+  FROM latest
+)
+SELECT page_id,
+       CAST(regexp_extract(url, '[?&]year=([^&#]*)', 1) AS BIGINT) AS season,
+       regexp_extract(url, '[?&]league=([^&#]*)', 1) AS league,
+       CAST(TRY_CAST(e->>'player_id' AS DOUBLE) AS BIGINT) AS player_id,
+       e->>'player_name' AS player_name,
+       TRY_CAST(e->>'pa' AS DOUBLE) AS pa,
+       TRY_CAST(e->>'b_hit_into_play' AS DOUBLE) AS b_hit_into_play,
+       TRY_CAST(e->>'hit' AS DOUBLE) AS hit,
+       TRY_CAST(e->>'xba' AS DOUBLE) AS xba,
+       TRY_CAST(e->>'exit_velocity_avg' AS DOUBLE) AS exit_velocity_avg
+FROM entries
+"""
+
+# League, year and pitches of every body row of the first table of the newest totals pages.
+PARSE_TOTALS_TABLE_SQL = f"""
+WITH {_LATEST_OF_KIND_CTE.format(marker='/search?')},
+tables AS (
+  SELECT page_id, regexp_extract(html, '(?is)<table\\b[^>]*>(.*?)</table>', 1) AS t FROM latest
+),
+shaped AS (
+  SELECT page_id,
+         list_transform(regexp_extract_all(t, '(?is)<th\\b[^>]*>(.*?)</th>', 1),
+                        lambda h: trim(regexp_replace(h, '<[^>]*>', '', 'g'))) AS headers,
+         unnest(list_filter(regexp_extract_all(t, '(?is)<tr\\b[^>]*>(.*?)</tr>', 1),
+                            lambda r: strpos(r, '<td') > 0)) AS row_html
+  FROM tables
+),
+cells AS (
+  SELECT page_id, headers,
+         list_transform(regexp_extract_all(row_html, '(?is)<td\\b[^>]*>(.*?)</td>', 1),
+                        lambda c: trim(regexp_replace(c, '<[^>]*>', '', 'g'))) AS cells
+  FROM shaped
+)
+SELECT page_id,
+       cells[list_position(headers, 'League')] AS league,
+       CAST(replace(cells[list_position(headers, 'Year')], ',', '') AS BIGINT) AS year,
+       CAST(replace(cells[list_position(headers, 'Pitches')], ',', '') AS BIGINT) AS pitches
+FROM cells
+"""
+
 
 def url_param(url: Column, name: str) -> Column:
     """Value of query-string parameter ``name`` ('' when absent)."""
