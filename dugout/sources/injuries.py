@@ -196,6 +196,55 @@ GROUP BY t.season, t.current_version
 """
 
 
+# Changes between the two newest landed versions of the latest season that has two.
+INJURY_VERSION_CHANGES_SQL = """
+WITH versions AS (
+  SELECT DISTINCT season, loaddate FROM injury_payloads
+  WHERE season BETWEEN 2020 AND year(current_date)
+), chosen_season AS (
+  SELECT max(season) AS season
+  FROM (SELECT season FROM versions GROUP BY season HAVING count(*) >= 2)
+), newest AS (
+  SELECT v.season, max(v.loaddate) AS new_version
+  FROM chosen_season c JOIN versions v ON v.season = c.season GROUP BY v.season
+), chosen AS (
+  SELECT n.season, n.new_version, max(v.loaddate) AS old_version
+  FROM newest n JOIN versions v ON v.season = n.season AND v.loaddate < n.new_version
+  GROUP BY n.season, n.new_version
+), pages AS (
+  SELECT p.page, p.body, CASE WHEN p.loaddate = c.new_version THEN 'new' ELSE 'old' END AS side
+  FROM injury_payloads p
+  JOIN chosen c ON p.season = c.season AND p.loaddate IN (c.new_version, c.old_version)
+), records AS (
+  SELECT side, page, unnest(json_extract(body, '$[*]')) AS r,
+         generate_subscripts(json_extract(body, '$[*]'), 1) AS pos
+  FROM pages
+), typed AS (
+  SELECT side, page, pos, r->>'playerId' AS playerId,
+         CAST(try_strptime(nullif(r->>'date', ''), '%m/%d/%y') AS DATE) AS date,
+         r->>'injurySurgery' AS injurySurgery, r->>'status' AS status,
+         CAST(try_strptime(nullif(r->>'returndate', ''), '%m/%d/%y') AS DATE) AS returndate
+  FROM records WHERE TRY_CAST(r->>'season' AS DOUBLE) IS NOT NULL
+), last AS (
+  SELECT * FROM typed
+  QUALIFY row_number() OVER (PARTITION BY side, playerId, date, injurySurgery
+                             ORDER BY page DESC, pos DESC) = 1
+), o AS (SELECT * FROM last WHERE side = 'old'), n AS (SELECT * FROM last WHERE side = 'new')
+SELECT CASE WHEN n.side IS NULL THEN o.playerId ELSE n.playerId END AS playerId,
+       CASE WHEN n.side IS NULL THEN o.date ELSE n.date END AS date,
+       CASE WHEN n.side IS NULL THEN o.injurySurgery ELSE n.injurySurgery END AS injurySurgery,
+       CASE WHEN o.side IS NULL THEN 'added' WHEN n.side IS NULL THEN 'removed' ELSE 'updated' END
+         AS change,
+       o.status AS old_status, n.status AS new_status,
+       o.returndate AS old_returndate, n.returndate AS new_returndate
+FROM o FULL JOIN n
+  ON o.playerId IS NOT DISTINCT FROM n.playerId AND o.date IS NOT DISTINCT FROM n.date
+ AND o.injurySurgery IS NOT DISTINCT FROM n.injurySurgery
+WHERE o.side IS NULL OR n.side IS NULL
+   OR o.status IS DISTINCT FROM n.status OR o.returndate IS DISTINCT FROM n.returndate
+"""
+
+
 def version_token_status(payloads: DataFrame, tokens: DataFrame) -> DataFrame:
     """Per season with a token: its current version, the newest landed version,
     how many versions landed, how many pages the current version has (0 means
