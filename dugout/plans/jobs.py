@@ -169,10 +169,16 @@ def late_arriving_games(spark: SparkSession, root: str, max_lag_days: int = 1) -
     return validation.late_arriving_games(_pitches(spark, root), max_lag_days)
 
 
-def validate_pitch_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Landed pitch rows that break a shape rule, with the first rule broken."""
-    _, rejected = validation.validate_pitch_batch(_pitches(spark, root))
-    return rejected
+def validate_pitch_batch(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Load the landed rows that pass the shape rules; return those that break one, with the reason.
+
+    The breaking rows are written to ``<warehouse>/quarantine/pitches``, the
+    passing ones loaded into ``<warehouse>/pitches``.
+    """
+    base = _warehouse(spark, warehouse, "validate_pitch_batch")
+    return loads.load_validated_days(
+        spark, _pitches(spark, root), f"{base}/pitches", f"{base}/quarantine/pitches"
+    )
 
 
 # --- approximate statistics --------------------------------------------------------------------

@@ -165,6 +165,16 @@ def current_duplicate_keys(spark: SparkSession, alerts_dir: str) -> DataFrame:
     return _newest_update(alerts, list(PITCH_KEY), ["rows", "first_seen", "last_seen"])
 
 
+def newly_duplicated_keys(spark: SparkSession, alerts_dir: str) -> DataFrame:
+    """Per alerted key, the micro-batch (``first_epoch``) in which it first became duplicated."""
+    if not path_exists(spark, alerts_dir):
+        return spark.createDataFrame(
+            [], "game_pk bigint, at_bat_number bigint, pitch_number bigint, first_epoch bigint"
+        )
+    alerts = spark.read.parquet(alerts_dir)
+    return alerts.groupBy(*PITCH_KEY).agg(F.min("epoch").cast("bigint").alias("first_epoch"))
+
+
 def latest_pitch_upsert(
     stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True, wait: bool = True
 ) -> StreamingQuery:

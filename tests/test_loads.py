@@ -124,3 +124,16 @@ def test_refresh_keeps_previous_snapshot_when_a_page_is_malformed(spark, scratch
     with pytest.raises(Exception, match="malformed"):
         snapshots.refresh_injury_snapshot(spark, bad, tokens, path, date(2024, 1, 1))
     assert [r.playerId for r in snapshots.injury_table(spark, path).read().collect()] == ["1"]
+
+
+def test_validated_load_sets_breaking_rows_aside(spark, scratch):
+    d = date(2023, 4, 1)
+    landed = pitch_rows(spark, [
+        dict(game_pk=1, at_bat_number=1, pitch_number=1, game_date=d, game_type="R"),
+        dict(game_pk=1, at_bat_number=0, pitch_number=1, game_date=d, game_type="R"),
+        dict(game_pk=2, at_bat_number=1, pitch_number=1, game_date=d, game_type="Q"),
+    ])
+    quarantine = loads.load_validated_days(spark, landed, f"{scratch}/pitches", f"{scratch}/quarantine")
+    assert sorted(r.reason for r in quarantine.collect()) == ["bad_ordinal", "unknown_game_type"]
+    stored = read_stored(spark, f"{scratch}/pitches").collect()
+    assert [(r.game_pk, r.at_bat_number) for r in stored] == [(1, 1)]

@@ -76,5 +76,8 @@ def test_restarted_streams_match_batch_results(spark, scratch):
         (r.game_pk, r.pitch_number, r.rows) for r in expected_dups.collect()
     )
 
+    first_epochs = {(r.game_pk, r.pitch_number): r.first_epoch for r in streams.newly_duplicated_keys(spark, paths["dups"][0]).collect()}
+    assert set(first_epochs) == {(1, 2), (3, 1)}
+
     upserted = streams.read_upserted_pitches(spark, paths["upsert"][0])
     assert Counter(map(tuple, upserted.collect())) == Counter(map(tuple, latest_by_key(everything).collect()))
