@@ -28,6 +28,20 @@ SELECT DISTINCT * EXCLUDE (rk) FROM (
 ) WHERE rk = 1
 """
 
+# Keys whose newest download holds more than one distinct row.
+CONFLICTING_PITCH_VERSIONS_SQL = """
+SELECT game_pk, at_bat_number, pitch_number, fetched_at, count(*) AS variants
+FROM (
+  SELECT DISTINCT * EXCLUDE (rk) FROM (
+    SELECT *, rank() OVER (PARTITION BY game_pk, at_bat_number, pitch_number
+                           ORDER BY fetched_at DESC) AS rk
+    FROM pitch_events
+  ) WHERE rk = 1
+)
+GROUP BY game_pk, at_bat_number, pitch_number, fetched_at
+HAVING count(*) > 1
+"""
+
 # Newest download of every publisher address, ties broken by the larger page id.
 LATEST_PUBLISHER_PAGES_SQL = """
 SELECT page_id, url, fetched_at, html FROM (
@@ -97,6 +111,29 @@ def latest_by_key(
     )
 
 
+def conflicting_versions(
+    df: DataFrame, keys: Sequence[str] = PITCH_KEY, order_column: str = "fetched_at"
+) -> DataFrame:
+    """Keys whose newest version holds more than one distinct row.
+
+    Output the key, the newest ``order_column`` value and ``variants``, the
+    number of distinct rows sharing it. These are the keys on which
+    :func:`latest_by_key` fails; every aggregate here is fixed-width, so it
+    runs as a hash aggregation with map-side combining.
+    """
+    keys = list(keys)
+    others = [c for c in df.columns if c not in keys]
+    per_version = df.groupBy(*keys, order_column).agg(
+        F.count_distinct(row_fingerprint(others)).alias("variants")
+    )
+    newest = per_version.groupBy(*keys).agg(
+        F.max(F.struct(F.col(order_column).alias("o"), F.col("variants").alias("v"))).alias("n")
+    )
+    return newest.select(
+        *keys, F.col("n.o").alias(order_column), F.col("n.v").alias("variants")
+    ).where(F.col("variants") > 1)
+
+
 def latest_pages(pages: DataFrame) -> DataFrame:
     """The newest download of each address: latest ``fetched_at``, ties to the larger ``page_id``."""
     others = [c for c in pages.columns if c not in ("url", "fetched_at", "page_id")]

@@ -146,6 +146,11 @@ def latest_pitch_versions(spark: SparkSession, root: str) -> DataFrame:
     return versions.latest_by_key(_pitches(spark, root))
 
 
+def conflicting_pitch_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Pitch keys whose newest download holds different rows (what version selection refuses)."""
+    return versions.conflicting_versions(_pitches(spark, root))
+
+
 def merge_pitch_corrections(
     spark: SparkSession, root: str, cutoff=None, warehouse: str | None = None
 ) -> DataFrame:
