@@ -85,20 +85,21 @@ def latest_by_key(
     """
     keys = list(keys)
     others = [c for c in df.columns if c not in keys]
-    fingerprint = row_fingerprint(others)
+    # The fingerprint is computed once per row, before the aggregation.
+    rows = df.withColumn("__fp", row_fingerprint(others))
     newest = F.max(
         F.struct(
             F.col(order_column).alias("__order"),
-            fingerprint.alias("__fp"),
+            F.col("__fp"),
             *[F.col(c) for c in others],
         )
     ).alias("__hi")
     # The same maximum with the fingerprint bit-inverted finds the smallest
     # fingerprint among the newest rows; the two differ only on a conflict.
     lowest = F.max(
-        F.struct(F.col(order_column).alias("__order"), F.bitwise_not(fingerprint).alias("__nfp"))
+        F.struct(F.col(order_column).alias("__order"), F.bitwise_not("__fp").alias("__nfp"))
     ).alias("__lo")
-    agg = df.groupBy(*keys).agg(newest, lowest)
+    agg = rows.groupBy(*keys).agg(newest, lowest)
     if fail_on_conflict:
         conflict = F.col("__hi.__fp") != F.bitwise_not(F.col("__lo.__nfp"))
         message = F.concat(
