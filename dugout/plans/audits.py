@@ -52,8 +52,8 @@ RECONCILE_PITCH_TOTALS_FULL_SQL = _RECONCILE_TOTALS_SQL.format(
     key="coalesce(p.league, s.league) AS league, coalesce(p.year, s.year) AS year", how="FULL"
 )
 
-# Batters whose stored balls in play or hits differ from the newest leaderboards.
-RECONCILE_BATTER_METRICS_SQL = f"""
+# Published and stored balls in play and hits side by side, for every audited batter on either side.
+_BATTER_METRICS_JOINED_SQL = f"""
 WITH board AS ({PARSE_LEADERBOARD_DATA_SQL}),
 published AS (
   SELECT season, league, player_id, min(player_name) AS player_name,
@@ -66,16 +66,32 @@ stored AS (
 joined AS (
   SELECT coalesce(p.season, s.season) AS season, coalesce(p.league, s.league) AS league,
          coalesce(p.player_id, s.player_id) AS player_id, p.player_name,
+         p.player_id IS NOT NULL AS published, s.player_id IS NOT NULL AS stored,
          coalesce(p.bip, 0) AS bip_pub, coalesce(CAST(s.b_hit_into_play AS DOUBLE), 0) AS bip_st,
          coalesce(p.hit, 0) AS hit_pub, coalesce(CAST(s.hit AS DOUBLE), 0) AS hit_st
   FROM published p FULL JOIN stored s
     ON p.season = s.season AND p.league = s.league AND p.player_id = s.player_id
 )
-SELECT season, league, player_id, player_name,
+SELECT season, league, player_id, player_name, published, stored,
        concat_ws(', ', CASE WHEN bip_pub <> bip_st THEN 'b_hit_into_play' END,
                        CASE WHEN hit_pub <> hit_st THEN 'hit' END) AS diff
 FROM joined
-WHERE bip_pub <> bip_st OR hit_pub <> hit_st
+"""
+
+# Batters whose stored balls in play or hits differ from the newest leaderboards.
+RECONCILE_BATTER_METRICS_SQL = f"""
+SELECT season, league, player_id, player_name, diff
+FROM ({_BATTER_METRICS_JOINED_SQL}) WHERE diff <> ''
+"""
+
+# Per audited season and league: batters published, stored, and differing.
+BATTER_AUDIT_SUMMARY_SQL = f"""
+SELECT season, league,
+       count(*) FILTER (WHERE published) AS published_batters,
+       count(*) FILTER (WHERE stored) AS stored_batters,
+       count(*) FILTER (WHERE diff <> '') AS differing_batters
+FROM ({_BATTER_METRICS_JOINED_SQL})
+GROUP BY season, league
 """
 
 # Duplicated keys in the pitch table and in the injury snapshot.
@@ -159,34 +175,50 @@ def published_batter_metrics(leaderboard: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_batter_metrics(
+def _batter_metrics_joined(
     leaderboard: DataFrame,
     stored_counts: DataFrame,
-    first_season: int | None = None,
-    last_season: int | None = None,
+    first_season: int | None,
+    last_season: int | None,
 ) -> DataFrame:
-    """Batters whose stored counts differ from the published leaderboard.
-
-    Both sides are restricted to the audited seasons, joined fully on
-    (season, league, player_id), and a missing metric counts as 0. ``diff``
-    names the differing metrics in order, joined by ', '; only rows with a
-    difference are returned. ``player_name`` is null when unpublished.
-    """
+    """Published and stored metrics side by side for every (season, league, batter) on either side."""
     pub = filter_seasons(published_batter_metrics(leaderboard), first_season, last_season, "season")
     pub = pub.select(
-        "season", "league", "player_id", "player_name", *[F.col(m).alias(f"{m}__pub") for m in BATTER_METRICS]
+        "season",
+        "league",
+        "player_id",
+        "player_name",
+        F.lit(True).alias("__published"),
+        *[F.col(m).alias(f"{m}__pub") for m in BATTER_METRICS],
     )
     st = filter_seasons(stored_counts, first_season, last_season, "season").select(
         "season",
         "league",
         "player_id",
+        F.lit(True).alias("__stored"),
         *[F.col(m).cast("double").alias(f"{m}__st") for m in BATTER_METRICS],
     )
     joined = pub.join(st, ["season", "league", "player_id"], "full").fillna(
         0.0, subset=[f"{m}__{s}" for m in BATTER_METRICS for s in ("pub", "st")]
     )
-    diff = diff_columns(BATTER_METRICS, "__pub", "__st")
-    return joined.select("season", "league", "player_id", "player_name", diff.alias("diff")).where(
+    return joined.withColumn("diff", diff_columns(BATTER_METRICS, "__pub", "__st"))
+
+
+def reconcile_batter_metrics(
+    leaderboard: DataFrame,
+    stored_counts: DataFrame,
+    first_season: int | None = None,
+    last_season: int | None = None,
+) -> DataFrame:
+    """Batters whose stored counts differ from the published leaderboard.
+
+    Both sides are restricted to the audited seasons, joined fully on
+    (season, league, player_id), and a missing metric counts as 0. ``diff``
+    names the differing metrics in order, joined by ', '; only rows with a
+    difference are returned. ``player_name`` is null when unpublished.
+    """
+    joined = _batter_metrics_joined(leaderboard, stored_counts, first_season, last_season)
+    return joined.select("season", "league", "player_id", "player_name", "diff").where(
         F.col("diff") != F.lit("")
     )
 
@@ -199,27 +231,14 @@ def batter_audit_summary(
 ) -> DataFrame:
     """Per (season, league): batters published, batters stored, batters that differ.
 
-    A season-level view of :func:`reconcile_batter_metrics` for spotting a
-    season whose leaderboard or load is wholly off.
+    A season-level view of :func:`reconcile_batter_metrics`, from the same
+    full join, for spotting a season whose leaderboard or load is wholly off.
     """
-    keys = ["season", "league", "player_id"]
-    pub = filter_seasons(published_batter_metrics(leaderboard), first_season, last_season, "season")
-    st = filter_seasons(stored_counts, first_season, last_season, "season")
-    sides = (
-        pub.select(*keys, F.lit(True).alias("published"))
-        .join(st.select(*keys, F.lit(True).alias("stored")), keys, "full")
-    )
-    differing = reconcile_batter_metrics(leaderboard, stored_counts, first_season, last_season).select(
-        *keys, F.lit(True).alias("differs")
-    )
-    return (
-        sides.join(differing, keys, "left")
-        .groupBy("season", "league")
-        .agg(
-            F.count_if(F.col("published").isNotNull()).alias("published_batters"),
-            F.count_if(F.col("stored").isNotNull()).alias("stored_batters"),
-            F.count_if(F.col("differs").isNotNull()).alias("differing_batters"),
-        )
+    joined = _batter_metrics_joined(leaderboard, stored_counts, first_season, last_season)
+    return joined.groupBy("season", "league").agg(
+        F.count_if(F.col("__published").isNotNull()).alias("published_batters"),
+        F.count_if(F.col("__stored").isNotNull()).alias("stored_batters"),
+        F.count_if(F.col("diff") != F.lit("")).alias("differing_batters"),
     )
 
 

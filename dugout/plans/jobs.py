@@ -8,6 +8,7 @@ default to the run day (``as_of``, today), as a scheduled daily job runs.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -25,6 +26,8 @@ from dugout.session import new_run_dir
 from dugout.sinks.partitioned import read_stored
 from dugout.sources import injuries, publisher
 
+log = logging.getLogger(__name__)
+
 
 def _as_of(as_of: date | None) -> date:
     return as_of or date.today()
@@ -439,7 +442,7 @@ def audit_random_season(
 ) -> DataFrame:
     """The batter audit for one auditable season drawn at random (see ``pick_audit_season``)."""
     season = audits.pick_audit_season(_as_of(as_of), seed)
-    print(f"audit_random_season: auditing season {season}")
+    log.info("audit_random_season: auditing season %d", season)
     return _batter_audit(spark, root, season, season)
 
 
