@@ -527,29 +527,21 @@ def ad_hoc_sql(
     statement: str = AD_HOC_DEFAULT_SQL,
     args: dict | None = None,
     as_of: date | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Run caller-written SQL over the pitch, team, page and injury tables.
 
     Views: ``pitch_events``, ``teams``, ``publisher_pages``, ``injury_payloads``,
-    ``injury_tokens`` and ``injuries`` (the rebuilt snapshot). Values belong
-    in ``args`` as named parameters (``:name``), never pasted into the text.
+    ``injury_tokens`` and ``injuries`` (the snapshot rebuilt from the landed
+    pages). With a ``warehouse``, ``stored_pitches`` is its day-partitioned
+    pitch table and ``injuries`` its published snapshot. Values belong in
+    ``args`` as named parameters (``:name``), never pasted into the text.
     """
     for name in ("pitch_events", "teams", "publisher_pages", "injury_payloads", "injury_tokens"):
         tables.read_table(spark, root, name).createOrReplaceTempView(name)
-    _snapshot_rows(spark, root, as_of).createOrReplaceTempView("injuries")
+    if warehouse:
+        read_stored(spark, f"{warehouse}/pitches").createOrReplaceTempView("stored_pitches")
+        snapshots.injury_table(spark, f"{warehouse}/injuries").read().createOrReplaceTempView("injuries")
+    else:
+        _snapshot_rows(spark, root, as_of).createOrReplaceTempView("injuries")
     return spark.sql(statement, args=args or {})
-
-
-# --- learned summaries --------------------------------------------------------------------------
-
-
-def expected_hit_model(spark: SparkSession, root: str) -> DataFrame:
-    """Learn hit probability from launch speed and angle; expected beside actual hits per batter-season."""
-    balls = hits.batted_balls(_pitches(spark, root))
-    model = hits.fit_hit_model(balls)
-    return hits.expected_hits_by_batter_season(balls, model)
-
-
-def daily_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    """Game days whose stored rows look partial or doubled against the phase's normal volume."""
-    return volume.daily_volume_anomalies(_pitches(spark, root))

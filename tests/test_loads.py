@@ -14,6 +14,7 @@ from dugout.plans import loads, snapshots
 from dugout.sinks.partitioned import SchemaMismatch, read_stored
 from dugout.sinks.snapshot import EmptySnapshot
 from dugout.tables import INJURY_SCHEMA
+from tests.conftest import data_dir
 from tests.rows import example_pitches, pitch_rows
 
 
@@ -137,3 +138,21 @@ def test_validated_load_sets_breaking_rows_aside(spark, scratch):
     assert sorted(r.reason for r in quarantine.collect()) == ["bad_ordinal", "unknown_game_type"]
     stored = read_stored(spark, f"{scratch}/pitches").collect()
     assert [(r.game_pk, r.at_bat_number) for r in stored] == [(1, 1)]
+
+
+def test_ad_hoc_sql_over_a_warehouse(spark, scratch):
+    from dugout.plans import jobs
+
+    root = data_dir("sf0.001")
+    landed_rows = spark.read.parquet(f"{root}/pitch_events.parquet")
+    day = landed_rows.select(F.min(F.to_date("game_date"))).first()[0]
+    jobs.load_pitch_days(spark, root, days=[day], warehouse=scratch)
+    jobs.refresh_injury_snapshot(spark, root, as_of=date(2027, 1, 10), warehouse=scratch)
+    stored = jobs.ad_hoc_sql(
+        spark, root, "SELECT count(*) AS n FROM stored_pitches WHERE game_date = :d",
+        args={"d": day}, warehouse=scratch,
+    ).first()["n"]
+    landed = landed_rows.where(F.to_date("game_date") == day).count()
+    assert stored == landed > 0
+    injuries = jobs.ad_hoc_sql(spark, root, "SELECT count(*) AS n FROM injuries", warehouse=scratch).first()["n"]
+    assert injuries == jobs.refresh_injury_snapshot(spark, root, as_of=date(2027, 1, 10), warehouse=f"{scratch}/again").count()
