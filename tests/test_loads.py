@@ -156,3 +156,23 @@ def test_ad_hoc_sql_over_a_warehouse(spark, scratch):
     assert stored == landed > 0
     injuries = jobs.ad_hoc_sql(spark, root, "SELECT count(*) AS n FROM injuries", warehouse=scratch).first()["n"]
     assert injuries == jobs.refresh_injury_snapshot(spark, root, as_of=date(2027, 1, 10), warehouse=f"{scratch}/again").count()
+
+
+def test_merge_handles_keys_moving_to_another_day(spark, scratch):
+    base = dict(at_bat_number=1, game_type="R")
+    first = pitch_rows(spark, [
+        {**base, "game_pk": 1, "pitch_number": 1, "game_date": date(2023, 4, 1), "fetched_at": datetime(2023, 4, 2)},
+        {**base, "game_pk": 2, "pitch_number": 1, "game_date": date(2023, 4, 2), "fetched_at": datetime(2023, 4, 3)},
+    ])
+    # A correction moves game 1's only pitch to another day; game 3 is new.
+    later = pitch_rows(spark, [
+        {**base, "game_pk": 1, "pitch_number": 1, "game_date": date(2023, 4, 5), "fetched_at": datetime(2023, 4, 9)},
+        {**base, "game_pk": 3, "pitch_number": 1, "game_date": date(2023, 4, 2), "fetched_at": datetime(2023, 4, 9)},
+    ])
+    path = f"{scratch}/keyed"
+    loads.write_keyed(latest_by_key(first), path, buckets=4)
+    loads.merge_into_keyed(spark, later, path, buckets=4)
+    table = loads.read_keyed(spark, path)
+    assert sorted((r.game_pk, r.game_date.day) for r in table.collect()) == [(1, 5), (2, 2), (3, 2)]
+    plan = loads._read_keyed_with_bucket(spark, path).where(F.col("game_bucket") == 1)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(game_bucket" in plan
