@@ -176,3 +176,21 @@ def test_merge_handles_keys_moving_to_another_day(spark, scratch):
     assert sorted((r.game_pk, r.game_date.day) for r in table.collect()) == [(1, 5), (2, 2), (3, 2)]
     plan = loads._read_keyed_with_bucket(spark, path).where(F.col("game_bucket") == 1)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(game_bucket" in plan
+
+
+def test_stale_days_are_the_ones_that_changed(spark, scratch):
+    landed = example_pitches(spark)
+    path = f"{scratch}/pitches"
+    loads.load_pitch_days(spark, landed, path)
+    assert loads.stale_stored_days(landed, read_stored(spark, path)).count() == 0
+    # A correction for 2023-04-02 and a new day land after the load.
+    later = pitch_rows(spark, [
+        dict(game_pk=4, at_bat_number=1, pitch_number=1, game_date=date(2023, 4, 2), game_type="R",
+             batter=30, description="ball", fetched_at=datetime(2031, 1, 1)),
+        dict(game_pk=9, at_bat_number=1, pitch_number=1, game_date=date(2023, 5, 9), game_type="R"),
+    ])
+    stale = loads.stale_stored_days(landed.unionByName(later), read_stored(spark, path))
+    assert sorted(tuple(r) for r in stale.collect()) == [(date(2023, 4, 2), 2, 3), (date(2023, 5, 9), 0, 1)]
+    # A value change that keeps the row count is caught by the fingerprint sum.
+    changed = landed.withColumn("balls", F.when(F.col("batter") == 40, F.lit(3)).otherwise(F.col("balls")))
+    assert [r.game_date for r in loads.stale_stored_days(changed, read_stored(spark, path)).collect()] == [date(2023, 4, 2)]
