@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dugout.functions.dates import (
-    parse_iso_timestamp,
+    ISO_LOCAL_DATETIME,
     short_date_is_readable,
     strip_quotes,
     try_parse_short_date,
@@ -380,13 +380,16 @@ def _strict_pages(pages: DataFrame, selected: Column | None = None) -> DataFrame
     return pages.where(guard(bad, message))
 
 
-def type_injury_records(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def type_injury_records(
+    records: DataFrame, carry: tuple[str, ...] = (), loaddate_format: str = ISO_LOCAL_DATETIME
+) -> DataFrame:
     """Typed snapshot rows from text records.
 
     Records without a numeric season are dropped first. ``season`` becomes a
     whole number, the four short dates become dates (a kept record with an
-    unreadable date fails the job), ``loaddate`` becomes a timestamp; other
-    fields keep their text.
+    unreadable date fails the job), ``loaddate`` becomes a zone-less
+    timestamp read with ``loaddate_format`` (ISO by default); other fields
+    keep their text.
     """
     season = F.col("season").try_cast("double")
     has_season = season.isNotNull() & ~F.isnan(season)
@@ -404,14 +407,18 @@ def type_injury_records(records: DataFrame, carry: tuple[str, ...] = ()) -> Data
     kept = kept.where(guard(has_season & unreadable, message))
     typed = {
         "season": season.cast("bigint"),
-        "loaddate": parse_iso_timestamp(F.col("loaddate")),
+        "loaddate": F.to_timestamp_ntz(F.col("loaddate"), F.lit(loaddate_format)),
         **{f: try_parse_short_date(F.col(f)) for f in SHORT_DATE_FIELDS},
     }
     return kept.select(*carry, *[typed.get(f, F.col(f)).alias(f) for f in RECORD_FIELDS])
 
 
 def injury_snapshot_rows(
-    payloads: DataFrame, tokens: DataFrame, as_of: date, first_season: int = FIRST_INJURY_SEASON
+    payloads: DataFrame,
+    tokens: DataFrame,
+    as_of: date,
+    first_season: int = FIRST_INJURY_SEASON,
+    loaddate_format: str = ISO_LOCAL_DATETIME,
 ) -> DataFrame:
     """The injury table's new content: typed records of every current-version page.
 
@@ -420,7 +427,7 @@ def injury_snapshot_rows(
     """
     pages = _with_current_version(payloads, tokens, as_of, first_season)
     checked = _strict_pages(pages, F.col("current_version") == F.col("loaddate"))
-    return type_injury_records(_explode_records(checked))
+    return type_injury_records(_explode_records(checked), loaddate_format=loaddate_format)
 
 
 def normalize_injury_dates(

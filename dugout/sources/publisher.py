@@ -147,7 +147,8 @@ def _whole_number(text: Column) -> Column:
 def first_table_rows(pages: DataFrame) -> DataFrame:
     """One row per body row of each page's first HTML table, as ``header -> cell text``.
 
-    A page without a table fails the job. Header and data cell counts must
+    A page without a table fails the job, and so does a first table holding
+    another table (it would be cut short). Header and data cell counts must
     agree (spanned cells are rejected by ``map_from_arrays``).
     """
     table = F.regexp_extract(F.col("html"), FIRST_TABLE_PATTERN, 1)
@@ -156,6 +157,11 @@ def first_table_rows(pages: DataFrame) -> DataFrame:
             ~has_table(F.col("html")) | (table == F.lit("")),
             F.concat(F.lit("publisher page without a table: "), F.col("url")),
         )
+    ).where(
+        guard(
+            F.lower(table).contains("<table"),
+            F.concat(F.lit("publisher page with a nested table: "), F.col("url")),
+        )
     )
     headers = F.transform(F.regexp_extract_all(table, F.lit(HEADER_CELL_PATTERN), 1), _cell_text)
     rows = F.filter(
