@@ -329,6 +329,12 @@ def injury_duplicate_groups(spark: SparkSession, root: str, as_of: date | None =
     )
 
 
+def injury_return_timeline(spark: SparkSession, root: str, as_of: date | None = None) -> DataFrame:
+    """Per player and season: injury spells, days missed and spells still open."""
+    as_of = _as_of(as_of)
+    return injuries.injury_return_timeline(_snapshot_rows(spark, root, as_of), as_of)
+
+
 def injured_list_on_date(
     spark: SparkSession, root: str, day: date | None = None, as_of: date | None = None
 ) -> DataFrame:

@@ -110,6 +110,23 @@ FROM ({INJURY_SNAPSHOT_SQL})
 WHERE date IS NOT NULL AND date <= current_date AND (returndate IS NULL OR returndate > current_date)
 """
 
+# Per player and season: spells, days missed up to today, and spells not yet returned.
+INJURY_RETURN_TIMELINE_SQL = f"""
+WITH spells AS (
+  SELECT playerId, season, date, injurySurgery,
+         max(returndate) AS returndate, max(playerName) AS playerName
+  FROM ({INJURY_SNAPSHOT_SQL})
+  WHERE date IS NOT NULL
+  GROUP BY playerId, season, date, injurySurgery
+)
+SELECT playerId, season, max(playerName) AS playerName, count(*) AS spells,
+       CAST(sum(greatest(date_diff('day', date, coalesce(returndate, current_date)), 0)) AS BIGINT)
+         AS days_missed,
+       count(*) FILTER (WHERE returndate IS NULL) AS open_spells
+FROM spells
+GROUP BY playerId, season
+"""
+
 # Whether a landed page body is a JSON array of objects (evaluated lazily, step by step).
 VALID_BODY_SQL = """
 CASE
@@ -511,6 +528,29 @@ def injury_version_changes(
     )
 
 
+def injury_return_timeline(snapshot: DataFrame, as_of: date) -> DataFrame:
+    """Per player and season: injury spells, days missed and spells still open on ``as_of``.
+
+    A spell is one distinct injury key with a start date; repeated listings of
+    it count once, with the latest return date any of them gives. Days missed
+    run from the start to the return date, or to ``as_of`` while not returned
+    (never below zero).
+    """
+    spells = (
+        snapshot.where(F.col("date").isNotNull())
+        .groupBy(*INJURY_KEY)
+        .agg(F.max("returndate").alias("returndate"), F.max("playerName").alias("playerName"))
+    )
+    end = F.coalesce(F.col("returndate"), F.lit(as_of))
+    missed = F.greatest(F.datediff(end, F.col("date")), F.lit(0))
+    return spells.groupBy("playerId", "season").agg(
+        F.max("playerName").alias("playerName"),
+        F.count(F.lit(1)).alias("spells"),
+        F.sum(missed).cast("bigint").alias("days_missed"),
+        F.count_if(F.col("returndate").isNull()).alias("open_spells"),
+    )
+
+
 def injured_list_on_date(snapshot: DataFrame, day: date) -> DataFrame:
     """Distinct injuries active on ``day``: started on or before it, not yet returned."""
     active = (
