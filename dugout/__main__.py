@@ -24,7 +24,10 @@ def _job_names() -> list[str]:
     return sorted(
         name
         for name, fn in vars(jobs).items()
-        if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")
+        if inspect.isfunction(fn)
+        and fn.__module__ == jobs.__name__
+        and not name.startswith("_")
+        and inspect.signature(fn).return_annotation in ("DataFrame", "pyspark.sql.DataFrame")
     )
 
 

@@ -527,6 +527,28 @@ GROUP BY game_year, game_type
 """
 
 
+def register_views(
+    spark: SparkSession, root: str, as_of: date | None = None, warehouse: str | None = None
+) -> list[str]:
+    """Register the tables as temporary views for SQL and return their names.
+
+    ``pitch_events``, ``teams``, ``publisher_pages``, ``injury_payloads`` and
+    ``injury_tokens`` read the landed tables; ``injuries`` is the snapshot
+    rebuilt from the landed pages, or, with a ``warehouse``, its published
+    snapshot, and then ``stored_pitches`` is its day-partitioned pitch table.
+    """
+    names = ["pitch_events", "teams", "publisher_pages", "injury_payloads", "injury_tokens"]
+    for name in names:
+        tables.read_table(spark, root, name).createOrReplaceTempView(name)
+    if warehouse:
+        read_stored(spark, f"{warehouse}/pitches").createOrReplaceTempView("stored_pitches")
+        snapshots.injury_table(spark, f"{warehouse}/injuries").read().createOrReplaceTempView("injuries")
+        names.append("stored_pitches")
+    else:
+        _snapshot_rows(spark, root, as_of).createOrReplaceTempView("injuries")
+    return [*names, "injuries"]
+
+
 def ad_hoc_sql(
     spark: SparkSession,
     root: str,
@@ -537,19 +559,10 @@ def ad_hoc_sql(
 ) -> DataFrame:
     """Run caller-written SQL over the pitch, team, page and injury tables.
 
-    Views: ``pitch_events``, ``teams``, ``publisher_pages``, ``injury_payloads``,
-    ``injury_tokens`` and ``injuries`` (the snapshot rebuilt from the landed
-    pages). With a ``warehouse``, ``stored_pitches`` is its day-partitioned
-    pitch table and ``injuries`` its published snapshot. Values belong in
-    ``args`` as named parameters (``:name``), never pasted into the text.
+    The views are those of :func:`register_views`. Values belong in ``args``
+    as named parameters (``:name``), never pasted into the text.
     """
-    for name in ("pitch_events", "teams", "publisher_pages", "injury_payloads", "injury_tokens"):
-        tables.read_table(spark, root, name).createOrReplaceTempView(name)
-    if warehouse:
-        read_stored(spark, f"{warehouse}/pitches").createOrReplaceTempView("stored_pitches")
-        snapshots.injury_table(spark, f"{warehouse}/injuries").read().createOrReplaceTempView("injuries")
-    else:
-        _snapshot_rows(spark, root, as_of).createOrReplaceTempView("injuries")
+    register_views(spark, root, as_of, warehouse)
     return spark.sql(statement, args=args or {})
 
 

@@ -20,7 +20,9 @@ LAZY_JOBS = [
     and fn.__module__ == jobs.__name__
     and not name.startswith("_")
     and "warehouse" not in inspect.signature(fn).parameters
-    and name not in ("daily_check_suite", "verdict_rollup", "expected_hit_model", "injury_version_changes")
+    and name not in (
+        "daily_check_suite", "verdict_rollup", "expected_hit_model", "injury_version_changes", "register_views"
+    )
 ]
 
 
