@@ -34,6 +34,23 @@ HAVING date_diff('day', min(CAST(game_date AS DATE)), CAST(min(fetched_at) AS DA
 """
 
 
+# Games whose plate-appearance or pitch numbering has gaps.
+GAME_COMPLETENESS_SQL = """
+WITH per_pitch AS (
+  SELECT game_pk, at_bat_number, pitch_number, min(CAST(game_date AS DATE)) AS day
+  FROM pitch_events GROUP BY game_pk, at_bat_number, pitch_number
+), per_at_bat AS (
+  SELECT game_pk, at_bat_number, min(day) AS day, max(pitch_number) AS top_pitch, count(*) AS pitches
+  FROM per_pitch GROUP BY game_pk, at_bat_number
+)
+SELECT game_pk, min(day) AS game_date, count(*) AS at_bats,
+       max(at_bat_number) - count(*) AS missing_at_bats,
+       CAST(sum(top_pitch - pitches) AS BIGINT) AS missing_pitches
+FROM per_at_bat GROUP BY game_pk
+HAVING max(at_bat_number) - count(*) > 0 OR sum(top_pitch - pitches) > 0
+"""
+
+
 def rejection_reason(df: DataFrame) -> Column:
     """The first shape rule a row breaks, or null when it breaks none."""
     key_null = F.lit(False)
@@ -65,6 +82,33 @@ def validate_pitch_batch(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return passing, rejected
 
 
+def game_completeness(df: DataFrame) -> DataFrame:
+    """Games with gaps in their numbering: plate appearances or pitches missing inside the range.
+
+    Plate appearances and pitches are numbered from 1, so a game whose
+    highest at-bat number exceeds its count of at-bats lacks some, and an
+    at-bat whose highest pitch number exceeds its count of pitches lacks
+    some. Output ``game_pk, game_date`` (earliest day), ``at_bats``,
+    ``missing_at_bats`` and ``missing_pitches``, for incomplete games only.
+    Three chained aggregations, each partially aggregated before its shuffle.
+    """
+    per_pitch = df.groupBy("game_pk", "at_bat_number", "pitch_number").agg(
+        F.min(to_day("game_date")).alias("day")
+    )
+    per_at_bat = per_pitch.groupBy("game_pk", "at_bat_number").agg(
+        F.min("day").alias("day"),
+        F.max("pitch_number").alias("top_pitch"),
+        F.count(F.lit(1)).alias("pitches"),
+    )
+    per_game = per_at_bat.groupBy("game_pk").agg(
+        F.min("day").alias("game_date"),
+        F.count(F.lit(1)).alias("at_bats"),
+        (F.max("at_bat_number") - F.count(F.lit(1))).alias("missing_at_bats"),
+        F.sum(F.col("top_pitch") - F.col("pitches")).cast("bigint").alias("missing_pitches"),
+    )
+    return per_game.where((F.col("missing_at_bats") > 0) | (F.col("missing_pitches") > 0))
+
+
 def late_arriving_games(df: DataFrame, max_lag_days: int = 1) -> DataFrame:
     """Games whose first rows arrived more than ``max_lag_days`` after the game day.
 

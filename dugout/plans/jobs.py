@@ -177,6 +177,11 @@ def late_arriving_games(spark: SparkSession, root: str, max_lag_days: int = 1) -
     return validation.late_arriving_games(_pitches(spark, root), max_lag_days)
 
 
+def game_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Games with plate appearances or pitches missing inside their numbering."""
+    return validation.game_completeness(_pitches(spark, root))
+
+
 def validate_pitch_batch(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Load the landed rows that pass the shape rules; return those that break one, with the reason.
 

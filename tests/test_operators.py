@@ -208,3 +208,18 @@ def test_pitches_per_game_quantiles_are_real_game_sizes(spark):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             target = q * len(values)
             assert min(abs(k - target) for k in ranks) <= max(1, 0.01 * len(values)) + 1
+
+
+def test_game_completeness_finds_gaps(spark):
+    d = date(2023, 4, 1)
+    rows = pitch_rows(spark, [
+        dict(game_pk=1, at_bat_number=1, pitch_number=1, game_date=d),
+        dict(game_pk=1, at_bat_number=1, pitch_number=3, game_date=d),
+        dict(game_pk=1, at_bat_number=3, pitch_number=1, game_date=d),
+        dict(game_pk=1, at_bat_number=3, pitch_number=1, game_date=d),
+        dict(game_pk=2, at_bat_number=1, pitch_number=1, game_date=d),
+        dict(game_pk=2, at_bat_number=2, pitch_number=1, game_date=d),
+        dict(game_pk=2, at_bat_number=2, pitch_number=2, game_date=d),
+    ])
+    got = [tuple(r) for r in validation.game_completeness(rows).collect()]
+    assert got == [(1, d, 2, 1, 1)]
