@@ -89,3 +89,35 @@ def test_duplicate_counts_match_brute_force(spark):
     got_days = {r.game_date: (r.rows, r.distinct_keys, r.duplicate_keys, r.surplus_rows)
                 for r in duplicates_by_day(pitch_rows(spark, rows)).collect()}
     assert got_days == exp_days
+
+
+def python_body_problem(body):
+    """Brute-force classification of a page body with Python's json module."""
+    import json
+
+    if body is None or body.strip() == "":
+        return "blank"
+    try:
+        value = json.loads(body)
+    except ValueError:
+        return "malformed"
+    if not isinstance(value, list) or not all(isinstance(e, dict) for e in value):
+        return "malformed"
+    return None
+
+
+def test_body_validation_matches_python_json(spark):
+    from dugout.sources.injuries import body_problem
+
+    # Made-up injury records; the variants below cut and alter them on purpose.
+    base = (
+        '[{"playerId": "1", "season": 2023, "date": "4/5/23", "status": "IL"}, '
+        '{"playerId": 2, "season": 2023.0, "date": "", "note": "Caf\\u00e9 [x] {y}"}]'
+    )
+    rng = random.Random(3)
+    bodies = [base, "[]", " \n ", "", "[1]", "{}", "[{}]", '[{"a": [1, {"b": 2}]}]']
+    bodies += [base[: rng.randint(1, len(base) - 1)] for _ in range(40)]
+    bodies += [base.replace("}", "", 1), base + ",", base.replace(":", " ", 1), "[" + base + "]"]
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = [r[0] for r in df.select(body_problem(F.col("body"))).collect()]
+    assert got == [python_body_problem(b) for b in bodies]
