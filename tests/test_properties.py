@@ -121,3 +121,76 @@ def test_body_validation_matches_python_json(spark):
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
     got = [r[0] for r in df.select(body_problem(F.col("body"))).collect()]
     assert got == [python_body_problem(b) for b in bodies]
+
+
+def python_first_table(html):
+    """Brute-force reading of the first HTML table with the standard library's parser."""
+    from html.parser import HTMLParser
+
+    class FirstTable(HTMLParser):
+        def __init__(self):
+            super().__init__()
+            self.depth = 0
+            self.done = False
+            self.headers, self.rows, self.cell, self.row = [], [], None, None
+
+        def handle_starttag(self, tag, attrs):
+            if self.done:
+                return
+            if tag == "table":
+                self.depth += 1
+            elif tag == "tr" and self.depth:
+                self.row = []
+            elif tag in ("td", "th") and self.depth:
+                self.cell = ""
+
+        def handle_endtag(self, tag):
+            if self.done:
+                return
+            if tag == "table" and self.depth:
+                self.depth -= 1
+                self.done = True
+            elif tag in ("td", "th") and self.cell is not None:
+                (self.row if tag == "td" else self.headers).append(self.cell.strip())
+                self.cell = None
+            elif tag == "tr" and self.row:
+                self.rows.append(self.row)
+                self.row = None
+
+        def handle_data(self, data):
+            if self.cell is not None:
+                self.cell += data
+
+    p = FirstTable()
+    p.feed(html)
+    return [dict(zip(p.headers, r)) for r in p.rows]
+
+
+def test_totals_extraction_matches_python_html_parser(spark):
+    from dugout.sources.publisher import parse_totals_table
+
+    rng = random.Random(8)
+    pages = []
+    for page_id in range(1, 13):
+        rows = []
+        for rank, year in enumerate(rng.sample(range(2000, 2027), rng.randint(1, 8)), start=1):
+            pitches = rng.randint(0, 3_000_000)
+            shown = f"{pitches:,}" if rng.random() < 0.5 else str(pitches)
+            if rng.random() < 0.3:
+                shown = f"<b>{shown}</b>"
+            pad = " " * rng.randint(0, 2)
+            rows.append(f'<tr class="r{rank}"><td>{rank}</td><td>{pad}L{page_id % 3}{pad}</td>'
+                        f"<td>{year}</td><td>{shown}</td></tr>\n")
+        # Made-up publisher page: a header row, body rows, then an unrelated second table.
+        html = ("<html><body><h2>Totals</h2>\n<TABLE class='t'><thead><tr><th>Rk.</th><th>League</th>"
+                "<th>Year</th><th>Pitches</th></tr></thead><tbody>\n" + "".join(rows) +
+                "</tbody></TABLE><table><tr><td>1999</td><td>x</td></tr></table></body></html>")
+        pages.append((page_id, f"https://x/search?league=L{page_id}", datetime(2027, 1, 1), html))
+    df = spark.createDataFrame(pages, "page_id long, url string, fetched_at timestamp_ntz, html string")
+    got = sorted(tuple(r) for r in parse_totals_table(df).collect())
+    expected = sorted(
+        (pid, r["League"], int(r["Year"]), int(r["Pitches"].replace(",", "")))
+        for pid, _, _, html in pages
+        for r in python_first_table(html)
+    )
+    assert got == expected and len(got) > 12
