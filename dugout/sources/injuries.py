@@ -474,10 +474,9 @@ def version_records(payloads: DataFrame, season: int, version: str) -> DataFrame
 
     ``listing`` (page, position in page) keeps the order records were listed in.
     """
-    pages = payloads.where(
-        (F.col("season") == F.lit(season)) & (F.col("loaddate") == F.lit(version))
-    )
-    records = _explode_records(_strict_pages(pages), with_position=True)
+    chosen = (F.col("season") == F.lit(season)) & (F.col("loaddate") == F.lit(version))
+    # The check repeats the selection so it can never apply to other versions' pages.
+    records = _explode_records(_strict_pages(payloads.where(chosen), chosen), with_position=True)
     records = records.withColumn("listing", F.struct("page", "pos_in_page"))
     return type_injury_records(records, carry=("listing",))
 
