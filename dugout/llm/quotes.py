@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from dugout.llm.text import stored
+
 # The quote marks before a line's own text, such as "> > " or ">>".
 QUOTE_MARKS = r"^(?:\s*>)+ ?"
 
@@ -66,21 +68,30 @@ def thread_positions(replies: DataFrame) -> DataFrame:
     Each round doubles how far a message looks up, so a chain of n replies takes
     about log2(n) rounds. Rounds are written to the session's checkpoint folder.
     """
-    state = replies.select(
-        "conv_id", "turn", F.coalesce("reply_to", "turn").alias("thread"),
-        F.col("reply_to").isNotNull().cast("long").alias("depth"),
-    ).checkpoint()
+    state = stored(
+        replies.select(
+            "conv_id",
+            "turn",
+            F.coalesce("reply_to", "turn").alias("thread"),
+            F.col("reply_to").isNotNull().cast("long").alias("depth"),
+        )
+    )
     while True:
         above = state.select(
-            "conv_id", F.col("turn").alias("thread"), F.col("thread").alias("next"), F.col("depth").alias("more")
-        )
-        state = state.join(above, ["conv_id", "thread"]).select(
             "conv_id",
-            "turn",
-            F.col("next").alias("thread"),
-            (F.col("depth") + F.col("more")).alias("depth"),
-            (F.col("more") > 0).alias("moved"),
-        ).checkpoint()
+            F.col("turn").alias("thread"),
+            F.col("thread").alias("next"),
+            F.col("depth").alias("more"),
+        )
+        state = stored(
+            state.join(above, ["conv_id", "thread"]).select(
+                "conv_id",
+                "turn",
+                F.col("next").alias("thread"),
+                (F.col("depth") + F.col("more")).alias("depth"),
+                (F.col("more") > 0).alias("moved"),
+            )
+        )
         if not state.where("moved").limit(1).count():
             return state.drop("moved")
 
@@ -100,9 +111,8 @@ def build_conversations(messages: DataFrame) -> DataFrame:
         F.count("*").alias("n_quoted"),
         F.count("source_turn").alias("n_linked"),
     )
-    placed = messages.select("conv_id", "turn").dropna().distinct().join(
-        quoted, ["conv_id", "turn"], "left"
-    ).checkpoint()
+    known = messages.select("conv_id", "turn").dropna().distinct()
+    placed = stored(known.join(quoted, ["conv_id", "turn"], "left"))
     order = placed.join(thread_positions(placed), ["conv_id", "turn"])
     return messages.join(order, ["conv_id", "turn"], "left").select(
         "conv_id",

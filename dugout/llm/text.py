@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dugout.session import scratch_root
+
 # White space that separates words: space, tab, line feed, vertical tab, form
 # feed and carriage return. Everything else belongs to a word.
 SPACES = r"[\x20\x09-\x0D]+"
@@ -44,6 +46,7 @@ def shingle_hashes(word_list: Column, size: int = 5) -> Column:
     return let(word_list, runs)
 
 
-def with_defaults(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Only the named columns of ``docs``, cast to the given types."""
-    return docs.select(*[F.col(f"`{c}`").cast(t).alias(c) for c, t in columns.items()])
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed now and read from the session's checkpoint folder from now on."""
+    scratch_root(df.sparkSession)  # gives a local session without such a folder one of its own
+    return df.checkpoint()
