@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from dugout.llm.components import connected_components
 from dugout.llm.text import lower_ascii, shingle_hashes, stored, words
+from dugout.operators.dimensions import MAX_BROADCAST_ROWS
 from dugout.tables import read_table
 
 SHINGLE = 5
@@ -54,18 +55,22 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", found.alias("shingles")).withColumn("n", F.size("shingles"))
 
 
-def with_partners(sets: DataFrame) -> DataFrame:
+def hash_samples(sets: DataFrame) -> DataFrame:
+    """doc_id, n and ``sample``, the shingles with the smallest hashes that partners are sought by."""
+    length = F.col("n") - least_shared(F.col("n")) + 1 + F.floor(F.col("n") / SAMPLE_STEP)
+    sample = F.slice("shingles", F.lit(1), length.cast("int"))
+    return sets.select("doc_id", "n", F.when(F.col("n") > 0, sample).alias("sample"))
+
+
+def with_partners(samples: DataFrame) -> DataFrame:
     """Ids of documents that may have a link; a superset of those that have one."""
-    needed = least_shared(F.col("n"))
-    length = F.col("n") - needed + 1 + F.floor(F.col("n") / SAMPLE_STEP).cast("int")
-    # A linked set may be smaller, down to ``needed`` shingles, and its sample with it.
-    asked = F.floor(needed / SAMPLE_STEP).cast("int") + 1
-    sample = sets.where("n > 0").select(
-        "doc_id", asked.alias("asked"), F.explode(F.slice("shingles", F.lit(1), length)).alias("s")
-    )
-    repeated = sample.groupBy("s").agg(F.count("*").alias("uses")).where("uses > 1").select("s")
-    met = sample.join(repeated, "s").groupBy("doc_id", "asked").agg(F.count("*").alias("met"))
-    return met.where("met >= asked").select("doc_id")
+    each = samples.select("doc_id", F.explode("sample").alias("s"))
+    repeated = each.groupBy("s").agg(F.count("*").alias("uses")).where("uses > 1").select("s")
+    met = each.join(repeated, "s").groupBy("doc_id").agg(F.count("*").alias("met"))
+    # A linked set may be smaller than this one, down to its least shared size, and so
+    # may be the part of the samples that the two have in common.
+    asked = F.floor(least_shared(F.col("n")) / SAMPLE_STEP) + 1
+    return samples.join(met, "doc_id").where(F.col("met") >= asked).select("doc_id").distinct()
 
 
 def prefixes(nodes: DataFrame) -> DataFrame:
@@ -172,10 +177,13 @@ def link_components(docs: DataFrame) -> DataFrame:
     are one document for the links; a row without one stands alone, with a null
     component.
     """
-    sets = shingle_sets(docs)
-    partners = with_partners(sets.where("doc_id is not null")).distinct()
+    samples = stored(hash_samples(shingle_sets(docs)))
+    partners = stored(with_partners(samples.where("doc_id is not null")))
+    if partners.count() <= MAX_BROADCAST_ROWS:
+        partners = F.broadcast(partners)
     digest = F.xxhash64("shingles", F.lit("set"))
-    chosen = stored(sets.join(partners, "doc_id").withColumn("digest", digest))
+    texts = docs.select("doc_id", "text").join(partners, "doc_id")
+    chosen = stored(shingle_sets(texts).withColumn("digest", digest))
     nodes = stored(
         chosen.groupBy("n", "digest").agg(
             F.min("doc_id").alias("node"), F.first("shingles").alias("shingles")
@@ -211,7 +219,7 @@ def link_components(docs: DataFrame) -> DataFrame:
     rest = links_between(members, postings, connected_components(typical), nodes)
     found = connected_components(typical.union(rest).union(copies))
     return (
-        sets.select("doc_id", F.col("n").cast("long").alias("n_shingles"))
+        samples.select("doc_id", F.col("n").cast("long").alias("n_shingles"))
         .join(found, F.col("doc_id") == F.col("id"), "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
     )
