@@ -4,7 +4,7 @@ Two documents link when their sets of five-word shingles have a Jaccard
 similarity of 0.75 or more. Such sets of sizes m and n share at least 3/4 of the
 larger one, which gives a chain of exact filters, cheapest first:
 
-1.  *Partners.* Of each set only the 5/16 with the smallest hashes are counted. A
+1.  *Partners.* Of each set only the 3/8 with the smallest hashes are counted. A
     linked pair must share several of these, so a document with fewer that occur
     elsewhere has no link; that holds for most documents.
 2.  *Prefixes.* The rest order their shingles from rare to common. A linked pair
@@ -34,7 +34,7 @@ SHINGLE = 5
 SIMILAR = 75
 
 # One more shared shingle is asked of each this many in a set's sample.
-SAMPLE_STEP = 16
+SAMPLE_STEP = 8
 
 
 def least_shared(size: Column) -> Column:
@@ -55,6 +55,12 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", found.alias("shingles")).withColumn("n", F.size("shingles"))
 
 
+def sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Shingle sets of the documents whose ``doc_id`` is in ``ids``."""
+    few = ids.count() <= MAX_BROADCAST_ROWS
+    return shingle_sets(docs.select("doc_id", "text").join(F.broadcast(ids) if few else ids, "doc_id"))
+
+
 def hash_samples(sets: DataFrame) -> DataFrame:
     """doc_id, n and ``sample``, the shingles with the smallest hashes that partners are sought by."""
     length = F.col("n") - least_shared(F.col("n")) + 1 + F.floor(F.col("n") / SAMPLE_STEP)
@@ -179,25 +185,18 @@ def link_components(docs: DataFrame) -> DataFrame:
     """
     samples = stored(hash_samples(shingle_sets(docs)))
     partners = stored(with_partners(samples.where("doc_id is not null")))
-    if partners.count() <= MAX_BROADCAST_ROWS:
-        partners = F.broadcast(partners)
-    digest = F.xxhash64("shingles", F.lit("set"))
-    texts = docs.select("doc_id", "text").join(partners, "doc_id")
-    chosen = stored(shingle_sets(texts).withColumn("digest", digest))
-    nodes = stored(
-        chosen.groupBy("n", "digest").agg(
-            F.min("doc_id").alias("node"), F.first("shingles").alias("shingles")
-        )
-    )
-    same_set = chosen.select("doc_id", "n", "digest").join(
-        nodes.select("n", "digest", "node"), ["n", "digest"]
-    )
-    # Several sets can have one id if the ids aren't unique, so nodes are told apart by digest.
+    digest = F.xxhash64("shingles", F.lit("set")).alias("digest")
+    chosen = stored(sets_of(docs, partners).select("doc_id", "n", digest))
+    first = stored(chosen.groupBy("n", "digest").agg(F.min("doc_id").alias("node")))
+    # An id that is repeated with other texts has several sets here; each counts as its own.
+    heads = first.select(F.col("node").alias("doc_id")).distinct()
+    nodes = stored(sets_of(docs, heads).withColumnRenamed("doc_id", "node"))
+    same_set = chosen.join(first, ["n", "digest"])
     copies = same_set.where("doc_id != node").select(
         F.col("doc_id").alias("a"), F.col("node").alias("b")
     )
 
-    prefixed = prefixes(nodes)
+    prefixed = stored(prefixes(nodes))
     unshared = F.struct((F.col("n") - F.col("common")).alias("unshared"), "node")
     groups = prefixed.groupBy("n", "prefix").agg(
         F.min("node").alias("group"), F.min(unshared).alias("best")
