@@ -13,7 +13,7 @@ larger one, which gives a chain of exact filters, cheapest first:
     through their prefixes, filtered by size, then expanded, and members verified.
 
 Documents are often many copies of one. So each group is first compared with the
-most typical group that it meets; all other comparisons are made only between
+most typical groups that it meets; all other comparisons are made only between
 documents that aren't connected yet. No link between components is lost, and a
 cluster of n copies needs about n comparisons.
 """
@@ -33,6 +33,9 @@ SHINGLE = 5
 # Least similarity, in hundredths.
 SIMILAR = 75
 
+# Rounds of comparisons with typical documents before all others that are left.
+TYPICAL_ROUNDS = 4
+
 # One more shared shingle is asked of each this many in a set's sample.
 SAMPLE_STEP = 8
 
@@ -112,22 +115,30 @@ def verified(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def links_to_typical(members: DataFrame, postings: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Links of each group's members to their own group's most typical member, and to that
-    of the most typical group they meet most often."""
-    typical = postings.groupBy("s").agg(
-        F.min(F.struct("unshared", "head")).alias("best")
+def links_to_typical(
+    postings: DataFrame, found: DataFrame, nodes: DataFrame, turn: int
+) -> DataFrame:
+    """New links of groups' heads to the most typical heads that they meet elsewhere.
+
+    Of each shingle's groups the one with the fewest shingles of its own is typical on
+    the first turn; later turns take one by a hash, so that each brings another.
+    Every other head, unless ``found`` connects the two already, is compared with
+    the typical head that it shares the most shingles with: one comparison a group.
+    """
+    placed = postings.join(
+        found.select(F.col("id").alias("head"), "component"), "head", "left"
+    ).withColumn("component", F.coalesce("component", "head"))
+    rank = F.xxhash64("head", F.lit(turn)) if turn else F.col("unshared")
+    typical = placed.groupBy("s").agg(
+        F.min(F.struct(rank.alias("rank"), "head", "component")).alias("best")
     )
     met = (
-        postings.join(typical, "s")
-        .groupBy("group", F.col("best.head").alias("b"))
+        placed.join(typical, "s")
+        .where("component != best.component")
+        .groupBy(F.col("head").alias("a"), F.col("best.head").alias("b"))
         .agg(F.count("*").alias("times"))
-        .groupBy("group")
-        .agg(F.max_by("b", F.struct("times", "b")).alias("b"))
     )
-    to_group = members.join(met, "group").select(F.col("node").alias("a"), "b")
-    to_head = members.select(F.col("node").alias("a"), F.col("head").alias("b"))
-    return verified(to_group.union(to_head).where("a != b").distinct(), nodes)
+    return verified(met.groupBy("a").agg(F.max_by("b", F.struct("times", "b")).alias("b")), nodes)
 
 
 def links_between(members: DataFrame, postings: DataFrame, found: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -138,7 +149,8 @@ def links_between(members: DataFrame, postings: DataFrame, found: DataFrame, nod
     parts = (
         placed.groupBy("group", "component")
         .agg(F.max("common").alias("common"), F.first("n").alias("n"))
-        .join(postings.select("group", "s"), "group")
+        .join(postings.select("group", "s", "at"), "group")
+        .withColumn("left", F.col("common") - F.col("at"))
     )
     # Where several components meet, all but the largest one are compared with the rest.
     sizes = parts.groupBy("s", "component").agg(F.count("*").alias("size"))
@@ -149,13 +161,12 @@ def links_between(members: DataFrame, postings: DataFrame, found: DataFrame, nod
     )
     several = parts.join(largest, "s")
     minor = several.where("component != main").select(
-        "s", *[F.col(c).alias(f"{c}_a") for c in ("group", "component", "n", "common")]
+        "s", *[F.col(c).alias(f"{c}_a") for c in ("group", "component", "n", "left")]
     )
-    other = several.select("s", *[F.col(c).alias(f"{c}_b") for c in ("group", "component", "n", "common")])
-    possible = (
-        (F.col("component_a") != F.col("component_b"))
-        & similar(F.least("common_a", "common_b"), F.col("n_a"), F.col("n_b"))
-        & similar(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b"))
+    other = several.select("s", *[F.col(c).alias(f"{c}_b") for c in ("group", "component", "n", "left")])
+    # At the rarest shingle that two sets share, all the others must still be to come.
+    possible = (F.col("component_a") != F.col("component_b")) & similar(
+        F.least("left_a", "left_b"), F.col("n_a"), F.col("n_b")
     )
     met = minor.join(other, (minor["s"] == other["s"]) & possible).select(
         "group_a", "component_a", "group_b", "component_b"
@@ -164,12 +175,11 @@ def links_between(members: DataFrame, postings: DataFrame, found: DataFrame, nod
     def expand(pairs: DataFrame, side: str) -> DataFrame:
         names = {"group": f"group_{side}", "component": f"component_{side}", "node": side}
         own = placed.select(
-            *[F.col(c).alias(v) for c, v in names.items()],
-            F.col("n").alias(f"n_{side}"), F.col("common").alias(f"common_{side}"),
+            *[F.col(c).alias(v) for c, v in names.items()]
         )
         return pairs.join(own, [names["group"], names["component"]])
 
-    pairs = expand(expand(met, "a"), "b").where(possible)
+    pairs = expand(expand(met, "a"), "b")
     return verified(
         pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), nodes
     )
@@ -211,12 +221,18 @@ def link_components(docs: DataFrame) -> DataFrame:
             "group",
             F.col("best.unshared").alias("unshared"),
             F.col("best.node").alias("head"),
-            F.explode("prefix").alias("s"),
+            F.posexplode("prefix").alias("at", "s"),
         )
     )
-    typical = stored(links_to_typical(members, postings, nodes))
-    rest = links_between(members, postings, connected_components(typical), nodes)
-    found = connected_components(typical.union(rest).union(copies))
+    to_head = members.select(F.col("node").alias("a"), F.col("head").alias("b")).where("a != b")
+    links = stored(verified(to_head, nodes))
+    for turn in range(TYPICAL_ROUNDS):
+        new = stored(links_to_typical(postings, connected_components(links), nodes, turn))
+        if not new.limit(1).count():
+            break
+        links = links.union(new)
+    rest = links_between(members, postings, connected_components(links), nodes)
+    found = connected_components(links.union(rest).union(copies))
     return (
         samples.select("doc_id", F.col("n").cast("long").alias("n_shingles"))
         .join(found, F.col("doc_id") == F.col("id"), "left")
