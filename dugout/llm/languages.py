@@ -137,7 +137,7 @@ def train(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageMo
 
 
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to every row.
+    """Add ``lang_pred`` and ``score`` to every row, in place of columns with these names.
 
     A null text, one without a letter, and any text without a model is ``und`` with score 0.
     """
@@ -153,7 +153,8 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
             yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
     lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
-    return docs.withColumn("found", predicted(lettered)).select("*", "found.*").drop("found")
+    marked = docs.drop("lang_pred", "score").withColumn("__found", predicted(lettered))
+    return marked.select("*", "__found.*").drop("__found")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

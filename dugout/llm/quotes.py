@@ -114,7 +114,8 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     known = messages.select("conv_id", "turn").dropna().distinct()
     placed = stored(known.join(quoted, ["conv_id", "turn"], "left"))
     order = placed.join(thread_positions(placed), ["conv_id", "turn"])
-    return messages.join(order, ["conv_id", "turn"], "left").select(
+    own = messages.select("conv_id", "turn", "role", "text")
+    return own.join(order, ["conv_id", "turn"], "left").select(
         "conv_id",
         "thread",
         "depth",
