@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from dugout.tables import PITCH_KEY
 
@@ -70,6 +71,18 @@ def guard(condition: Column, message: Column) -> Column:
     return F.when(condition, F.raise_error(message)).otherwise(F.lit(True))
 
 
+def newest_rows(
+    df: DataFrame, keys: Sequence[str] = PITCH_KEY, order_column: str = "fetched_at"
+) -> DataFrame:
+    """The distinct rows of each key that share its greatest ``order_column``.
+
+    Usually one row; several where a download holds conflicting ones. Each task
+    drops older rows before the shuffle.
+    """
+    newest = F.rank().over(Window.partitionBy(*keys).orderBy(F.col(order_column).desc()))
+    return df.withColumn("__rank", newest).where("__rank = 1").drop("__rank").distinct()
+
+
 def latest_by_key(
     df: DataFrame,
     keys: Sequence[str] = PITCH_KEY,

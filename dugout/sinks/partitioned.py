@@ -48,10 +48,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_stored(spark: SparkSession, path: str, schema: T.StructType = STORED_PITCH_SCHEMA) -> DataFrame:
-    """The stored table at ``path`` with its columns in landing order; empty when absent."""
-    if not path_exists(spark, path):
+    """The stored table at ``path``: the columns of ``schema``, then any others that were landed.
+
+    Empty when there is no table. Columns that only some loads brought are null elsewhere.
+    """
+    if stored_columns(spark, path) is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    stored = spark.read.option("mergeSchema", "true").parquet(path)
+    known = [
+        (F.col(f.name) if f.name in stored.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in schema.fields
+    ]
+    return stored.select(*known, *[c for c in stored.columns if c not in schema.fieldNames()])
 
 
 def stored_columns(spark: SparkSession, path: str) -> list[str] | None:

@@ -120,9 +120,9 @@ WITH spells AS (
   GROUP BY playerId, season, date, injurySurgery
 )
 SELECT playerId, season, max(playerName) AS playerName, count(*) AS spells,
-       CAST(sum(greatest(date_diff('day', date, coalesce(returndate, current_date)), 0)) AS BIGINT)
+       CAST(sum(greatest(date_diff('day', date, least(returndate, current_date)), 0)) AS BIGINT)
          AS days_missed,
-       count(*) FILTER (WHERE returndate IS NULL) AS open_spells
+       count(*) FILTER (WHERE returndate IS NULL OR returndate > current_date) AS open_spells
 FROM spells
 GROUP BY playerId, season
 """
@@ -532,21 +532,23 @@ def injury_return_timeline(snapshot: DataFrame, as_of: date) -> DataFrame:
 
     A spell is one distinct injury key with a start date; repeated listings of
     it count once, with the latest return date any of them gives. Days missed
-    run from the start to the return date, or to ``as_of`` while not returned
-    (never below zero).
+    run from the start to the return date, but no further than ``as_of`` (never
+    below zero). A spell is open without a return date up to ``as_of``.
     """
     spells = (
         snapshot.where(F.col("date").isNotNull())
         .groupBy(*INJURY_KEY)
         .agg(F.max("returndate").alias("returndate"), F.max("playerName").alias("playerName"))
     )
-    end = F.coalesce(F.col("returndate"), F.lit(as_of))
+    end = F.least(F.col("returndate"), F.lit(as_of))
     missed = F.greatest(F.datediff(end, F.col("date")), F.lit(0))
     return spells.groupBy("playerId", "season").agg(
         F.max("playerName").alias("playerName"),
         F.count(F.lit(1)).alias("spells"),
         F.sum(missed).cast("bigint").alias("days_missed"),
-        F.count_if(F.col("returndate").isNull()).alias("open_spells"),
+        F.count_if(F.col("returndate").isNull() | (F.col("returndate") > F.lit(as_of))).alias(
+            "open_spells"
+        ),
     )
 
 

@@ -194,3 +194,38 @@ def test_stale_days_are_the_ones_that_changed(spark, scratch):
     # A value change that keeps the row count is caught by the fingerprint sum.
     changed = landed.withColumn("balls", F.when(F.col("batter") == 40, F.lit(3)).otherwise(F.col("balls")))
     assert [r.game_date for r in loads.stale_stored_days(changed, read_stored(spark, path)).collect()] == [date(2023, 4, 2)]
+
+
+def test_a_new_landed_column_survives_the_load(spark, scratch):
+    landed = example_pitches(spark)
+    path = f"{scratch}/pitches"
+    loads.load_pitch_days(spark, landed, path)
+    day = landed.where(F.col("game_pk") == 4).withColumn("bat_speed", F.lit(71.5))
+    loads.load_pitch_days(spark, day, path)
+    stored = read_stored(spark, path)
+    assert stored.count() == 9
+    assert {r["game_pk"] for r in stored.where("bat_speed = 71.5").collect()} == {4}
+
+
+def test_a_batch_without_game_date_changes_nothing_when_days_are_given(spark, scratch):
+    landed = example_pitches(spark)
+    path = f"{scratch}/pitches"
+    loads.load_pitch_days(spark, landed, path)
+    batch, days = landed.drop("game_date"), [date(2023, 4, 1)]
+    loads.load_pitch_days(spark, batch, path, days)
+    assert loads.append_pitch_batch(spark, batch, path, days).count() == 9
+
+
+def test_a_later_download_settles_an_early_conflict_whatever_the_cutoff(spark, scratch):
+    key = dict(game_pk=1, at_bat_number=1, pitch_number=1, game_date=date(2023, 4, 1))
+    landed = pitch_rows(
+        spark,
+        [
+            {**key, "events": "single", "fetched_at": datetime(2023, 4, 2)},
+            {**key, "events": "double", "fetched_at": datetime(2023, 4, 2)},
+            {**key, "events": "triple", "fetched_at": datetime(2023, 4, 3)},
+        ],
+    )
+    for n, cutoff in enumerate(["2023-04-01", "2023-04-02 12:00:00", "2023-04-04"]):
+        merged = loads.merge_pitch_corrections(spark, landed, f"{scratch}/{n}", cutoff)
+        assert [r["events"] for r in merged.collect()] == ["triple"]
