@@ -9,7 +9,6 @@ from dugout.functions.columns import (
 )
 from dugout.functions.dates import (
     auditable_season_bounds,
-    parse_iso_timestamp,
     parse_short_date_strict,
     short_date_is_readable,
     strip_quotes,
@@ -22,7 +21,6 @@ __all__ = [
     "auditable_season_bounds",
     "diff_columns",
     "equal_flag",
-    "parse_iso_timestamp",
     "parse_short_date_strict",
     "sanitize_column_names",
     "short_date_is_readable",

@@ -3,7 +3,7 @@
 Each landed row is one page of one version (``loaddate``) of a season's
 report; its ``body`` is a JSON array of injury records. A season's current
 version is named by a quoted token. Parsing stays in the JVM: ``from_json``
-for the fields, the variant parser for strict validity checks.
+for the fields, after a strict check of the whole text.
 """
 
 from __future__ import annotations
@@ -14,12 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dugout.functions.dates import (
-    ISO_LOCAL_DATETIME,
-    short_date_is_readable,
-    strip_quotes,
-    try_parse_short_date,
-)
+from dugout.functions.dates import short_date_is_readable, strip_quotes, try_parse_short_date
+from dugout.functions.json_text import is_object_array, quote_numbers
 from dugout.operators.dimensions import checked_dimension
 from dugout.operators.filters import filter_seasons
 from dugout.operators.versions import guard
@@ -327,13 +323,9 @@ def body_problem(body: Column) -> Column:
     ``[]`` is fine. Truncated text, trailing text, a top-level object and an
     array holding anything but objects are malformed.
     """
-    parsed = F.try_variant_get(F.try_parse_json(body), "$", "array<variant>")
-    only_objects = F.forall(parsed, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
-    bracketed = body.rlike(r"^\s*\[[\s\S]*\]\s*$")
-    valid = F.coalesce(parsed.isNotNull() & only_objects & bracketed, F.lit(False))
     return (
         F.when(body.isNull() | body.rlike(r"^\s*$"), F.lit("blank"))
-        .when(~valid, F.lit("malformed"))
+        .when(~is_object_array(body), F.lit("malformed"))
     )
 
 
@@ -346,7 +338,7 @@ def quarantine_bad_payloads(payloads: DataFrame) -> DataFrame:
 
 def _explode_records(pages: DataFrame, with_position: bool = False) -> DataFrame:
     """One row per record, with the page's season, version and number beside the fields."""
-    records = F.from_json(F.col("body"), RECORD_ARRAY_TYPE)
+    records = F.from_json(quote_numbers(F.col("body")), RECORD_ARRAY_TYPE)
     page_cols = [
         F.col("season").alias("page_season"),
         F.col("loaddate").alias("version"),
@@ -398,16 +390,17 @@ def _strict_pages(pages: DataFrame, selected: Column | None = None) -> DataFrame
 
 
 def type_injury_records(
-    records: DataFrame, carry: tuple[str, ...] = (), loaddate_format: str = ISO_LOCAL_DATETIME
+    records: DataFrame, carry: tuple[str, ...] = (), loaddate_format: str | None = None
 ) -> DataFrame:
     """Typed snapshot rows from text records.
 
     Records without a numeric season are dropped first. ``season`` becomes a
     whole number, the four short dates become dates (a kept record with an
     unreadable date fails the job), ``loaddate`` becomes a zone-less
-    timestamp read with ``loaddate_format`` (ISO by default); other fields
-    keep their text.
+    timestamp, read as ISO text (the time, or parts of it, may be absent) unless
+    a ``loaddate_format`` is given; other fields keep their text.
     """
+    loaddate = F.col("loaddate")
     season = F.col("season").try_cast("double")
     has_season = season.isNotNull() & ~F.isnan(season)
     kept = records.where(has_season)
@@ -424,7 +417,11 @@ def type_injury_records(
     kept = kept.where(guard(has_season & unreadable, message))
     typed = {
         "season": season.cast("bigint"),
-        "loaddate": F.to_timestamp_ntz(F.col("loaddate"), F.lit(loaddate_format)),
+        "loaddate": (
+            F.to_timestamp_ntz(loaddate, F.lit(loaddate_format))
+            if loaddate_format
+            else loaddate.cast("timestamp_ntz")
+        ),
         **{f: try_parse_short_date(F.col(f)) for f in SHORT_DATE_FIELDS},
     }
     return kept.select(*carry, *[typed.get(f, F.col(f)).alias(f) for f in RECORD_FIELDS])
@@ -435,7 +432,7 @@ def injury_snapshot_rows(
     tokens: DataFrame,
     as_of: date,
     first_season: int = FIRST_INJURY_SEASON,
-    loaddate_format: str = ISO_LOCAL_DATETIME,
+    loaddate_format: str | None = None,
 ) -> DataFrame:
     """The injury table's new content: typed records of every current-version page.
 

@@ -9,23 +9,44 @@ with Spark's regex and JSON functions, so it runs inside the JVM per page.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dugout.functions.json_text import is_object_array
 from dugout.operators.versions import guard, latest_pages
 
 TOTALS_MARKER = "/search?"
 LEADERBOARD_MARKER = "/leaderboard/custom"
 
 # The leaderboard array: from 'var data = [' to the last '];' on the same line.
-LEADERBOARD_ARRAY_PATTERN = r"var data = (\[.*\]);"
+# (?d): only a line feed ends a line.
+LEADERBOARD_ARRAY_PATTERN = r"(?d)var data = (\[.*\]);"
 FIRST_TABLE_PATTERN = r"(?is)<table\b[^>]*>(.*?)</table>"
 HEADER_CELL_PATTERN = r"(?is)<th\b[^>]*>(.*?)</th>"
 ROW_PATTERN = r"(?is)<tr\b[^>]*>(.*?)</tr>"
 DATA_CELL_PATTERN = r"(?is)<td\b[^>]*>(.*?)</td>"
+TABLE_TAG = r"(?i)<table\b"
+CELL_TAG = r"(?i)<td\b"
 TAG_PATTERN = r"<[^>]*>"
 
+# White space around a cell's text, the no-break space included.
+OUTER_SPACE = r"(?U)^[\s\xA0]+|[\s\xA0]+$"
+
+# HTML names of characters that cells use. The ampersand comes last: '&amp;lt;' stands for '&lt;'.
+ENTITIES = {
+    "&nbsp;": "\u00a0",
+    "&lt;": "<",
+    "&gt;": ">",
+    "&quot;": '"',
+    "&#39;": "'",
+    "&apos;": "'",
+    "&amp;": "&",
+}
+
 # Leaderboard fields, read as text so quoted and bare numbers both parse.
 LEADERBOARD_FIELDS = ("player_id", "player_name", "pa", "b_hit_into_play", "hit", "xba", "exit_velocity_avg")
 LEADERBOARD_METRICS = ("pa", "b_hit_into_play", "hit", "xba", "exit_velocity_avg")
@@ -39,7 +60,7 @@ SELECT page_id, url, fetched_at, reason,
        fetched_at < max(fetched_at) OVER (PARTITION BY url) AS superseded
 FROM (
   SELECT *, CASE
-    WHEN strpos(url, '/search?') > 0 THEN CASE WHEN strpos(html, '<table') = 0 THEN 'no_table' END
+    WHEN strpos(url, '/search?') > 0 THEN CASE WHEN NOT regexp_matches(html, '(?i)<table\\b') THEN 'no_table' END
     WHEN strpos(url, '/leaderboard/custom') > 0 THEN
       CASE WHEN NOT regexp_matches(html, 'var data = \\[.*\\];') THEN 'no_data' END
     ELSE 'unknown_kind'
@@ -121,7 +142,7 @@ def page_kind(url: Column) -> Column:
 
 
 def has_table(html: Column) -> Column:
-    return F.instr(html, "<table") > 0
+    return html.rlike(TABLE_TAG)
 
 
 def has_leaderboard_array(html: Column) -> Column:
@@ -134,8 +155,11 @@ def latest_pages_of_kind(pages: DataFrame, marker: str) -> DataFrame:
 
 
 def _cell_text(cell: Column) -> Column:
-    """Cell text without tags and surrounding white space."""
-    return F.trim(F.regexp_replace(cell, TAG_PATTERN, ""))
+    """Cell text without tags and surrounding white space, named characters as themselves."""
+    text = F.regexp_replace(cell, TAG_PATTERN, "")
+    for name, character in ENTITIES.items():
+        text = F.replace(text, F.lit(name), F.lit(character))
+    return F.regexp_replace(text, OUTER_SPACE, "")
 
 
 def _whole_number(text: Column) -> Column:
@@ -159,13 +183,13 @@ def first_table_rows(pages: DataFrame) -> DataFrame:
         )
     ).where(
         guard(
-            F.lower(table).contains("<table"),
+            table.rlike(TABLE_TAG),
             F.concat(F.lit("publisher page with a nested table: "), F.col("url")),
         )
     )
     headers = F.transform(F.regexp_extract_all(table, F.lit(HEADER_CELL_PATTERN), 1), _cell_text)
     rows = F.filter(
-        F.regexp_extract_all(table, F.lit(ROW_PATTERN), 1), lambda r: F.instr(r, "<td") > 0
+        F.regexp_extract_all(table, F.lit(ROW_PATTERN), 1), lambda r: r.rlike(CELL_TAG)
     )
     cells = F.transform(
         rows, lambda r: F.transform(F.regexp_extract_all(r, F.lit(DATA_CELL_PATTERN), 1), _cell_text)
@@ -214,8 +238,8 @@ def parse_leaderboard_data(pages: DataFrame) -> DataFrame:
 
     Season and league come from the address; ``player_id`` is a whole number,
     ``player_name`` text, the metrics doubles whether quoted or bare (JSON
-    null stays null). A selected page without the array, or with unreadable
-    JSON, fails the job.
+    null stays null). A selected page without the array, with unreadable JSON
+    or with other text in place of a number fails the job.
     """
     latest = latest_pages_of_kind(pages, LEADERBOARD_MARKER)
     array_text = F.regexp_extract(F.col("html"), LEADERBOARD_ARRAY_PATTERN, 1)
@@ -230,17 +254,28 @@ def parse_leaderboard_data(pages: DataFrame) -> DataFrame:
         )
         .where(
             guard(
-                F.col("entries").isNull(),
+                ~is_object_array(F.col("array_text")),
                 F.concat(F.lit("leaderboard page with unreadable JSON: "), F.col("url")),
             )
         )
     )
-    return checked.select(
+    entries = checked.select(
         "page_id",
         url_param(F.col("url"), "year").cast("bigint").alias("season"),
         url_param(F.col("url"), "league").alias("league"),
         F.explode("entries").alias("e"),
-    ).select(
+    )
+    unread = [
+        F.col(f"e.{m}").isNotNull() & F.col(f"e.{m}").try_cast("double").isNull()
+        for m in LEADERBOARD_METRICS
+    ]
+    message = F.concat(
+        F.lit("leaderboard entry with an unreadable number on page "),
+        F.col("page_id").cast("string"),
+        F.lit(": "),
+        F.to_json("e"),
+    )
+    return entries.where(guard(reduce(or_, unread), message)).select(
         "page_id",
         "season",
         "league",
