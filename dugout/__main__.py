@@ -3,7 +3,11 @@
     python -m dugout daily_incremental_run --root /data/landed --warehouse /data/warehouse
     python -m dugout reconcile_batter_metrics --root /data/landed --as-of 2027-01-10 --show 50
     python -m dugout duplicate_key_groups --root /data/landed --output /data/reports/dups
+    python -m dugout load_pitch_days --root /data/landed --warehouse /data/warehouse \\
+        --set days=2024-04-01,2024-04-02
+    python -m dugout ad_hoc_sql --root /data/landed --set "statement=SELECT count(*) FROM teams"
 
+``--set name=value`` gives any other parameter of the job.
 A job's result is shown (``--show N``) or written as Parquet (``--output``).
 The daily run exits with status 1 when an audit fails; its writes stay.
 """
@@ -12,6 +16,8 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
+import logging
 import sys
 from datetime import date
 
@@ -31,6 +37,18 @@ def _job_names() -> list[str]:
     )
 
 
+def _value(text: str, annotation: str):
+    """The text of a parameter as the type its job declares."""
+    if annotation.startswith("Sequence[date]"):
+        return [date.fromisoformat(day) for day in text.split(",")]
+    if annotation.startswith("dict"):
+        return json.loads(text)
+    if annotation.startswith("bool"):
+        return {"true": True, "false": False}[text.lower()]
+    kinds = {"date": date.fromisoformat, "int": int, "float": float}
+    return kinds.get(annotation.split(" ")[0], str)(text)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m dugout", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=_job_names())
@@ -40,7 +58,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default from the environment")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--output", help="write the result here as Parquet instead of printing")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("dugout").setLevel(logging.INFO)
 
     spark = build_session(app_name=f"dugout-{args.job}", master=args.master)
     fn = getattr(jobs, args.job)
@@ -50,6 +71,10 @@ def main(argv: list[str] | None = None) -> int:
         kwargs["as_of"] = args.as_of
     if args.warehouse and "warehouse" in accepted:
         kwargs["warehouse"] = args.warehouse
+    for name, _, text in (setting.partition("=") for setting in args.set):
+        if name not in accepted or name in ("spark", "root"):
+            parser.error(f"{args.job} has no parameter {name!r}")
+        kwargs[name] = _value(text, str(accepted[name].annotation))
     try:
         result = fn(spark, args.root, **kwargs)
     except AuditFailed as failed:

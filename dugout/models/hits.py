@@ -16,7 +16,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dugout.operators.filters import regular_season
-from dugout.tables import HIT_EVENTS, IN_PLAY
+from dugout.operators.versions import latest_by_key
+from dugout.tables import HIT_EVENTS, IN_PLAY, PITCH_KEY
+
+USED_COLUMNS = (
+    *PITCH_KEY,
+    "fetched_at",
+    "game_type",
+    "game_year",
+    "batter",
+    "description",
+    "events",
+    "launch_speed",
+    "launch_angle",
+)
 
 
 @dataclass(frozen=True)
@@ -42,24 +55,24 @@ class HitModelBins:
 
 def _bin(value: Column, low: float, high: float, step: float) -> Column:
     clipped = F.least(F.greatest(value, F.lit(low)), F.lit(high))
-    return F.floor((clipped - F.lit(low)) / F.lit(step)).cast("int")
+    return F.when(value.isNotNull(), F.floor((clipped - F.lit(low)) / F.lit(step)).cast("int"))
 
 
 def batted_balls(pitches: DataFrame) -> DataFrame:
-    """Regular-season balls in play with launch speed and angle, labelled ``is_hit``."""
-    balls = regular_season(pitches).where(
-        (F.col("description") == F.lit(IN_PLAY))
-        & F.col("launch_speed").isNotNull()
-        & F.col("launch_angle").isNotNull()
-        & ~F.isnan("launch_speed")
-        & ~F.isnan("launch_angle")
-    )
+    """Regular-season balls in play, labelled ``is_hit``; each pitch by its newest download.
+
+    Speed and angle are null where either was not measured.
+    """
+    newest = latest_by_key(pitches.select(*USED_COLUMNS), fail_on_conflict=False)
+    balls = regular_season(newest).where(F.col("description") == F.lit(IN_PLAY))
+    measured = ~F.isnan("launch_speed") & ~F.isnan("launch_angle")
+    measured &= F.col("launch_speed").isNotNull() & F.col("launch_angle").isNotNull()
     return balls.select(
         "game_pk",
         F.col("game_year").alias("season"),
         F.col("batter").alias("player_id"),
-        "launch_speed",
-        "launch_angle",
+        F.when(measured, F.col("launch_speed")).alias("launch_speed"),
+        F.when(measured, F.col("launch_angle")).alias("launch_angle"),
         F.coalesce(F.col("events").isin(*HIT_EVENTS), F.lit(False)).alias("is_hit"),
     )
 
@@ -101,12 +114,13 @@ def fit_hit_model(balls: DataFrame, bins: HitModelBins = HitModelBins()) -> HitM
     counts = cells.groupBy("speed_bin", "angle_bin").agg(
         F.count(F.lit(1)).alias("n"), F.count_if("is_hit").alias("h")
     ).collect()
-    if len(counts) > bins.max_cells:
-        raise ValueError("more cells than the bin grid allows")
     m = bins.prior_strength
     total_n = sum(r["n"] for r in counts)
     total_h = sum(r["h"] for r in counts)
     overall = (total_h + 1.0) / (total_n + 2.0)
+    counts = [r for r in counts if r["speed_bin"] is not None]  # measured balls have a cell
+    if len(counts) > bins.max_cells:
+        raise ValueError("more cells than the bin grid allows")
     coarse_counts: dict[tuple[int, int], list[int]] = {}
     for r in counts:
         key = (r["speed_bin"] // bins.coarse_factor, r["angle_bin"] // bins.coarse_factor)
@@ -134,6 +148,8 @@ def fit_hit_model(balls: DataFrame, bins: HitModelBins = HitModelBins()) -> HitM
 def score(balls: DataFrame, model: HitModel) -> DataFrame:
     """Add ``p_hit`` to each batted ball (unseen cells fall back to coarser rates).
 
+    A ball without speed and angle gets the overall rate.
+
     The model tables are bounded by the bin grid, so they are broadcast and
     scoring is a map-side lookup.
     """

@@ -1,14 +1,15 @@
 """Daily load-volume anomalies.
 
 For each game day and season phase, the stored rows are summarised as games,
-rows and distinct pitches. The normal pitches per game of a phase is learned
-as its median and spread (approximate quantiles over all days, so the
-learned table is one small row per phase). A day is flagged
+rows and distinct pitches. What is normal in a phase, games per day and
+pitches per game, is learned as median and spread (approximate quantiles over
+all days, so the learned table is one small row per phase). A day is flagged
 
-* ``doubled`` when rows exceed distinct pitches by ``doubled_ratio`` or more
-  (the same games were loaded again), and
-* ``partial`` when its pitches per game fall below ``partial_share`` of the
-  phase's median (games were only partly loaded).
+* ``doubled`` when any of its games holds ``doubled_ratio`` rows per distinct
+  pitch or more (the game was loaded again), and
+* ``partial`` when its games or its pitches per game fall below
+  ``partial_share`` of the median and also further below it than the phase's
+  days usually spread (games are missing, or were only partly loaded).
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ def season_phase(game_type: Column) -> Column:
     )
 
 
-def daily_volume(pitches: DataFrame) -> DataFrame:
-    """Per (game day, phase): games, rows, distinct pitches, pitches per game, rows per pitch."""
+def daily_volume(pitches: DataFrame, doubled_ratio: float = 1.5) -> DataFrame:
+    """Per (game day, phase): games, doubled games, rows, distinct pitches and their ratios."""
     keyed = pitches.select(
         to_day("game_date").alias("game_date"),
         season_phase(F.col("game_type")).alias("phase"),
@@ -44,6 +45,7 @@ def daily_volume(pitches: DataFrame) -> DataFrame:
     )
     return per_game.groupBy("game_date", "phase").agg(
         F.count(F.lit(1)).alias("games"),
+        F.count_if(F.col("rows") >= F.lit(doubled_ratio) * F.col("pitches")).alias("doubled_games"),
         F.sum("rows").cast("bigint").alias("rows"),
         F.sum("pitches").cast("bigint").alias("pitches"),
     ).withColumns(
@@ -55,28 +57,39 @@ def daily_volume(pitches: DataFrame) -> DataFrame:
 
 
 def learn_normal_volume(volume: DataFrame) -> DataFrame:
-    """Per phase: median and interquartile range of pitches per game over all days."""
-    q = F.percentile_approx("pitches_per_game", [0.25, 0.5, 0.75], 10_000)
-    return volume.groupBy("phase").agg(q.alias("q"), F.count(F.lit(1)).alias("days")).select(
+    """Per phase: median and interquartile range of games per day and of pitches per game."""
+    measures = ("games", "pitches_per_game")
+    quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 10_000).alias(m) for m in measures]
+    return volume.groupBy("phase").agg(*quartiles).select(
         "phase",
-        "days",
-        F.col("q")[1].alias("typical_pitches_per_game"),
-        (F.col("q")[2] - F.col("q")[0]).alias("spread"),
+        *[F.col(m)[1].alias(f"typical_{m}") for m in measures],
+        *[(F.col(m)[2] - F.col(m)[0]).alias(f"spread_{m}") for m in measures],
     )
 
 
+def far_below(measure: str, share: float, spreads: float) -> Column:
+    """Whether a day's ``measure`` is under ``share`` of the median and ``spreads`` ranges below it."""
+    typical = F.col(f"typical_{measure}")
+    usual = typical - F.lit(spreads) * F.col(f"spread_{measure}")
+    return (F.col(measure) < F.lit(share) * typical) & (F.col(measure) < usual)
+
+
 def daily_volume_anomalies(
-    pitches: DataFrame, partial_share: float = 0.5, doubled_ratio: float = 1.5
+    pitches: DataFrame,
+    partial_share: float = 0.5,
+    doubled_ratio: float = 1.5,
+    usual_spreads: float = 1.0,
 ) -> DataFrame:
     """Game days whose stored rows look partial or doubled, with the learned normal volume."""
-    volume = daily_volume(pitches)
+    volume = daily_volume(pitches, doubled_ratio)
     normal = learn_normal_volume(volume)
     # One row per season phase: a handful of rows whatever the data size.
     joined = volume.join(F.broadcast(normal), "phase", "left")
     flag = (
-        F.when(F.col("rows_per_pitch") >= F.lit(doubled_ratio), F.lit("doubled"))
+        F.when(F.col("doubled_games") > 0, F.lit("doubled"))
         .when(
-            F.col("pitches_per_game") < F.lit(partial_share) * F.col("typical_pitches_per_game"),
+            far_below("games", partial_share, usual_spreads)
+            | far_below("pitches_per_game", partial_share, usual_spreads),
             F.lit("partial"),
         )
     )
@@ -84,6 +97,8 @@ def daily_volume_anomalies(
         "game_date",
         "phase",
         "games",
+        "typical_games",
+        "doubled_games",
         "rows",
         "pitches",
         F.round("pitches_per_game", 2).alias("pitches_per_game"),

@@ -72,7 +72,7 @@ joined AS (
   FROM published p FULL JOIN stored s
     ON p.season = s.season AND p.league = s.league AND p.player_id = s.player_id
 )
-SELECT season, league, player_id, player_name, published, stored,
+SELECT season, league, player_id, player_name, published, stored, bip_pub, bip_st, hit_pub, hit_st,
        concat_ws(', ', CASE WHEN bip_pub <> bip_st THEN 'b_hit_into_play' END,
                        CASE WHEN hit_pub <> hit_st THEN 'hit' END) AS diff
 FROM joined
@@ -122,6 +122,22 @@ SELECT 'all', count(*) FILTER (WHERE failures > 0), count(*) FILTER (WHERE failu
 FROM per_check
 """
 
+# Every failing item of the three audits with its published and stored values.
+AUDIT_FAILURE_DETAILS_SQL = f"""
+SELECT 'duplicate_keys' AS "check", table_name, NULL AS season, NULL AS league, NULL AS player_id,
+       NULL AS player_name, NULL AS metric, 0.0 AS expected, CAST(duplicate_keys AS DOUBLE) AS actual
+FROM ({CHECK_DUPLICATE_KEYS_SQL}) WHERE NOT passed
+UNION ALL
+SELECT 'pitch_totals', NULL, year, league, NULL, NULL, NULL, CAST(expected AS DOUBLE), CAST(actual AS DOUBLE)
+FROM ({RECONCILE_PITCH_TOTALS_SQL}) WHERE NOT passed
+UNION ALL
+SELECT 'batter_metrics', NULL, season, league, player_id, player_name, 'b_hit_into_play', bip_pub, bip_st
+FROM ({_BATTER_METRICS_JOINED_SQL}) WHERE bip_pub <> bip_st
+UNION ALL
+SELECT 'batter_metrics', NULL, season, league, player_id, player_name, 'hit', hit_pub, hit_st
+FROM ({_BATTER_METRICS_JOINED_SQL}) WHERE hit_pub <> hit_st
+"""
+
 # Passed checks, total checks and the overall verdict of the three audits.
 VERDICT_ROLLUP_SQL = f"""
 SELECT count(*) FILTER (WHERE failures = 0) AS passed_checks, count(*) AS total_checks,
@@ -223,6 +239,66 @@ def reconcile_batter_metrics(
     )
 
 
+FAILURE_SCHEMA = (
+    "check string, table_name string, season bigint, league string, player_id bigint, "
+    "player_name string, metric string, expected double, actual double"
+)
+
+
+def failure_details(
+    duplicates: DataFrame,
+    totals: DataFrame,
+    leaderboard: DataFrame,
+    stored_counts: DataFrame,
+    first_season: int,
+    last_season: int,
+) -> DataFrame:
+    """One row per failing item of the three audits, with its published and stored values.
+
+    Tables with duplicated keys (0 expected), league-years whose totals differ, and
+    each differing metric of a batter. Columns that don't apply to an audit are null.
+    """
+    batters = _batter_metrics_joined(leaderboard, stored_counts, first_season, last_season)
+    compared = F.array(
+        *[
+            F.struct(
+                F.lit(m).alias("metric"),
+                F.col(f"{m}__pub").alias("expected"),
+                F.col(f"{m}__st").alias("actual"),
+            )
+            for m in BATTER_METRICS
+        ]
+    )
+    differing = F.filter(compared, lambda c: c["expected"] != c["actual"])
+    found = [
+        duplicates.where(~F.col("passed")).select(
+            F.lit("duplicate_keys").alias("check"),
+            "table_name",
+            F.lit(0.0).alias("expected"),
+            F.col("duplicate_keys").cast("double").alias("actual"),
+        ),
+        totals.where(~F.col("passed")).select(
+            F.lit("pitch_totals").alias("check"),
+            F.col("year").alias("season"),
+            "league",
+            F.col("expected").cast("double").alias("expected"),
+            F.col("actual").cast("double").alias("actual"),
+        ),
+        batters.select(
+            F.lit("batter_metrics").alias("check"),
+            "season",
+            "league",
+            "player_id",
+            "player_name",
+            F.inline(differing),
+        ),
+    ]
+    details = duplicates.sparkSession.createDataFrame([], FAILURE_SCHEMA)
+    for part in found:
+        details = details.unionByName(part, allowMissingColumns=True)
+    return details
+
+
 def batter_audit_summary(
     leaderboard: DataFrame,
     stored_counts: DataFrame,

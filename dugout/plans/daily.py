@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dugout.functions.dates import auditable_season_bounds
 from dugout.operators.counts import batter_league_season_rows, totals_from_batter_rows
@@ -15,8 +17,11 @@ from dugout.plans import audits
 from dugout.plans.loads import backfill_missing_days
 from dugout.plans.snapshots import refresh_injury_snapshot
 from dugout.sinks.partitioned import read_stored
+from dugout.sinks.snapshot import SnapshotTable
 from dugout.sources.publisher import parse_leaderboard_data, parse_totals_table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Sources:
@@ -62,6 +67,35 @@ def audit_suite(
     return spark.createDataFrame(rows, VERDICT_SCHEMA)
 
 
+def failure_details(
+    pitches: DataFrame, injuries: DataFrame, teams: DataFrame, pages: DataFrame, as_of: date
+) -> DataFrame:
+    """The failing items behind the verdicts of :func:`audit_suite` (see ``audits.failure_details``)."""
+    per_batter = batter_league_season_rows(pitches, team_leagues(teams))
+    totals = audits.reconcile_pitch_totals(
+        parse_totals_table(pages), totals_from_batter_rows(per_batter)
+    )
+    return audits.failure_details(
+        audits.check_duplicate_keys(pitches, injuries),
+        totals,
+        parse_leaderboard_data(pages),
+        per_batter,
+        *auditable_season_bounds(as_of),
+    )
+
+
+def publish_failures(spark: SparkSession, details: DataFrame, path: str, shown: int = 10) -> DataFrame:
+    """Store the failing items as the table's new version and log the first of each audit."""
+    table = SnapshotTable(spark, path, details.schema)
+    table.publish(details, allow_empty=True)
+    stored = table.read()
+    for check in audits.CHECK_NAMES:
+        for row in stored.where(F.col("check") == check).limit(shown).collect():
+            item = {name: value for name, value in row.asDict().items() if value is not None}
+            log.warning("audit failure: %s", item)
+    return stored
+
+
 def daily_incremental_run(
     spark: SparkSession,
     sources: Sources,
@@ -70,12 +104,14 @@ def daily_incremental_run(
     as_of: date,
     look_back: int = 1,
     raise_on_failure: bool = True,
+    failures_path: str | None = None,
 ) -> DataFrame:
     """Load missing days of the look-back window, publish the injury snapshot, then audit.
 
     Days from ``as_of - look_back`` to ``as_of - 1`` with landed but no stored
     rows are loaded; the injury snapshot is rebuilt for ``as_of``; the audits
-    run on the stored tables after both writes. Returns the verdict rows;
+    run on the stored tables after both writes. When one fails and there is a
+    ``failures_path``, the failing items are stored there. Returns the verdict rows;
     with ``raise_on_failure`` an overall failure raises
     :class:`~dugout.plans.audits.AuditFailed` after the writes, which stay.
     """
@@ -89,6 +125,9 @@ def daily_incremental_run(
     injuries = refresh_injury_snapshot(spark, sources.payloads, sources.tokens, injuries_path, as_of)
     stored = read_stored(spark, stored_pitches_path)
     suite = audit_suite(stored, injuries, sources.teams, sources.pages, as_of)
+    if failures_path and not suite.where("check = 'all' AND passed").count():
+        details = failure_details(stored, injuries, sources.teams, sources.pages, as_of)
+        publish_failures(spark, details, failures_path)
     if raise_on_failure:
         audits.gate(suite)
     return suite

@@ -19,11 +19,12 @@ from dugout import tables
 from dugout.functions.columns import sanitize_column_names as _sanitize
 from dugout.functions.dates import auditable_season_bounds
 from dugout.models import hits, volume
-from dugout.operators import approx, counts, duplicates, filters, validation, versions
+from dugout.operators import approx, counts, duplicates, filters, players, validation, versions
 from dugout.operators.dimensions import team_leagues
 from dugout.plans import audits, daily, loads, snapshots
 from dugout.session import new_run_dir
 from dugout.sinks.partitioned import read_stored
+from dugout.sinks.snapshot import SnapshotTable
 from dugout.sources import injuries, publisher
 
 log = logging.getLogger(__name__)
@@ -119,6 +120,22 @@ def sanitize_column_names(spark: SparkSession, root: str) -> DataFrame:
     return _sanitize(_pitches(spark, root))
 
 
+def pitcher_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Per pitcher and game day: pitches, days of rest before it, pitches of the last seven days."""
+    return players.pitcher_workload(_pitches(spark, root))
+
+
+def batter_season_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Regular-season batting line per season and batter."""
+    return players.batter_season_lines(_pitches(spark, root))
+
+
+def injured_players_by_game(spark: SparkSession, root: str, as_of: date | None = None) -> DataFrame:
+    """Per game and team: players of the team on the injured list that day."""
+    as_of = _as_of(as_of)
+    return players.injured_players_by_game(_pitches(spark, root), _snapshot_rows(spark, root, as_of), as_of)
+
+
 # --- duplicates and versions ---------------------------------------------------------------
 
 
@@ -255,6 +272,12 @@ def backfill_missing_days(
     return loads.backfill_missing_days(spark, _pitches(spark, root), path, first, last)
 
 
+def reload_changed_days(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Reload the game days whose landed rows differ from the stored ones; list them."""
+    path = _warehouse(spark, warehouse, "reload_changed_days") + "/pitches"
+    return loads.reload_changed_days(spark, _pitches(spark, root), path)
+
+
 # --- injury payloads and snapshot ------------------------------------------------------------
 
 
@@ -270,17 +293,27 @@ def current_payload_versions(spark: SparkSession, root: str, as_of: date | None
     )
 
 
-def parse_injury_records(spark: SparkSession, root: str) -> DataFrame:
-    """One text row per JSON record of every landed injury page (bad pages set aside)."""
-    records, _ = injuries.parse_injury_records(tables.injury_payloads(spark, root))
+def _published(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` stored as the new version of the list at ``path``; earlier lists stay."""
+    table = SnapshotTable(spark, path, rows.schema)
+    table.publish(rows, allow_empty=True)
+    return table.read()
+
+
+def parse_injury_records(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """One text row per JSON record of every landed injury page.
+
+    Pages that can't be read are listed in ``<warehouse>/bad_payloads``.
+    """
+    records, quarantine = injuries.parse_injury_records(tables.injury_payloads(spark, root))
+    _published(spark, quarantine, _warehouse(spark, warehouse, "parse_injury_records") + "/bad_payloads")
     return records
 
 
 def quarantine_bad_payloads(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Write and return the landed injury pages that are not a JSON array of records."""
     path = _warehouse(spark, warehouse, "quarantine_bad_payloads") + "/bad_payloads"
-    injuries.quarantine_bad_payloads(tables.injury_payloads(spark, root)).write.parquet(path)
-    return spark.read.parquet(path)
+    return _published(spark, injuries.quarantine_bad_payloads(tables.injury_payloads(spark, root)), path)
 
 
 def normalize_injury_dates(spark: SparkSession, root: str, as_of: date | None = None) -> DataFrame:
@@ -405,8 +438,7 @@ def parse_leaderboard_data(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_bad_pages(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Write and return the publisher downloads that hold no usable data."""
     path = _warehouse(spark, warehouse, "quarantine_bad_pages") + "/bad_pages"
-    publisher.quarantine_bad_pages(tables.publisher_pages(spark, root)).write.parquet(path)
-    return spark.read.parquet(path)
+    return _published(spark, publisher.quarantine_bad_pages(tables.publisher_pages(spark, root)), path)
 
 
 # --- audits ---------------------------------------------------------------------------------
@@ -519,7 +551,24 @@ def daily_incremental_run(
         _as_of(as_of),
         look_back,
         raise_on_failure,
+        f"{base}/audit_failures",
+    )
+
+
+def audit_failure_details(
+    spark: SparkSession, root: str, as_of: date | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Store and return the tables, league-years and batters that fail the daily audits."""
+    as_of = _as_of(as_of)
+    details = daily.failure_details(
+        _pitches(spark, root),
+        _snapshot_rows(spark, root, as_of),
+        tables.teams(spark, root),
+        tables.publisher_pages(spark, root),
+        as_of,
     )
+    path = _warehouse(spark, warehouse, "audit_failure_details") + "/audit_failures"
+    return daily.publish_failures(spark, details, path)
 
 
 # --- caller-written SQL -------------------------------------------------------------------------

@@ -43,6 +43,13 @@ def refresh_injury_snapshot(
     return publish_snapshot_version(spark, content, path, allow_empty)
 
 
+def restore_injury_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """Undo the last publication of the injury table; return what it now reads."""
+    table = injury_table(spark, path)
+    table.restore_previous()
+    return table.read()
+
+
 def empty_injury_table(spark: SparkSession, path: str) -> DataFrame:
     """Remove every row, keeping the table and its schema; readers switch in one step."""
     table = injury_table(spark, path)

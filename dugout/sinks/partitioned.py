@@ -9,6 +9,8 @@ loader was.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,6 +121,34 @@ def append_rows(
     )
 
 
+def append_once(
+    batch: DataFrame, path: str, name: str, partition_column: str = "game_date"
+) -> None:
+    """Append a prepared batch that may be offered again under the same ``name``.
+
+    The rows are written beside the table, where readers don't look, and their files
+    then moved into it. After a stop in between, the next offer only moves what is left,
+    so every row arrives exactly once. Needs a file system that can rename files.
+    """
+    spark = batch.sparkSession
+    offers = f"{path.rstrip('/')}/_batches/{name}"
+    hadoop_path, fs = _file_system(spark, offers)
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    complete = [done.getPath().getParent() for done in fs.globStatus(new_path(hadoop_path, "*/_SUCCESS"))]
+    if not complete:
+        complete = [new_path(hadoop_path, uuid.uuid4().hex)]
+        writer = _clustered(batch, partition_column).write.partitionBy(partition_column)
+        writer.parquet(complete[0].toString())
+    files = fs.listFiles(complete[0], True)
+    while files.hasNext():
+        file = files.next().getPath()
+        if file.getName().startswith("part-"):
+            folder = new_path(new_path(path), file.getParent().getName())
+            fs.mkdirs(folder)
+            if not fs.rename(file, new_path(folder, file.getName())):
+                raise OSError(f"cannot move {file} into {folder}")
+
+
 def remove_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created (staging data), on any Hadoop file system."""
     hadoop_path, fs = _file_system(spark, path)

@@ -7,7 +7,7 @@ A snapshot table is a folder of version folders plus a commit log::
 
 Publishing writes the new version first; only when that write has committed
 (and passed the emptiness check) is one row appended to the commit log.
-Readers take the newest committed version, so they see either the previous
+Readers take the version committed last, so they see either the previous
 content in full or the new content in full, and a failure at any point
 leaves the previous version current. Old versions stay readable until a
 retention job removes them.
@@ -19,7 +19,6 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dugout.sinks.partitioned import path_exists
@@ -37,6 +36,10 @@ class EmptySnapshot(ValueError):
     """Publishing an empty version was refused."""
 
 
+class NoEarlierVersion(ValueError):
+    """There is no version before the current one."""
+
+
 class SnapshotTable:
     """A table whose whole content is replaced by publishing a new version."""
 
@@ -52,13 +55,23 @@ class SnapshotTable:
     def version_path(self, version: str) -> str:
         return f"{self.root}/versions/{version}"
 
-    def current_version(self) -> str | None:
-        """The newest committed version, or None before the first publish."""
+    def history(self) -> list[str]:
+        """Published versions that were not taken back, oldest first (one log row per publish)."""
         if not path_exists(self.spark, self.commits_path):
-            return None
+            return []
         log = self.spark.read.schema(COMMIT_SCHEMA).json(self.commits_path)
-        row = log.agg(F.max("version").alias("v")).first()
-        return row["v"] if row else None
+        kept: list[str] = []
+        for row in log.orderBy("committed_at").collect():
+            # A version that is committed again takes back everything after it.
+            if row["version"] in kept:
+                del kept[kept.index(row["version"]) + 1 :]
+            else:
+                kept.append(row["version"])
+        return kept
+
+    def current_version(self) -> str | None:
+        """The version that readers see, or None before the first publish."""
+        return (self.history() or [None])[-1]
 
     def read(self) -> DataFrame:
         """The current content; an empty frame with the schema before the first publish."""
@@ -81,10 +94,25 @@ class SnapshotTable:
         rows = self.spark.read.schema(self.schema).parquet(path).count()
         if rows == 0 and not allow_empty:
             raise EmptySnapshot(f"refusing to publish an empty version of {self.root}")
-        stamp = datetime.now(timezone.utc).isoformat()
+        self._commit(version, rows)
+        return version
+
+    def _commit(self, version: str, rows: int) -> None:
+        stamp = datetime.now(timezone.utc).isoformat(timespec="microseconds")
         commit = self.spark.createDataFrame([(version, rows, stamp)], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").json(self.commits_path)
-        return version
+
+    def restore_previous(self) -> str:
+        """Take the last publication back: readers see the version before it, as published then.
+
+        Fails and changes nothing when there is no earlier version.
+        """
+        history = self.history()
+        if len(history) < 2:
+            raise NoEarlierVersion(f"{self.root} has no earlier version to restore")
+        rows = self.spark.read.schema(self.schema).parquet(self.version_path(history[-2])).count()
+        self._commit(history[-2], rows)
+        return history[-2]
 
     def empty(self) -> str:
         """Make the table empty, keeping its schema, by publishing an empty version."""

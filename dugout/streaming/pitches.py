@@ -4,8 +4,8 @@ Landed files are read with the file source, oldest first. Every job keeps its
 progress in a checkpoint folder, so a restart continues where the last
 committed micro-batch ended: nothing is lost and nothing applied twice.
 
-* ``load_landed_pitches`` - rows into the day-partitioned table through the
-  file sink, whose commit log makes each file visible exactly once.
+* ``load_landed_pitches`` - rows into the day-partitioned table, each
+  micro-batch appended exactly once. Batch loads may write to the same table.
 * ``daily_pitch_counts`` - running (day, game type) counts. Streaming cannot
   count distinct games directly, so the state holds one count per
   (day, game type, game); every micro-batch writes the groups it changed to
@@ -24,11 +24,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from dugout.functions.columns import sanitize_column_names
 from dugout.functions.dates import to_day
 from dugout.plans.loads import merge_into_keyed, read_keyed
-from dugout.sinks.partitioned import path_exists, read_stored
+from dugout.sinks.partitioned import append_once, path_exists, read_stored
 from dugout.tables import PITCH_KEY, PITCH_SCHEMA
 
 
@@ -48,10 +49,16 @@ FROM pitch_events GROUP BY game_pk, at_bat_number, pitch_number HAVING count(*)
 
 
 def landed_pitch_stream(
-    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    max_files_per_trigger: int | None = None,
+    schema: StructType = PITCH_SCHEMA,
 ) -> DataFrame:
-    """A stream of pitch rows from Parquet files landing in ``landing_dir``."""
-    reader = spark.readStream.schema(PITCH_SCHEMA)
+    """A stream of pitch rows from Parquet files landing in ``landing_dir``.
+
+    Give a wider ``schema`` where files bring columns that the package doesn't know.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(landing_dir)
@@ -93,18 +100,19 @@ def load_landed_pitches(
     ``game_date`` becomes a date, so late rows land under their game day.
     """
     prepared = sanitize_column_names(stream).withColumn("game_date", to_day("game_date"))
-    writer = (
-        prepared.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("game_date")
-        .outputMode("append")
-    )
+
+    def append(batch: DataFrame, epoch_id: int) -> None:
+        # The query's id lives in its checkpoint: a restart offers the same batch by the same name.
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        append_once(batch, table_path, f"{query}-{epoch_id}")
+
+    writer = prepared.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return _run(writer.start(table_path), wait and available_now)
+    return _run(writer.start(), wait and available_now)
 
 
 def read_loaded_pitches(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stream-loaded table, as committed (files listed in the sink's log)."""
+    """The stored table with the rows of streams and of batch loads."""
     return read_stored(spark, table_path)
 
 

@@ -26,3 +26,9 @@ def test_failing_daily_run_exits_one_and_keeps_writes(spark, scratch, capsys):
     assert status == 1
     assert "all" in capsys.readouterr().out
     assert os.path.isdir(f"{warehouse}/injuries/versions")
+
+
+def test_job_parameters_can_be_set(spark, capsys):
+    statement = "SELECT :n + 1 AS answer"
+    assert main(["ad_hoc_sql", "--root", data_dir("sf0.001"), "--set", f"statement={statement}", "--set", 'args={"n": 41}']) == 0
+    assert "42" in capsys.readouterr().out

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dugout.functions.columns import ColumnNameCollision
 from dugout.operators.versions import latest_by_key
-from dugout.plans import loads, snapshots
+from dugout.plans import audits, daily, jobs, loads, snapshots
 from dugout.sinks.partitioned import SchemaMismatch, read_stored
-from dugout.sinks.snapshot import EmptySnapshot
+from dugout.sinks.snapshot import EmptySnapshot, NoEarlierVersion, SnapshotTable
 from dugout.tables import INJURY_SCHEMA
 from tests.conftest import data_dir
 from tests.rows import example_pitches, pitch_rows
@@ -229,3 +231,78 @@ def test_a_later_download_settles_an_early_conflict_whatever_the_cutoff(spark, s
     for n, cutoff in enumerate(["2023-04-01", "2023-04-02 12:00:00", "2023-04-04"]):
         merged = loads.merge_pitch_corrections(spark, landed, f"{scratch}/{n}", cutoff)
         assert [r["events"] for r in merged.collect()] == ["triple"]
+
+
+def test_changed_days_are_reloaded_once(spark, scratch):
+    landed, path = example_pitches(spark), f"{scratch}/pitches"
+    loads.load_pitch_days(spark, landed.where("game_pk IN (1, 4) AND at_bat_number = 1"), path)
+    reloaded = loads.reload_changed_days(spark, landed, path)
+    assert sorted(tuple(r) for r in reloaded.collect()) == [
+        (date(2023, 3, 1), 0, 1), (date(2023, 4, 1), 0, 4), (date(2023, 4, 2), 1, 2)
+    ]
+    assert loads.reload_changed_days(spark, landed, path).count() == 0
+    assert read_stored(spark, path).count() == 9
+
+
+def test_a_publication_can_be_taken_back(spark, scratch):
+    table = SnapshotTable(spark, f"{scratch}/table", spark.range(1).schema)
+
+    def current():
+        return [r.id for r in table.read().collect()]
+
+    table.publish(spark.range(1, 2))
+    with pytest.raises(NoEarlierVersion):
+        table.restore_previous()
+    assert current() == [1]
+    table.publish(spark.range(2, 3))
+    table.restore_previous()
+    assert current() == [1]
+    table.publish(spark.range(3, 4))
+    assert current() == [3]
+    table.restore_previous()  # skips the version that was taken back before
+    assert current() == [1]
+
+
+def test_writers_run_again_in_one_warehouse(spark, scratch):
+    root = data_dir("odd")
+    for job in (jobs.quarantine_bad_payloads, jobs.quarantine_bad_pages, jobs.validate_pitch_batch, jobs.parse_injury_records):
+        first, second = (rows(job(spark, root, warehouse=scratch)) for _ in range(2))
+        assert first == second
+
+
+def test_daily_run_loads_only_the_missing_day_and_stores_failures(spark, scratch):
+    landed = pitch_rows(spark, [
+        dict(game_pk=n, at_bat_number=1, pitch_number=1, game_date=date(2023, 6, n), game_type="R", batter=5,
+             description="hit_into_play", events="single")
+        for n in (1, 2, 3)
+    ])
+    sources = daily.Sources(
+        pitches=landed,
+        teams=spark.createDataFrame([("AA0", "A", "L1")], "team_code string, team_name string, league string"),
+        pages=spark.createDataFrame([], "page_id long, url string, fetched_at timestamp_ntz, html string"),
+        payloads=spark.createDataFrame(
+            [(2023, "v", 0, '[{"playerId": "1", "season": 2023}]')],
+            "season long, loaddate string, page long, body string",
+        ),
+        tokens=spark.createDataFrame([(2023, "v")], "season long, token string"),
+    )
+    path, failures = f"{scratch}/pitches", f"{scratch}/failures"
+    loads.load_pitch_days(spark, landed, path, [date(2023, 6, 2)])
+    kept = set(os.listdir(f"{path}/game_date=2023-06-02"))
+
+    def run():
+        return daily.daily_incremental_run(
+            spark, sources, path, f"{scratch}/injuries", date(2023, 6, 4), 2, False, failures
+        ).collect()
+
+    # June 1 lies before the window; the batter is on no leaderboard, so one audit fails.
+    assert {r.check: r.failures for r in run()} == {"duplicate_keys": 0, "pitch_totals": 0, "batter_metrics": 1, "all": 1}
+    assert sorted(r.game_date.day for r in read_stored(spark, path).collect()) == [2, 3]
+    assert set(os.listdir(f"{path}/game_date=2023-06-02")) == kept
+    new = set(os.listdir(f"{path}/game_date=2023-06-03"))
+    run()
+    assert set(os.listdir(f"{path}/game_date=2023-06-03")) == new
+    stored = SnapshotTable(spark, failures, StructType.fromDDL(audits.FAILURE_SCHEMA)).read()
+    assert {(r.player_id, r.metric, r.expected, r.actual) for r in stored.collect()} == {
+        (5, "b_hit_into_play", 0.0, 2.0), (5, "hit", 0.0, 2.0)
+    }

@@ -46,7 +46,7 @@ def test_expected_hits_track_actual_hits(spark):
     out = hits.expected_hits_by_batter_season(balls, model)
     assert out.columns == ["season", "player_id", "batted_balls", "hits", "expected_hits"]
     totals = out.agg(F.sum("batted_balls"), F.sum("hits"), F.sum("expected_hits")).first()
-    assert totals[0] == 400 * 12
+    assert totals[0] == 400 * 12 + 1  # one ball was not measured
     assert abs(totals[2] - totals[1]) < 0.05 * totals[1]
 
 
@@ -72,3 +72,33 @@ def test_volume_flags_doubled_and_partial_days(spark):
     rows += [r for r in rows if r["game_date"] == doubled_day]
     flags = {(r.game_date, r.flag) for r in volume.daily_volume_anomalies(pitch_rows(spark, rows)).collect()}
     assert flags == {(start + timedelta(days=7), "partial"), (doubled_day, "doubled")}
+
+
+def test_every_hit_counts_once_by_its_newest_download(spark):
+    ball = dict(game_pk=1, at_bat_number=1, pitch_number=1, game_date=date(2023, 5, 1), game_type="R",
+                batter=7, description="hit_into_play", launch_speed=99.0, launch_angle=12.0)
+    rows = pitch_rows(spark, [
+        {**ball, "events": "field_out", "fetched_at": datetime(2023, 5, 2)},
+        {**ball, "events": "single", "fetched_at": datetime(2023, 5, 3)},
+        {**ball, "events": "single", "fetched_at": datetime(2023, 5, 3)},
+        {**ball, "at_bat_number": 2, "events": "double", "launch_speed": None},
+        {**ball, "at_bat_number": 3, "events": "field_out", "launch_angle": float("nan")},
+    ])
+    balls = hits.batted_balls(rows)
+    model = hits.fit_hit_model(balls)
+    line = hits.expected_hits_by_batter_season(balls, model).first()
+    assert (line.batted_balls, line.hits) == (3, 2)
+    unmeasured = hits.score(balls, model).where("launch_speed IS NULL")
+    assert [r.p_hit for r in unmeasured.collect()] == [model.overall] * 2
+
+
+def test_volume_flags_missing_games_and_single_doubled_games(spark):
+    rows, start = [], date(2023, 4, 1)
+    for d in range(20):
+        for g in range(2 if d == 7 else 10):
+            for p in range(10):
+                pitch = dict(game_pk=d * 10 + g, at_bat_number=p + 1, pitch_number=1,
+                             game_date=start + timedelta(days=d), game_type="R")
+                rows += [pitch] * (2 if d == 12 and g < 4 else 1)
+    found = volume.daily_volume_anomalies(pitch_rows(spark, rows)).collect()
+    assert {(r.game_date.day, r.flag, r.doubled_games) for r in found} == {(8, "partial", 0), (13, "doubled", 4)}

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from dugout.operators.counts import daily_pitch_counts
 from dugout.operators.duplicates import duplicate_key_groups
 from dugout.operators.versions import latest_by_key
+from dugout.plans.loads import load_pitch_days
+from dugout.sinks.partitioned import append_once, prepare_pitch_batch, read_stored
 from dugout.streaming import pitches as streams
-from tests.rows import pitch_rows
+from tests.rows import example_pitches, pitch_rows
 
 
 def land(df, landing: str, step: int) -> None:
@@ -41,6 +43,29 @@ def batches(spark):
     return first, second
 
 
+def test_batch_and_stream_loads_share_a_table(spark, scratch):
+    """A batch load, a stream and a batch reload: every row once, unknown columns included."""
+    table, landing = f"{scratch}/pitches", f"{scratch}/landing"
+    streamed = example_pitches(spark).where("game_pk <> 4").withColumn("bat_speed", F.lit(70.5))
+    loaded = example_pitches(spark).where("game_pk = 4")
+    load_pitch_days(spark, loaded, table)
+    land(streamed, landing, 1)
+    for _ in range(2):  # the second run is a restart
+        stream = streams.landed_pitch_stream(spark, landing, schema=streamed.schema)
+        streams.load_landed_pitches(stream, table, f"{scratch}/cp")
+        assert read_stored(spark, table).count() == 9
+    load_pitch_days(spark, loaded, table)
+    stored = read_stored(spark, table)
+    assert (stored.count(), stored.where("bat_speed = 70.5").count()) == (9, 7)
+
+
+def test_a_batch_offered_again_adds_nothing(spark, scratch):
+    batch = prepare_pitch_batch(example_pitches(spark))
+    for name in ("q-0", "q-0", "q-1"):
+        append_once(batch, f"{scratch}/pitches", name)
+    assert read_stored(spark, f"{scratch}/pitches").count() == 18
+
+
 def test_restarted_streams_match_batch_results(spark, scratch):
     landing = f"{scratch}/landing"
     first, second = batches(spark)
