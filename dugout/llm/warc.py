@@ -1,10 +1,11 @@
 """Web archives (WARC): writing pages as records, and reading damaged archives.
 
 Archives are written through Spark's own file writer, so they can go to any
-store that Spark writes to, and read back as whole files. Each record is one
-gzip member. The reader checks every record; where a check fails it looks for
-the next member or version line that holds a valid record, goes on from there,
-and reports the bytes in between as a gap.
+store that Spark writes to, and read back as whole files. Each record is written
+as one gzip member; archives with many records in a member are read as well. The
+reader checks every record; where a check fails it looks for the next member or
+version line that holds a valid record, inside a member's content too, goes on
+from there, and reports what lies in between as a gap.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ FILE_BYTES = 64_000_000
 GZIP_MAGIC = b"\x1f\x8b\x08"
 VERSION_LINE = b"WARC/1."
 LINE, BLANK = b"\r\n", b"\r\n\r\n"
+DAMAGED, CUT_OFF = "damaged gzip member", "gzip member cut off"
 
 # An empty gzip member, which Spark's text writer puts after each record's member.
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
@@ -110,6 +112,12 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     )
 
 
+def payload_digest(headers: dict[str, str]) -> str | None:
+    """The SHA-256 that a record's own payload must have, if its headers name one."""
+    kind, _, digest = headers.get("warc-payload-digest", "").partition(":")
+    return digest if kind == "sha256" and headers.get("warc-type") != "revisit" else None
+
+
 def parse_record(data: bytes, start: int) -> tuple[int, dict[str, str], bytes]:
     """End, headers and payload of the record at ``start``; ``ValueError`` if it is damaged."""
     head_end = data.find(BLANK, start)
@@ -126,66 +134,109 @@ def parse_record(data: bytes, start: int) -> tuple[int, dict[str, str], bytes]:
     payload = data[body:end]
     if headers.get("content-type", "").startswith("application/http"):
         payload = payload.partition(BLANK)[2]
-    kind, _, digest = headers.get("warc-payload-digest", "").partition(":")
-    stored = headers.get("warc-type") != "revisit"
-    if stored and kind == "sha256" and hashlib.sha256(payload).hexdigest() != digest:
+    digest = payload_digest(headers)
+    if digest is not None and hashlib.sha256(payload).hexdigest() != digest:
         raise ValueError("wrong payload digest")
     return end + len(BLANK), headers, payload
 
 
-def unzip_member(data: bytes, start: int, step: int = 1 << 16) -> tuple[int, bytes]:
-    """End and content of the gzip member at ``start``; ``ValueError`` if it is damaged."""
+def unzip_member(data: bytes, start: int, step: int = 1 << 16) -> tuple[int, bytes, str | None]:
+    """End, content and problem of the gzip member at ``start``.
+
+    A damaged member ends at the byte that can't be unzipped; its content is what came before.
+    """
     unzip, parts, at = zlib.decompressobj(31), [], start
-    try:
-        while not unzip.eof and at < len(data):
+    while not unzip.eof and at < len(data):
+        before = unzip.copy()
+        try:
             parts.append(unzip.decompress(data[at : at + step]))
-            at += step
-    except zlib.error as error:
-        raise ValueError("damaged gzip member") from error
-    if not unzip.eof:
-        raise ValueError("gzip member cut off")
-    return min(at, len(data)) - len(unzip.unused_data), b"".join(parts)
+        except zlib.error:
+            if step == 1:
+                return at, b"".join(parts), DAMAGED
+            # A failed call returns nothing, so this piece is taken again byte by byte.
+            unzip, step = before, 1
+            continue
+        at += step
+    end = min(at, len(data)) - len(unzip.unused_data)
+    return end, b"".join(parts), None if unzip.eof else CUT_OFF
+
+
+def records_in(content: bytes) -> Iterator[tuple[str | None, dict[str, str], bytes]]:
+    """Problem, headers and payload of each record and each gap in a member's content."""
+    at, problem = 0, None
+    while at < len(content):
+        try:
+            end, headers, payload = parse_record(content, at)
+        except ValueError as error:
+            problem = problem or str(error)
+            at = content.find(VERSION_LINE, at + 1)
+            if at < 0:
+                break
+            continue
+        if problem is not None:
+            yield problem, {}, b""
+            problem = None
+        yield None, headers, payload
+        at = end
+    if problem is not None:
+        yield problem, {}, b""
 
 
 def scan_archive(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str], bytes]]:
     """Offset, length, problem, headers and payload of each record and each gap.
 
-    A gap has a problem and nothing else; it ends where the next valid record
-    begins. Records of one gzip member share its offset and length.
-    """
+    A gap has a problem and, but for the cases below, neither headers nor payload; it
+    ends where the next valid record begins. Records and gaps inside one gzip member share its offset and length.
 
-    def records_at(start: int) -> tuple[int, list[tuple[dict[str, str], bytes]]]:
-        if not data.startswith(GZIP_MAGIC, start):
-            end, headers, payload = parse_record(data, start)
-            return end, [(headers, payload)]
-        end, content = unzip_member(data, start)
-        found, at = [], 0
-        while at < len(content):
-            at, headers, payload = parse_record(content, at)
-            found.append((headers, payload))
-        return end, found
+    A damaged member gives the records that can still be read, and a gap from its start
+    to the next valid record after it. Where its bytes are wrong, a record without a
+    digest of its payload can't be confirmed: it comes with the problem beside its content.
+    So does a record right before the place where a member was cut off, as part of the gap.
+    """
 
     def next_start(after: int) -> int:
         found = [data.find(mark, after) for mark in (GZIP_MAGIC, VERSION_LINE)]
         return min([at for at in found if at >= 0], default=len(data))
 
-    at, gap, problem = 0, None, None
+    at, gap, problem, held = 0, None, None, ({}, b"")
+    # The last damaged member's content, and how far it was read.
+    salvaged, read_to = b"", 0
     while at < len(data):
+        damage = None
         try:
-            end, records = records_at(at)
+            if data.startswith(GZIP_MAGIC, at):
+                end, content, damage = unzip_member(data, at)
+                rows = list(records_in(content))
+                if not any(headers for _, headers, _ in rows) and (rows or damage):
+                    raise ValueError(damage or rows[0][0])
+            else:
+                end, headers, payload = parse_record(data, at)
+                # Gzip stores some content as it is, where the search would find it again.
+                if at < read_to and data[at:end] in salvaged:
+                    raise ValueError("record of a damaged gzip member")
+                rows = [(None, headers, payload)]
         except ValueError as error:
             if gap is None:
-                gap, problem = at, str(error)
+                gap, problem, held = at, str(error), ({}, b"")
             at = next_start(at + 1)
             continue
-        if gap is not None and records:
-            yield gap, at - gap, problem, {}, b""
+        if gap is not None and rows:
+            yield gap, at - gap, problem, *held
             gap = None
-        for headers, payload in records:
-            yield at, end - at, None, headers, payload
-        at = end
+        # What the damage leaves as a gap: the rest after the last record, or that record.
+        rest = rows.pop()[1:] if damage == CUT_OFF or (damage and not rows[-1][1]) else ({}, b"")
+        for found, headers, payload in rows:
+            if damage == DAMAGED and headers and payload_digest(headers) is None:
+                found = damage
+            yield at, end - at, found, headers, payload
+        if damage:
+            gap, problem, held = at, damage, rest
+            salvaged, read_to = content, end
+            at = next_start(at + 1)
+        else:
+            at = end
     if gap is not None:
-        yield gap, len(data) - gap, problem, {}, b""
+        yield gap, len(data) - gap, problem, *held
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:

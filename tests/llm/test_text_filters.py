@@ -107,6 +107,56 @@ def test_salvage_reports_gaps_and_goes_on():
     assert list(warc.scan_archive(b"")) == []
 
 
+def test_salvage_goes_on_inside_a_gzip_member():
+    def record(body: bytes, digest: bool = True) -> bytes:
+        check = b"WARC-Payload-Digest: sha256:%s\r\n" % hashlib.sha256(body).hexdigest().encode() if digest else b""
+        return b"WARC/1.0\r\n%sContent-Length: %d\r\n\r\n%s\r\n\r\n" % (check, len(body), body)
+
+    def scan(data: bytes) -> tuple[list[bytes], list[tuple]]:
+        rows = list(warc.scan_archive(data))
+        return [r[4] for r in rows if r[2] is None], [r for r in rows if r[2] is not None]
+
+    rng = random.Random(4)
+    bodies = [bytes(rng.choices(b"abcdefgh", k=3000)) for _ in range(60)]
+    records = [record(b) for b in bodies]
+    last = gzip.compress(record(b"last"))
+    # Deliberately corrupted for the test, here and below: one changed payload in an intact member.
+    content = b"".join(records[:20] + [records[20].replace(b"a", b"b", 1)[:-9] + b"\r\n\r\n"] + records[21:])
+    member = gzip.compress(content)
+    found, gaps = scan(member + last)
+    assert found == bodies[:20] + bodies[21:] + [b"last"]
+    assert [g[:2] for g in gaps] == [(0, len(member))]
+
+    # A member cut off, at the end of the file and before another member.
+    member = gzip.compress(b"".join(records))
+    for rest in (b"", last):
+        found, gaps = scan(member[: len(member) // 2] + rest)
+        kept = found[:-1] if rest else found
+        assert len(kept) >= 28 and kept == bodies[: len(kept)] and (found[-1] == b"last") == bool(rest)
+        assert [g[:2] for g in gaps] == [(0, len(member) // 2)]
+
+    # Cut off behind the last record: it is all there, beside the problem.
+    found, gaps = scan(gzip.compress(b"".join(records))[:-8])
+    assert found == bodies[:-1] and [g[4] for g in gaps] == bodies[-1:]
+
+    # Wrong bytes midway, compressed and stored: no record twice, none with a wrong payload.
+    for level in (6, 0):
+        member = bytearray(gzip.compress(b"".join(records), level))
+        middle = len(member) // 2
+        member[middle : middle + 40] = b"\xff" * 40
+        found, gaps = scan(bytes(member) + last)
+        assert found[:28] == bodies[:28] and found[-1] == b"last"
+        assert len(set(found)) == len(found) and set(found) <= {*bodies, b"last"}
+        assert (0, len(member)) in [g[:2] for g in gaps]
+
+    # Without a digest nothing confirms what a damaged member holds.
+    member = bytearray(gzip.compress(record(b"first", False) + record(b"second"), 0))
+    member[member.index(b"first")] ^= 1
+    found, gaps = scan(bytes(member))
+    assert found == [b"second"]
+    assert [g[2:] for g in gaps][0] == (warc.DAMAGED, {"content-length": "5"}, b"girst")
+
+
 def test_quotes_are_linked_and_removed(spark):
     # Invented messages.
     rows = [
