@@ -1,8 +1,9 @@
 """Conversations from messages that quote each other.
 
-Messages mark quoted lines with leading ``>`` signs, one for each level. Every
-quoted line is linked to the latest earlier message of its conversation that
-wrote it, which tells what each message replies to; then the quotes go.
+Messages mark quoted lines with leading ``>`` signs, one for each level.
+Neighbouring lines of one level are a passage, however its lines are wrapped.
+Every quoted passage is linked to the earlier message of its conversation that
+wrote most of it, which tells what each message replies to; then the quotes go.
 
 Everything runs in Spark's own expressions and joins.
 """
@@ -11,13 +12,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+from pyspark.sql.window import Window, WindowSpec
 
-from dugout.llm.text import stored
+from dugout.llm.text import let, shingle_hashes, stored, words
 
 # The quote marks before a line's own text, such as "> > " or ">>".
 QUOTE_MARKS = r"^(?:\s*>)+ ?"
 
+# Lengths, in words, of the pieces by which a passage is compared with longer or edited texts.
+PIECE_WORDS = (4, 16, 64)
+
 
 def quote_level(line: Column) -> Column:
     """How many times a line is quoted; 0 for the writer's own."""
@@ -25,10 +29,46 @@ def quote_level(line: Column) -> Column:
     return F.length(marks) - F.length(F.replace(marks, F.lit(">")))
 
 
-def passage_hash(line: Column) -> Column:
-    """A hash of a line without its marks, case and spacing; null for a blank line."""
-    plain = F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, QUOTE_MARKS, "")), r"\s+", " "))
-    return F.when(plain != "", F.md5(plain))
+def plain_line(line: Column) -> Column:
+    """A line without its marks, case and spacing."""
+    return F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, QUOTE_MARKS, "")), r"\s+", " "))
+
+
+def passages(text: Column) -> Column:
+    """Each run of neighbouring lines of one level: ``level`` and its plain ``lines``, blank ones left out."""
+
+    def runs(lines: Column) -> Column:
+        starts = F.filter(
+            F.transform(
+                lines,
+                lambda line, i: F.when(~line["level"].eqNullSafe(F.get(lines, i - 1)["level"]), i),
+            ),
+            lambda i: i.isNotNull(),
+        )
+        return let(starts, lambda at: F.transform(at, lambda start, k: run(lines, start, F.get(at, k + 1))))
+
+    def run(lines: Column, start: Column, end: Column) -> Column:
+        own = F.slice(lines, start + 1, F.coalesce(end, F.size(lines)) - start)
+        return F.struct(
+            F.get(lines, start)["level"].alias("level"),
+            F.filter(own["plain"], lambda line: line != "").alias("lines"),
+        )
+
+    levels = F.transform(
+        F.split(text, "\n"),
+        lambda line: F.struct(quote_level(line).alias("level"), plain_line(line).alias("plain")),
+    )
+    return let(levels, runs)
+
+
+def pieces(lines: Column) -> Column:
+    """Hashes of a passage's lines and of its word runs, which don't depend on the wrapping."""
+    each_line = F.transform(lines, lambda line: F.xxhash64(line))
+    runs = let(
+        words(F.array_join(lines, " ")),
+        lambda ws: F.flatten(F.array(*[shingle_hashes(ws, size) for size in PIECE_WORDS])),
+    )
+    return F.array_union(each_line, runs)
 
 
 def own_text(text: Column) -> Column:
@@ -37,29 +77,87 @@ def own_text(text: Column) -> Column:
     return F.regexp_replace(F.array_join(lines, "\n"), r"^\s+|\s+$", "")
 
 
+def earlier(*keys: str) -> WindowSpec:
+    """The rows of earlier turns that have the same keys."""
+    return Window.partitionBy(*keys).orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+
+
+def main_writers(parts: DataFrame, unknown: DataFrame) -> DataFrame:
+    """The earlier message that wrote most pieces of each ``unknown`` passage, and their share.
+
+    Compared are the first and the latest earlier writer of every piece, so a piece
+    that everybody writes or quotes makes no pairs. Of equal writers the latest counts.
+    """
+    quote = ["conv_id", "turn", "passage"]
+    wanted = parts.where("level > 0").join(unknown, quote, "left_semi").dropDuplicates(quote)
+    wanted = wanted.select(*quote, pieces(F.col("lines")).alias("wanted"))
+    written = (
+        parts.where("level = 0")
+        .join(unknown.select("conv_id"), "conv_id", "left_semi")
+        .groupBy("conv_id", "turn")
+        .agg(F.array_distinct(F.flatten(F.collect_list(pieces(F.col("lines"))))).alias("written"))
+    )
+    uses = wanted.select(*quote, F.explode("wanted").alias("piece")).unionByName(
+        written.select("conv_id", "turn", F.explode("written").alias("piece")),
+        allowMissingColumns=True,
+    )
+    writer = F.when(F.col("passage").isNull(), F.col("turn"))
+    before = earlier("conv_id", "piece")
+    writers = F.array(F.min(writer).over(before), F.max(writer).over(before))
+    candidates = (
+        uses.withColumn("writers", writers)
+        .where("passage is not null and writers[0] is not null")
+        .select(*quote, F.explode("writers").alias("source_turn"))
+        .distinct()
+    )
+    shared = F.size(F.array_intersect("wanted", "written")) / F.size("wanted")
+    return (
+        candidates.join(wanted, quote)
+        .join(written.withColumnRenamed("turn", "source_turn"), ["conv_id", "source_turn"])
+        .groupBy(*quote)
+        .agg(F.max(F.struct(shared.alias("share"), "source_turn")).alias("main"))
+        .select(*quote, "main.share", F.col("main.source_turn").alias("main_turn"))
+    )
+
+
 def link_quotes(messages: DataFrame) -> DataFrame:
-    """Quoted lines with their source: conv_id, turn, level, source_turn.
+    """Quoted passages with their source: conv_id, turn, level, n_lines, n_words, source_turn.
 
-    A line written by several earlier messages belongs to the latest; without any,
-    ``source_turn`` is null. One sorted pass over each line's uses finds the
-    source, so a line that everybody writes or quotes makes no pairs.
+    A passage that earlier messages wrote just so belongs to the latest of them. Any
+    other belongs to the message that wrote most of it, and ``n_words`` counts that
+    part; if nobody wrote any of it, ``source_turn`` is null.
     """
-    lines = messages.select(
-        "conv_id", "turn", F.explode(F.split(F.col("text"), "\n")).alias("line")
+    parts = (
+        messages.select("conv_id", "turn", F.explode(passages(F.col("text"))).alias("part"))
+        .select("conv_id", "turn", "part.*")
+        .where(F.size("lines") > 0)
+        .withColumn("passage", F.md5(F.array_join("lines", " ")))
     )
-    uses = lines.select(
+    written = F.when(F.col("level") == 0, F.col("turn"))
+    n_words = F.size(F.split(F.array_join("lines", " "), " "))
+    quoted = stored(
+        parts.select(
+            "conv_id",
+            "turn",
+            "level",
+            "passage",
+            F.size("lines").alias("n_lines"),
+            n_words.alias("n_words"),
+            F.max(written).over(earlier("conv_id", "passage")).alias("source_turn"),
+        ).where("level > 0")
+    )
+    unknown = quoted.where("source_turn is null").select("conv_id", "turn", "passage")
+    if unknown.isEmpty():
+        return quoted.drop("passage")
+    found = quoted.join(main_writers(parts, unknown), ["conv_id", "turn", "passage"], "left")
+    return found.select(
         "conv_id",
         "turn",
-        quote_level(F.col("line")).alias("level"),
-        passage_hash(F.col("line")).alias("passage"),
-    ).where("passage is not null")
-    before = (
-        Window.partitionBy("conv_id", "passage")
-        .orderBy("turn")
-        .rangeBetween(Window.unboundedPreceding, -1)
+        "level",
+        "n_lines",
+        (F.col("n_words") * F.coalesce("share", F.lit(1.0))).alias("n_words"),
+        F.coalesce("source_turn", "main_turn").alias("source_turn"),
     )
-    written = F.when(F.col("level") == 0, F.col("turn"))
-    return uses.withColumn("source_turn", F.max(written).over(before)).where("level > 0").drop("passage")
 
 
 def thread_positions(replies: DataFrame) -> DataFrame:
@@ -100,16 +198,22 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     """One row for each message, in reply order by (conv_id, thread, depth, turn).
 
     Takes conv_id, turn, role and text. Returns them with the text's quotes
-    removed, ``reply_to`` (the turn it quotes at the first level; null if it quotes
-    none that is known), ``thread``, ``depth``, and the numbers of quoted and of
-    linked lines. Null texts stay null. Rows without conv_id or turn can't be
+    removed, ``reply_to`` (the turn of which it quotes most words at the first level;
+    null if it quotes none that is known), ``thread``, ``depth``, and the numbers of
+    quoted lines and of those in linked passages. Null texts stay null. Rows without conv_id or turn can't be
     placed and keep null positions; repeated rows are kept and placed alike.
     """
     sources = link_quotes(messages.where("conv_id is not null and turn is not null"))
-    quoted = sources.groupBy("conv_id", "turn").agg(
-        F.max(F.when(F.col("level") == 1, F.col("source_turn"))).alias("reply_to"),
-        F.count("*").alias("n_quoted"),
-        F.count("source_turn").alias("n_linked"),
+    by_source = sources.groupBy("conv_id", "turn", "source_turn").agg(
+        F.sum(F.when(F.col("level") == 1, F.col("n_words"))).alias("replied"),
+        F.sum("n_lines").alias("n_lines"),
+    )
+    is_known = F.col("source_turn").isNotNull()
+    answered = F.when(is_known & F.col("replied").isNotNull(), F.struct("replied", "source_turn"))
+    quoted = by_source.groupBy("conv_id", "turn").agg(
+        F.max(answered)["source_turn"].alias("reply_to"),
+        F.sum("n_lines").alias("n_quoted"),
+        F.sum(F.when(is_known, F.col("n_lines"))).alias("n_linked"),
     )
     known = messages.select("conv_id", "turn").dropna().distinct()
     placed = stored(known.join(quoted, ["conv_id", "turn"], "left"))

@@ -175,3 +175,25 @@ def test_quotes_are_linked_and_removed(spark):
     assert [(found[1, t]["thread"], found[1, t]["depth"]) for t in range(5)] == [(0, 0), (0, 1), (0, 2), (0, 1), (4, 0)]
     assert found[1, 4]["n_quoted"] == 1 and found[1, 4]["n_linked"] == 0
     assert quotes.build_conversations(messages.limit(0)).count() == 0
+
+
+def test_a_quote_belongs_to_the_message_that_wrote_most_of_it(spark):
+    # Invented messages.
+    lines = [f"point {i} of the long plan" for i in range(9)]
+    plan = "\n".join(["Hello all", *lines, "Thanks,", "Ann"])
+    quote = "\n".join(f"> {line}" for line in [*lines, "Thanks,"])
+    rows = [
+        (0, "Shall we start?"),
+        (1, plan),
+        (2, "Not yet.\nThanks,\nBob"),
+        (3, f"{quote}\nAgreed"),  # most of turn 1, and a line that turn 2 wrote too
+        (4, "> Hello all point 0 of the\n> long plan point 1\n> of the long plan\nWhich plan?"),  # wrapped anew
+        (5, "> Shall we\n> start?\nYes"),
+        (6, "> Thanks,\n> Bob\n\n> Shall we start? I edited this quote a bit\nHm"),
+        (7, "> Not yet.\n\n> > point 3 of the long plan\n> Agreed\n\n> Which plan?\nThis one"),
+    ]
+    messages = spark.createDataFrame([(1, t, "user", x) for t, x in rows], "conv_id long, turn long, role string, text string")
+    found = {r["turn"]: r for r in quotes.build_conversations(messages).collect()}
+    assert [found[t]["reply_to"] for t in range(8)] == [None, None, None, 1, 1, 0, 2, 4]
+    assert [(found[t]["thread"], found[t]["depth"]) for t in (3, 4, 5, 7)] == [(1, 1), (1, 1), (0, 1), (1, 2)]
+    assert [(found[t]["n_quoted"], found[t]["n_linked"]) for t in (3, 4, 5)] == [(10, 10), (3, 3), (2, 2)]
