@@ -53,21 +53,31 @@ def bin_minima(hashes: Column) -> Column:
 
 
 def densified(minima: Column) -> Column:
-    """``minima`` with every empty bin filled from a full one; all null if all are empty."""
+    """``minima`` with every empty bin filled from a full one; all null if all are empty.
 
-    def fill(full: Column, first: Column) -> Column:
+    Where few bins are full, probes may miss them all. Such a bin then takes the full
+    bin that ranks first by a hash of both, so that each full bin is as likely.
+    """
+
+    def fill(values: Column, full: Column) -> Column:
         def probe(b: Column, attempt: int) -> Column:
-            return F.get(full, F.pmod(F.xxhash64(b, F.lit(attempt)), F.lit(BINS)).cast("int"))
+            return F.get(values, F.pmod(F.xxhash64(b, F.lit(attempt)), F.lit(BINS)).cast("int"))
+
+        def ranked(b: Column) -> Column:
+            ranks = F.transform(
+                full, lambda f: F.struct(F.xxhash64(b, f, F.lit(PROBES)).alias("rank"), f.alias("bin"))
+            )
+            return F.get(values, F.array_min(ranks)["bin"])
 
         # coalesce stops at the first full bin, so later probes cost nothing.
         return F.transform(
-            full, lambda own, b: F.coalesce(own, *[probe(b, k) for k in range(PROBES)], first)
+            values, lambda own, b: F.coalesce(own, *[probe(b, k) for k in range(PROBES)], ranked(b))
         )
 
-    return let(
-        minima,
-        lambda m: let(F.get(F.filter(m, lambda v: v.isNotNull()), F.lit(0)), lambda f: fill(m, f)),
-    )
+    def full_bins(values: Column) -> Column:
+        return F.array_compact(F.transform(values, lambda v, b: F.when(v.isNotNull(), b)))
+
+    return let(minima, lambda m: let(full_bins(m), lambda full: fill(m, full)))
 
 
 def fingerprint(text: Column) -> Column:

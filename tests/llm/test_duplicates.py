@@ -95,6 +95,16 @@ def test_fingerprints_estimate_similarity_and_edit_the_right_texts(docs):
             assert abs(found[i]["near_edited"] - len(a & b) / len(a | b)) < 0.25
 
 
+def test_empty_bins_borrow_evenly_from_few_full_ones(spark):
+    full = {3: 10, 40: 11, 41: 12, 90: 13, 127: 14}
+    rows = [([full.get(b) for b in range(fingerprints.BINS)],), ([None] * fingerprints.BINS,)]
+    minima = spark.createDataFrame(rows, "minima array<long>")
+    filled, empty = [r[0] for r in minima.select(fingerprints.densified(minima["minima"])).collect()]
+    assert all(filled[b] == v for b, v in full.items())
+    assert all(filled.count(v) < 40 for v in full.values())
+    assert set(empty) == {None}
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates.link_components(none).count() == 0
