@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from dugout.llm.text import let, lower_ascii, shingle_hashes, words
-from dugout.operators.dimensions import MAX_BROADCAST_ROWS
 from dugout.tables import read_table
 
 BINS = 128
@@ -28,6 +27,9 @@ PROBES = 32
 # Neighbouring documents that one task sorts together, on average.
 DOCS_PER_BLOCK = 2_000
 
+# Ranges of ids at most; beyond that, they hold more documents each.
+MAX_BLOCKS = 10_000
+
 
 def bin_minima(hashes: Column) -> Column:
     """The smallest hash of each bin, null for an empty bin.
@@ -108,29 +110,44 @@ def likeness(a: Column, b: Column) -> Column:
     )
 
 
+def id_blocks(docs: DataFrame, ids: Column) -> Column:
+    """The number of the range that ``ids`` fall into; ranges hold about as many documents each.
+
+    Their bounds are quantiles of ``doc_id``, so clustered ids are spread as well.
+    """
+    blocks = min(MAX_BLOCKS, max(1, docs.where("doc_id is not null").count() // DOCS_PER_BLOCK))
+    quantiles = F.percentile_approx(
+        "doc_id", [k / blocks for k in range(blocks)], max(10_000, 4 * blocks)
+    )
+    bounds = sorted(set(docs.agg(quantiles.alias("bounds")).first()["bounds"] or []))
+    # Spark folds this into one constant.
+    low = F.split(F.lit(",".join(map(str, bounds))), ",").try_cast("array<bigint>")
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(bounds).bit_length()))])
+    return F.aggregate(
+        steps,
+        F.lit(0),
+        lambda at, step: F.when(F.get(low, at + step - 1) <= ids, at + step).otherwise(at),
+    )
+
+
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Add ``next_<column>``: the values of the next document by falling ``doc_id``.
 
-    After the lowest id comes the highest. Ids are cut into equal ranges that are
+    After the lowest id comes the highest. Ids are cut into ranges that are
     sorted separately; the first document of a range also visits the range before
     it, as the successor of that range's last one. Only one row per range is
     ordered globally. Repeated ids follow in the order of the other columns, and
     null ids come last.
     """
     ids = F.coalesce(F.col("doc_id"), F.lit(-(2**63)))
-    span = docs.where("doc_id is not null").agg(
-        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")
-    ).first()
-    blocks = max(1, (span["n"] or 0) // DOCS_PER_BLOCK)
-    low, width = span["low"] or 0, ((span["high"] or 0) - (span["low"] or 0)) // blocks + 1
-    block = F.greatest(F.lit(-1), F.floor((ids / 1.0 - low) / width).cast("long"))
+    block = id_blocks(docs, ids)
 
     tops = docs.groupBy(block.alias("block")).agg(F.max(ids).alias("top_id"))
     before = F.lead("block").over(Window.orderBy("block"))
     highest = F.first("block").over(Window.orderBy("block"))
-    visits = tops.select("block", "top_id", F.coalesce(before, highest).alias("visited"))
-    if blocks <= MAX_BROADCAST_ROWS:
-        visits = F.broadcast(visits)
+    visits = F.broadcast(
+        tops.select("block", "top_id", F.coalesce(before, highest).alias("visited"))
+    )
 
     rank = F.struct("doc_id", *columns)
     placed = docs.select("doc_id", *columns, ids.alias("sort_id"), block.alias("block")).join(

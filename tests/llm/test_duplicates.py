@@ -105,6 +105,18 @@ def test_empty_bins_borrow_evenly_from_few_full_ones(spark):
     assert set(empty) == {None}
 
 
+def test_clustered_ids_are_spread_over_ranges(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "DOCS_PER_BLOCK", 20)
+    ids = [-5, *range(1, 400), 10**12]
+    docs = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string")
+    followed = fingerprints.with_next(docs, ["text"])
+    assert {r["doc_id"]: r["next_text"] for r in followed.collect()} == {
+        i: f"text {ids[at - 1]}" for at, i in enumerate(ids)
+    }
+    sizes = docs.groupBy(fingerprints.id_blocks(docs, docs["doc_id"])).count().collect()
+    assert max(r["count"] for r in sizes) <= 40
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates.link_components(none).count() == 0
