@@ -26,7 +26,7 @@ import json
 import os
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, chain, groupby, repeat
+from itertools import chain, groupby, repeat
 from operator import itemgetter
 
 import numpy as np
@@ -37,15 +37,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm.token_counts import SAFE_BOUNDARY, splits_at_spaces
+from dugout.llm.token_counts import SAFE_BOUNDARY, in_batches, splits_at_spaces
 from dugout.session import new_run_dir
 from dugout.tables import read_table
 
 # Characters of text in one block.
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 4_000_000
 
-# Characters of the stretches that a task remembers between blocks.
-MAX_REMEMBERED_CHARS = 50_000_000
+# Stretches, and their characters, that a task remembers between blocks; some 200 MB.
+MAX_REMEMBERED = 300_000
+MAX_REMEMBERED_CHARS = 10_000_000
 
 DOCUMENT = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string"
 
@@ -129,20 +130,28 @@ def piece_tokenizer(definition: bytes) -> Tokenizer:
     )
 
 
-def aligned(a: list[int], b: list[int], bytes_a: list[bytes], bytes_b: list[bytes]) -> tuple[str, list[tuple[int, int]]]:
-    """The groups of two token lists for the same bytes as text, and their links in order."""
-    ends_a = list(accumulate(len(bytes_a[i]) for i in a))
-    ends_b = list(accumulate(len(bytes_b[i]) for i in b))
-    groups, links, i, j, start_a, start_b = [], [], 0, 0, 0, 0
-    while i < len(a):
-        links.append((a[i], b[j]))
-        end_a, end_b = ends_a[i], ends_b[j]
-        i += end_a <= end_b
-        j += end_b <= end_a
-        if end_a == end_b:
-            groups.append(",".join(map(str, a[start_a:i])) + "|" + ",".join(map(str, b[start_b:j])))
-            start_a, start_b = i, j
-    return ";".join(groups), links
+class Tokens:
+    """The tokens of several texts, one after another."""
+
+    def __init__(self, tokenizer: Tokenizer, texts: list[str]):
+        lists = tokenizer.encode(texts)
+        self.names = tokenizer.token_bytes
+        self.sizes = np.fromiter(map(len, self.names), np.int64, len(self.names))
+        self.ids = np.fromiter(chain.from_iterable(lists), np.int64)
+        self.text = np.repeat(np.arange(len(lists)), [len(ids) for ids in lists])
+
+    def lengths(self) -> np.ndarray:
+        return self.sizes[self.ids]
+
+    def stand_for(self, data: list[bytes]) -> np.ndarray:
+        """Whether each text's tokens have exactly the bytes in ``data``."""
+        joined = b"".join(map(self.names.__getitem__, self.ids.tolist()))
+        ends = np.cumsum(np.bincount(self.text, self.lengths(), len(data)).astype(np.int64)).tolist()
+        return np.array([joined[s:e] == d for s, e, d in zip([0, *ends], ends, data)], dtype=bool)
+
+    def keep(self, texts: np.ndarray) -> None:
+        chosen = texts[self.text]
+        self.ids, self.text = self.ids[chosen], self.text[chosen]
 
 
 class Aligner:
@@ -150,52 +159,84 @@ class Aligner:
 
     def __init__(self, a: Tokenizer, b: Tokenizer):
         self.a, self.b = a, b
+        # Ids as text, followed by what stands after them inside a group and at its end.
+        self.written_a, self.written_b = (
+            np.array([f"{i}{mark}" for mark in marks for i in range(len(t.token_bytes))], dtype=object)
+            for t, marks in ((a, ",|"), (b, ",;"))
+        )
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.chars = 0
-        # Of each stretch: tokens of both, groups, their text (None: bytes differ) and pairs.
-        self.sizes: list[tuple[int, int, int]] = []
+        # Of each stretch: its groups as text (None: a tokenizer changed it), tokens of both and groups.
         self.groups: list[str | None] = []
-        self.pairs: list[list[int]] = []
+        self.sizes = np.zeros((0, 3), dtype=np.int64)
+        # The links of all stretches, one after another, as pairs in one number.
+        self.pairs = np.zeros(0, dtype=np.int64)
 
     def stretches(self, texts: list[str]) -> list[list[int]]:
         """The numbers of each text's stretches."""
         split = self.a.splits and self.b.splits
         cut = [SAFE_BOUNDARY.split(t) if split else [t] for t in texts]
         new = list(dict.fromkeys(s for parts in cut for s in parts if s not in self.known))
-        for text, a, b in zip(new, self.a.encode(new), self.b.encode(new), strict=True):
-            self.known[text] = len(self.groups)
-            self.chars += len(text)
-            self._add((" " + text).encode(), a, b)
+        for batch in in_batches(new):
+            self.known.update(zip(batch, range(len(self.groups), len(self.groups) + len(batch)), strict=True))
+            self.chars += sum(map(len, batch))
+            self._align(batch)
         return [[self.known[s] for s in parts] for parts in cut]
 
-    def _add(self, data: bytes, a: list[int], b: list[int]) -> None:
-        bytes_a, bytes_b = self.a.token_bytes, self.b.token_bytes
-        if b"".join(bytes_a[i] for i in a) == data == b"".join(bytes_b[i] for i in b):
-            groups, links = aligned(a, b, bytes_a, bytes_b)
-            self.sizes.append((len(a), len(b), groups.count("|")))
-            self.groups.append(groups)
-            self.pairs.append([x * len(bytes_b) + y for x, y in links])
-        else:
-            self.sizes.append((0, 0, 0))
-            self.groups.append(None)
-            self.pairs.append([])
+    def _align(self, texts: list[str]) -> None:
+        a, b = Tokens(self.a, texts), Tokens(self.b, texts)
+        data = [(" " + t).encode() for t in texts]
+        unchanged = a.stand_for(data) & b.stand_for(data)
+        a.keep(unchanged)
+        b.keep(unchanged)
+        ends_a, ends_b = np.cumsum(a.lengths()), np.cumsum(b.lengths())
+        # Between two ends of any tokens lies the common part of exactly two tokens.
+        ends = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")
+        twice = np.diff(ends, prepend=0) == 0
+        ends, shared = ends[~twice], ends[twice]
+        pairs = a.ids[np.searchsorted(ends_a, ends)] * len(self.b.token_bytes) + b.ids[np.searchsorted(ends_b, ends)]
+        group_a, group_b = np.searchsorted(shared, ends_a), np.searchsorted(shared, ends_b)
+        last_a, last_b = shared[group_a] == ends_a, shared[group_b] == ends_b
+
+        # Within a group the tokens of the first tokenizer are written first.
+        order = np.arange(len(shared))
+        written = np.empty(len(a.ids) + len(b.ids), dtype=object)
+        at_a = np.arange(len(a.ids)) + np.searchsorted(group_b, order)[group_a]
+        at_b = np.arange(len(b.ids)) + np.searchsorted(group_a, order, "right")[group_b]
+        written[at_a] = self.written_a[a.ids + last_a * len(self.a.token_bytes)]
+        written[at_b] = self.written_b[b.ids + last_b * len(self.b.token_bytes)]
+        parts = written.tolist()
+
+        sizes = np.stack([np.bincount(t, minlength=len(texts)) for t in (a.text, b.text, a.text[last_a])], axis=1)
+        stops = np.cumsum(sizes[:, 0] + sizes[:, 1]).tolist()
+        self.groups += [
+            "".join(parts[s:e]) if same else None for s, e, same in zip([0, *stops], stops, unchanged.tolist())
+        ]
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.pairs = np.concatenate([self.pairs, pairs])
+
+    def links(self) -> np.ndarray:
+        """How many links each stretch has.
+
+        Every end of a token ends a link, and where a group ends, two tokens do.
+        """
+        return self.sizes[:, 0] + self.sizes[:, 1] - self.sizes[:, 2]
 
 
-def pair_records(stretches: list[list[int]], pairs: list[list[int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def pair_records(stretches: list[list[int]], aligner: Aligner) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(pair, document, times) of each pair that a document holds, sorted by pair and document."""
     n = max(len(stretches), 1)
     at = np.repeat(np.arange(len(stretches)), [len(s) for s in stretches])
-    met, times = np.unique(np.fromiter(chain.from_iterable(stretches), np.int64, len(at)) * n + at, return_counts=True)
-    used, which = np.unique(met // n, return_inverse=True)
-    lengths = np.array([len(pairs[i]) for i in used], dtype=np.int64)
-    flat = np.fromiter(chain.from_iterable(pairs[i] for i in used), np.int64, lengths.sum())
+    numbers = np.fromiter(chain.from_iterable(stretches), np.int64, len(at))
+    met, times = np.unique(numbers * n + at, return_counts=True)
     # Each stretch of a document becomes as many records as the stretch has links.
-    sizes = lengths[which]
-    first = np.repeat((np.cumsum(lengths) - lengths)[which] - (np.cumsum(sizes) - sizes), sizes)
-    keys = flat[first + np.arange(sizes.sum())] * n + np.repeat(met % n, sizes)
+    links = aligner.links()
+    sizes = links[met // n]
+    first = np.repeat((np.cumsum(links) - links)[met // n] - (np.cumsum(sizes) - sizes), sizes)
+    keys = aligner.pairs[first + np.arange(sizes.sum())] * n + np.repeat(met % n, sizes)
     order = np.argsort(keys, kind="stable")
     keys, amounts = keys[order], np.repeat(times, sizes)[order]
     starts = np.flatnonzero(np.diff(keys, prepend=-1))
@@ -214,15 +255,14 @@ def block_rows(number: int, ids: list, texts: list[str], aligner: Aligner, radix
     for at, (doc_id, text, own) in enumerate(zip(ids, texts, cut, strict=True)):
         if not text or any(aligner.groups[i] is None for i in own):
             cut[at] = own = []
-        n_a, n_b, n_groups = map(sum, zip(*(aligner.sizes[i] for i in own), strict=True)) if own else (0, 0, 0)
-        groups = ";".join(aligner.groups[i] for i in own)
+        n_a, n_b, n_groups = aligner.sizes[own].sum(axis=0).tolist() if own else (0, 0, 0)
+        groups = "".join(map(aligner.groups.__getitem__, own))[:-1]
         yield {
             "block": number, "at": at, "doc_id": doc_id, "n_a": n_a, "n_b": n_b, "n_groups": n_groups,
-            # Every end of a token ends a link, and the ends of groups are ends of two tokens.
             "n_links": n_a + n_b - n_groups,
             "groups_sha256": hashlib.sha256(groups.encode()).hexdigest() if own else "",
         }
-    pairs, docs, times = pair_records(cut, aligner.pairs)
+    pairs, docs, times = pair_records(cut, aligner)
     radix = radix_of(pairs, radixes)
     order = np.argsort(radix, kind="stable")
     for part in np.split(order, np.flatnonzero(np.diff(radix[order])) + 1):
@@ -287,7 +327,7 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str) -> Data
 
         def rows() -> Iterator[pa.RecordBatch]:
             yield from arrow_rows(list(block_rows(number, ids, texts, aligner, radixes)), BLOCK_SCHEMA).to_batches()
-            if aligner.chars > MAX_REMEMBERED_CHARS:
+            if len(aligner.known) > MAX_REMEMBERED or aligner.chars > MAX_REMEMBERED_CHARS:
                 aligner.forget()
 
         for batch in batches:
