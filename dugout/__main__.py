@@ -9,7 +9,8 @@
 
 ``--set name=value`` gives any other parameter of the job.
 A job's result is shown (``--show N``) or written as Parquet (``--output``).
-The daily run exits with status 1 when an audit fails; its writes stay.
+The daily run and the check suite exit with status 1 when an audit fails, after their rows
+are shown or written; the run's other writes stay.
 """
 
 from __future__ import annotations
@@ -21,11 +22,14 @@ import logging
 import sys
 from datetime import date
 
-from dugout.plans import jobs
-from dugout.plans.audits import AuditFailed
+from dugout.plans import audits, jobs
 from dugout.session import build_session
 
 
+# Jobs whose verdict rows decide the exit status.
+GATED = ("daily_check_suite", "daily_incremental_run")
+
+
 def _job_names() -> list[str]:
     return sorted(
         name
@@ -75,18 +79,12 @@ def main(argv: list[str] | None = None) -> int:
         if name not in accepted or name in ("spark", "root"):
             parser.error(f"{args.job} has no parameter {name!r}")
         kwargs[name] = _value(text, str(accepted[name].annotation))
-    try:
-        result = fn(spark, args.root, **kwargs)
-    except AuditFailed as failed:
-        for row in failed.rows:
-            print(f"{row['check']:>16}  failures={row['failures']}  passed={row['passed']}")
-        print(failed, file=sys.stderr)
-        return 1
+    result = fn(spark, args.root, **kwargs)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
-    return 0
+    return int(args.job in GATED and bool(audits.failed_checks(result)))
 
 
 if __name__ == "__main__":

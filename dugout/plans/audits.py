@@ -11,6 +11,7 @@ aggregated before they are joined, so the joins move one row per
 
 from __future__ import annotations
 
+import logging
 import random
 from datetime import date
 
@@ -29,6 +30,8 @@ from dugout.sources.injuries import INJURY_DUPLICATE_GROUPS_SQL
 from dugout.sources.publisher import PARSE_LEADERBOARD_DATA_SQL, PARSE_TOTALS_TABLE_SQL
 from dugout.tables import INJURY_KEY, PITCH_KEY
 
+log = logging.getLogger(__name__)
+
 # The two compared batter metrics, in reporting order.
 BATTER_METRICS = ("b_hit_into_play", "hit")
 
@@ -367,6 +370,18 @@ def verdict_rollup(per_check: DataFrame) -> DataFrame:
     ).withColumn("ok", F.col("passed_checks") == F.col("total_checks"))
 
 
+def failed_checks(suite: DataFrame) -> list[str]:
+    """Names of the audits that failed in a (four-row) verdict table."""
+    return [r["check"] for r in suite.collect() if not r["passed"] and r["check"] != "all"]
+
+
+def log_failures(suite: DataFrame) -> None:
+    """Log an error that names the failed audits, if any."""
+    failed = failed_checks(suite)
+    if failed:
+        log.error("audit failed: %s", ", ".join(failed))
+
+
 def gate(suite: DataFrame) -> list:
     """Collect the (four-row) verdict table and raise :class:`AuditFailed` unless all passed."""
     rows = suite.collect()

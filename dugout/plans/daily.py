@@ -17,7 +17,7 @@ from dugout.plans import audits
 from dugout.plans.loads import backfill_missing_days
 from dugout.plans.snapshots import refresh_injury_snapshot
 from dugout.sinks.partitioned import read_stored
-from dugout.sinks.snapshot import SnapshotTable
+from dugout.sinks.published import publish
 from dugout.sources.publisher import parse_leaderboard_data, parse_totals_table
 
 log = logging.getLogger(__name__)
@@ -84,11 +84,9 @@ def failure_details(
     )
 
 
-def publish_failures(spark: SparkSession, details: DataFrame, path: str, shown: int = 10) -> DataFrame:
-    """Store the failing items as the table's new version and log the first of each audit."""
-    table = SnapshotTable(spark, path, details.schema)
-    table.publish(details, allow_empty=True)
-    stored = table.read()
+def publish_failures(details: DataFrame, view: str, shown: int = 10) -> DataFrame:
+    """Store the failing items as what ``view`` shows and log the first of each audit."""
+    stored = publish(details, view, allow_empty=True)
     for check in audits.CHECK_NAMES:
         for row in stored.where(F.col("check") == check).limit(shown).collect():
             item = {name: value for name, value in row.asDict().items() if value is not None}
@@ -100,20 +98,18 @@ def daily_incremental_run(
     spark: SparkSession,
     sources: Sources,
     stored_pitches_path: str,
-    injuries_path: str,
+    injuries_view: str,
     as_of: date,
     look_back: int = 1,
-    raise_on_failure: bool = True,
-    failures_path: str | None = None,
+    failures_view: str | None = None,
 ) -> DataFrame:
     """Load missing days of the look-back window, publish the injury snapshot, then audit.
 
     Days from ``as_of - look_back`` to ``as_of - 1`` with landed but no stored
     rows are loaded; the injury snapshot is rebuilt for ``as_of``; the audits
     run on the stored tables after both writes. When one fails and there is a
-    ``failures_path``, the failing items are stored there. Returns the verdict rows;
-    with ``raise_on_failure`` an overall failure raises
-    :class:`~dugout.plans.audits.AuditFailed` after the writes, which stay.
+    ``failures_view``, the failing items are stored there. Returns the verdict rows in any
+    case; a failure is logged as an error, and the writes stay.
     """
     backfill_missing_days(
         spark,
@@ -122,12 +118,11 @@ def daily_incremental_run(
         as_of - timedelta(days=look_back),
         as_of - timedelta(days=1),
     )
-    injuries = refresh_injury_snapshot(spark, sources.payloads, sources.tokens, injuries_path, as_of)
+    injuries = refresh_injury_snapshot(sources.payloads, sources.tokens, injuries_view, as_of)
     stored = read_stored(spark, stored_pitches_path)
     suite = audit_suite(stored, injuries, sources.teams, sources.pages, as_of)
-    if failures_path and not suite.where("check = 'all' AND passed").count():
+    if failures_view and audits.failed_checks(suite):
         details = failure_details(stored, injuries, sources.teams, sources.pages, as_of)
-        publish_failures(spark, details, failures_path)
-    if raise_on_failure:
-        audits.gate(suite)
+        publish_failures(details, failures_view)
+    audits.log_failures(suite)
     return suite

@@ -24,7 +24,7 @@ from dugout.operators.dimensions import team_leagues
 from dugout.plans import audits, daily, loads, snapshots
 from dugout.session import new_run_dir
 from dugout.sinks.partitioned import read_stored
-from dugout.sinks.snapshot import SnapshotTable
+from dugout.sinks.published import publish, read_published, restore_previous, view_in
 from dugout.sources import injuries, publisher
 
 log = logging.getLogger(__name__)
@@ -38,6 +38,10 @@ def _warehouse(spark: SparkSession, warehouse: str | None, job: str) -> str:
     return warehouse or new_run_dir(spark, job)
 
 
+def _view(spark: SparkSession, warehouse: str | None, job: str, name: str) -> str:
+    return view_in(spark, _warehouse(spark, warehouse, job), name)
+
+
 def _pitches(spark: SparkSession, root: str) -> DataFrame:
     return tables.pitch_events(spark, root)
 
@@ -293,27 +297,20 @@ def current_payload_versions(spark: SparkSession, root: str, as_of: date | None
     )
 
 
-def _published(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    """``rows`` stored as the new version of the list at ``path``; earlier lists stay."""
-    table = SnapshotTable(spark, path, rows.schema)
-    table.publish(rows, allow_empty=True)
-    return table.read()
-
-
 def parse_injury_records(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """One text row per JSON record of every landed injury page.
 
-    Pages that can't be read are listed in ``<warehouse>/bad_payloads``.
+    Pages that can't be read are listed in the view ``bad_payloads`` of the warehouse.
     """
     records, quarantine = injuries.parse_injury_records(tables.injury_payloads(spark, root))
-    _published(spark, quarantine, _warehouse(spark, warehouse, "parse_injury_records") + "/bad_payloads")
+    publish(quarantine, _view(spark, warehouse, "parse_injury_records", "bad_payloads"), allow_empty=True)
     return records
 
 
 def quarantine_bad_payloads(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Write and return the landed injury pages that are not a JSON array of records."""
-    path = _warehouse(spark, warehouse, "quarantine_bad_payloads") + "/bad_payloads"
-    return _published(spark, injuries.quarantine_bad_payloads(tables.injury_payloads(spark, root)), path)
+    bad = injuries.quarantine_bad_payloads(tables.injury_payloads(spark, root))
+    return publish(bad, _view(spark, warehouse, "quarantine_bad_payloads", "bad_payloads"), allow_empty=True)
 
 
 def normalize_injury_dates(spark: SparkSession, root: str, as_of: date | None = None) -> DataFrame:
@@ -327,16 +324,19 @@ def refresh_injury_snapshot(
     spark: SparkSession, root: str, as_of: date | None = None, warehouse: str | None = None
 ) -> DataFrame:
     """Rebuild the injury table from current versions and publish it atomically."""
-    path = _warehouse(spark, warehouse, "refresh_injury_snapshot") + "/injuries"
     return snapshots.refresh_injury_snapshot(
-        spark,
         tables.injury_payloads(spark, root),
         tables.injury_tokens(spark, root),
-        path,
+        _view(spark, warehouse, "refresh_injury_snapshot", "injuries"),
         _as_of(as_of),
     )
 
 
+def restore_injury_snapshot(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
+    """Undo the last publication of the warehouse's injury table; return what it now reads."""
+    return restore_previous(spark, view_in(spark, warehouse, "injuries"))
+
+
 def publish_snapshot_version(
     spark: SparkSession,
     root: str,
@@ -345,19 +345,17 @@ def publish_snapshot_version(
     warehouse: str | None = None,
 ) -> DataFrame:
     """Publish the rebuilt injury rows as a new version of the injury table."""
-    path = _warehouse(spark, warehouse, "publish_snapshot_version") + "/injuries"
-    return snapshots.publish_snapshot_version(
-        spark, _snapshot_rows(spark, root, as_of), path, allow_empty
-    )
+    view = _view(spark, warehouse, "publish_snapshot_version", "injuries")
+    return snapshots.publish_snapshot_version(_snapshot_rows(spark, root, as_of), view, allow_empty)
 
 
 def empty_injury_table(
     spark: SparkSession, root: str, as_of: date | None = None, warehouse: str | None = None
 ) -> DataFrame:
     """Publish the injury table from current versions, then empty it in one step."""
-    path = _warehouse(spark, warehouse, "empty_injury_table") + "/injuries"
-    snapshots.publish_snapshot_version(spark, _snapshot_rows(spark, root, as_of), path, allow_empty=True)
-    return snapshots.empty_injury_table(spark, path)
+    view = _view(spark, warehouse, "empty_injury_table", "injuries")
+    snapshots.publish_snapshot_version(_snapshot_rows(spark, root, as_of), view, allow_empty=True)
+    return snapshots.empty_injury_table(spark, view)
 
 
 def injury_duplicate_groups(spark: SparkSession, root: str, as_of: date | None = None) -> DataFrame:
@@ -437,8 +435,8 @@ def parse_leaderboard_data(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_bad_pages(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Write and return the publisher downloads that hold no usable data."""
-    path = _warehouse(spark, warehouse, "quarantine_bad_pages") + "/bad_pages"
-    return _published(spark, publisher.quarantine_bad_pages(tables.publisher_pages(spark, root)), path)
+    bad = publisher.quarantine_bad_pages(tables.publisher_pages(spark, root))
+    return publish(bad, _view(spark, warehouse, "quarantine_bad_pages", "bad_pages"), allow_empty=True)
 
 
 # --- audits ---------------------------------------------------------------------------------
@@ -508,16 +506,19 @@ def version_token_status(spark: SparkSession, root: str) -> DataFrame:
 def daily_check_suite(spark: SparkSession, root: str, as_of: date | None = None) -> DataFrame:
     """Failures per audit and the overall verdict (``check, failures, passed``).
 
-    Use :func:`dugout.plans.audits.gate` on the result to fail a scheduled run.
+    A failure is logged as an error and makes the command line exit with status 1, after the
+    rows are delivered. Python callers can pass the result to :func:`dugout.plans.audits.gate`.
     """
     as_of = _as_of(as_of)
-    return daily.audit_suite(
+    suite = daily.audit_suite(
         _pitches(spark, root),
         _snapshot_rows(spark, root, as_of),
         tables.teams(spark, root),
         tables.publisher_pages(spark, root),
         as_of,
     )
+    audits.log_failures(suite)
+    return suite
 
 
 def verdict_rollup(spark: SparkSession, root: str, as_of: date | None = None) -> DataFrame:
@@ -532,9 +533,12 @@ def daily_incremental_run(
     as_of: date | None = None,
     look_back: int = 1,
     warehouse: str | None = None,
-    raise_on_failure: bool = True,
 ) -> DataFrame:
-    """The scheduled daily run over the stored tables in ``warehouse``."""
+    """The scheduled daily run over the stored tables in ``warehouse``.
+
+    Returns the verdict rows, whatever they say; a failure is logged as an error and makes
+    the command line exit with status 1.
+    """
     base = _warehouse(spark, warehouse, "daily_incremental_run")
     sources = daily.Sources(
         pitches=_pitches(spark, root),
@@ -547,11 +551,10 @@ def daily_incremental_run(
         spark,
         sources,
         f"{base}/pitches",
-        f"{base}/injuries",
+        view_in(spark, base, "injuries"),
         _as_of(as_of),
         look_back,
-        raise_on_failure,
-        f"{base}/audit_failures",
+        view_in(spark, base, "audit_failures"),
     )
 
 
@@ -567,8 +570,7 @@ def audit_failure_details(
         tables.publisher_pages(spark, root),
         as_of,
     )
-    path = _warehouse(spark, warehouse, "audit_failure_details") + "/audit_failures"
-    return daily.publish_failures(spark, details, path)
+    return daily.publish_failures(details, _view(spark, warehouse, "audit_failure_details", "audit_failures"))
 
 
 # --- caller-written SQL -------------------------------------------------------------------------
@@ -596,7 +598,8 @@ def register_views(
         tables.read_table(spark, root, name).createOrReplaceTempView(name)
     if warehouse:
         read_stored(spark, f"{warehouse}/pitches").createOrReplaceTempView("stored_pitches")
-        snapshots.injury_table(spark, f"{warehouse}/injuries").read().createOrReplaceTempView("injuries")
+        stored = read_published(spark, view_in(spark, warehouse, "injuries"), tables.INJURY_SCHEMA)
+        stored.createOrReplaceTempView("injuries")
         names.append("stored_pitches")
     else:
         _snapshot_rows(spark, root, as_of).createOrReplaceTempView("injuries")

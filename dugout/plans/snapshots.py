@@ -6,30 +6,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dugout.sinks.snapshot import SnapshotTable
+from dugout.sinks.published import publish
 from dugout.sources.injuries import FIRST_INJURY_SEASON, injury_snapshot_rows
 from dugout.tables import INJURY_SCHEMA
 
 
-def injury_table(spark: SparkSession, path: str) -> SnapshotTable:
-    """The stored injury table at ``path``."""
-    return SnapshotTable(spark, path, INJURY_SCHEMA)
-
-
-def publish_snapshot_version(
-    spark: SparkSession, content: DataFrame, path: str, allow_empty: bool = False
-) -> DataFrame:
+def publish_snapshot_version(content: DataFrame, view: str, allow_empty: bool = False) -> DataFrame:
     """Replace the injury table's content with ``content`` in one step; return what it now reads."""
-    table = injury_table(spark, path)
-    table.publish(content, allow_empty=allow_empty)
-    return table.read()
+    return publish(content.select(INJURY_SCHEMA.fieldNames()), view, allow_empty)
 
 
 def refresh_injury_snapshot(
-    spark: SparkSession,
     payloads: DataFrame,
     tokens: DataFrame,
-    path: str,
+    view: str,
     as_of: date,
     allow_empty: bool = False,
     first_season: int = FIRST_INJURY_SEASON,
@@ -40,18 +30,9 @@ def refresh_injury_snapshot(
     unreadable date fails the write, leaving the previous snapshot current.
     """
     content = injury_snapshot_rows(payloads, tokens, as_of, first_season)
-    return publish_snapshot_version(spark, content, path, allow_empty)
-
-
-def restore_injury_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Undo the last publication of the injury table; return what it now reads."""
-    table = injury_table(spark, path)
-    table.restore_previous()
-    return table.read()
+    return publish_snapshot_version(content, view, allow_empty)
 
 
-def empty_injury_table(spark: SparkSession, path: str) -> DataFrame:
+def empty_injury_table(spark: SparkSession, view: str) -> DataFrame:
     """Remove every row, keeping the table and its schema; readers switch in one step."""
-    table = injury_table(spark, path)
-    table.empty()
-    return table.read()
+    return publish(spark.createDataFrame([], INJURY_SCHEMA), view, allow_empty=True)

@@ -7,14 +7,16 @@ from dugout.sinks.partitioned import (
     prepare_pitch_batch,
     read_stored,
 )
-from dugout.sinks.snapshot import EmptySnapshot, SnapshotTable
+from dugout.sinks.published import EmptySnapshot, NoEarlierVersion, publish, restore_previous
 
 __all__ = [
     "EmptySnapshot",
+    "NoEarlierVersion",
     "SchemaMismatch",
-    "SnapshotTable",
     "append_rows",
     "overwrite_days",
     "prepare_pitch_batch",
+    "publish",
     "read_stored",
+    "restore_previous",
 ]

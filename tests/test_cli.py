@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import os
-
 from dugout.__main__ import main
+from dugout.sinks.published import view_in
 from tests.conftest import data_dir
 
 
@@ -22,10 +21,16 @@ def test_result_can_be_written(spark, scratch):
 def test_failing_daily_run_exits_one_and_keeps_writes(spark, scratch, capsys):
     warehouse = f"{scratch}/wh"
     status = main(["daily_incremental_run", "--root", data_dir("sf0.001"), "--warehouse", warehouse,
-                   "--as-of", "2027-01-10"])
+                   "--as-of", "2027-01-10", "--output", f"{scratch}/verdicts"])
     assert status == 1
-    assert "all" in capsys.readouterr().out
-    assert os.path.isdir(f"{warehouse}/injuries/versions")
+    verdicts = {r["check"]: r["passed"] for r in spark.read.parquet(f"{scratch}/verdicts").collect()}
+    assert len(verdicts) == 4 and not verdicts["all"]
+    assert spark.table(view_in(spark, warehouse, "injuries")).count() > 0
+
+
+def test_a_failing_check_suite_shows_its_rows_and_exits_one(spark, capsys):
+    assert main(["daily_check_suite", "--root", data_dir("sf0.001"), "--as-of", "2027-01-10"]) == 1
+    assert "duplicate_keys" in capsys.readouterr().out
 
 
 def test_job_parameters_can_be_set(spark, capsys):

@@ -8,13 +8,12 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from dugout.functions.columns import ColumnNameCollision
 from dugout.operators.versions import latest_by_key
-from dugout.plans import audits, daily, jobs, loads, snapshots
+from dugout.plans import daily, jobs, loads, snapshots
 from dugout.sinks.partitioned import SchemaMismatch, read_stored
-from dugout.sinks.snapshot import EmptySnapshot, NoEarlierVersion, SnapshotTable
+from dugout.sinks.published import EmptySnapshot, NoEarlierVersion, publish, restore_previous, view_in
 from dugout.tables import INJURY_SCHEMA
 from tests.conftest import data_dir
 from tests.rows import example_pitches, pitch_rows
@@ -102,31 +101,31 @@ def test_merge_equals_latest_whatever_the_cutoff(spark, scratch):
 
 
 def test_snapshot_publish_replace_and_refuse_empty(spark, scratch):
-    path = f"{scratch}/injuries"
+    view = view_in(spark, scratch, "injuries")
     empty = spark.createDataFrame([], INJURY_SCHEMA)
     one = spark.createDataFrame([("1", "A", "T", "P", 2023, None, "Knee", "IL", None, None, None, "u", None)], INJURY_SCHEMA)
-    assert snapshots.publish_snapshot_version(spark, one, path).count() == 1
+    assert snapshots.publish_snapshot_version(one, view).count() == 1
     with pytest.raises(EmptySnapshot):
-        snapshots.publish_snapshot_version(spark, empty, path)
-    assert snapshots.injury_table(spark, path).read().count() == 1
+        snapshots.publish_snapshot_version(empty, view)
+    assert spark.table(view).count() == 1
     failing = one.withColumn("pos", F.raise_error(F.lit("disk on fire")))
     with pytest.raises(Exception, match="disk on fire"):
-        snapshots.publish_snapshot_version(spark, failing, path)
-    assert rows(snapshots.injury_table(spark, path).read()) == rows(one)
-    cleared = snapshots.empty_injury_table(spark, path)
+        snapshots.publish_snapshot_version(failing, view)
+    assert rows(spark.table(view)) == rows(one)
+    cleared = snapshots.empty_injury_table(spark, view)
     assert cleared.count() == 0 and cleared.schema == INJURY_SCHEMA
-    assert snapshots.empty_injury_table(spark, path).count() == 0
+    assert snapshots.empty_injury_table(spark, view).count() == 0
 
 
 def test_refresh_keeps_previous_snapshot_when_a_page_is_malformed(spark, scratch):
-    path = f"{scratch}/injuries"
+    view = view_in(spark, scratch, "injuries")
     good = spark.createDataFrame([(2023, "v1", 0, '[{"playerId": "1", "season": 2023}]')], "season long, loaddate string, page long, body string")
     tokens = spark.createDataFrame([(2023, "v1")], "season long, token string")
-    assert snapshots.refresh_injury_snapshot(spark, good, tokens, path, date(2024, 1, 1)).count() == 1
+    assert snapshots.refresh_injury_snapshot(good, tokens, view, date(2024, 1, 1)).count() == 1
     bad = spark.createDataFrame([(2023, "v1", 0, '[{"playerId": "1", "sea')], "season long, loaddate string, page long, body string")
     with pytest.raises(Exception, match="malformed"):
-        snapshots.refresh_injury_snapshot(spark, bad, tokens, path, date(2024, 1, 1))
-    assert [r.playerId for r in snapshots.injury_table(spark, path).read().collect()] == ["1"]
+        snapshots.refresh_injury_snapshot(bad, tokens, view, date(2024, 1, 1))
+    assert [r.playerId for r in spark.table(view).collect()] == ["1"]
 
 
 def test_validated_load_sets_breaking_rows_aside(spark, scratch):
@@ -245,21 +244,21 @@ def test_changed_days_are_reloaded_once(spark, scratch):
 
 
 def test_a_publication_can_be_taken_back(spark, scratch):
-    table = SnapshotTable(spark, f"{scratch}/table", spark.range(1).schema)
+    view = view_in(spark, scratch, "numbers")
 
     def current():
-        return [r.id for r in table.read().collect()]
+        return [r.id for r in spark.table(view).collect()]
 
-    table.publish(spark.range(1, 2))
+    publish(spark.range(1, 2), view)
     with pytest.raises(NoEarlierVersion):
-        table.restore_previous()
+        restore_previous(spark, view)
     assert current() == [1]
-    table.publish(spark.range(2, 3))
-    table.restore_previous()
+    publish(spark.range(2, 3), view)
+    restore_previous(spark, view)
     assert current() == [1]
-    table.publish(spark.range(3, 4))
+    publish(spark.range(3, 4), view)
     assert current() == [3]
-    table.restore_previous()  # skips the version that was taken back before
+    restore_previous(spark, view)  # skips the version that was taken back before
     assert current() == [1]
 
 
@@ -286,13 +285,13 @@ def test_daily_run_loads_only_the_missing_day_and_stores_failures(spark, scratch
         ),
         tokens=spark.createDataFrame([(2023, "v")], "season long, token string"),
     )
-    path, failures = f"{scratch}/pitches", f"{scratch}/failures"
+    path, failures = f"{scratch}/pitches", view_in(spark, scratch, "failures")
     loads.load_pitch_days(spark, landed, path, [date(2023, 6, 2)])
     kept = set(os.listdir(f"{path}/game_date=2023-06-02"))
 
     def run():
         return daily.daily_incremental_run(
-            spark, sources, path, f"{scratch}/injuries", date(2023, 6, 4), 2, False, failures
+            spark, sources, path, view_in(spark, scratch, "injuries"), date(2023, 6, 4), 2, failures
         ).collect()
 
     # June 1 lies before the window; the batter is on no leaderboard, so one audit fails.
@@ -302,7 +301,7 @@ def test_daily_run_loads_only_the_missing_day_and_stores_failures(spark, scratch
     new = set(os.listdir(f"{path}/game_date=2023-06-03"))
     run()
     assert set(os.listdir(f"{path}/game_date=2023-06-03")) == new
-    stored = SnapshotTable(spark, failures, StructType.fromDDL(audits.FAILURE_SCHEMA)).read()
+    stored = spark.table(failures)
     assert {(r.player_id, r.metric, r.expected, r.actual) for r in stored.collect()} == {
         (5, "b_hit_into_play", 0.0, 2.0), (5, "hit", 0.0, 2.0)
     }
