@@ -141,6 +141,19 @@ def links_to_typical(
     return verified(met.groupBy("a").agg(F.max_by("b", F.struct("times", "b")).alias("b")), nodes)
 
 
+def nearer_labels(found: DataFrame, links: DataFrame) -> DataFrame:
+    """``found`` (id, component) after new links (a, b), one for each a.
+
+    Ids with one component are connected, but connected ids may still have several: this
+    follows a link and one more step, which is enough to spare most repeated comparisons.
+    """
+    joined = found.join(links, found["id"] == links["a"], "full").select(
+        F.coalesce("id", "a").alias("id"), F.least("component", "b").alias("component")
+    )
+    onward = joined.select(F.col("id").alias("component"), F.col("component").alias("next"))
+    return joined.join(onward, "component", "left").select("id", F.coalesce("next", "component").alias("component"))
+
+
 def links_between(members: DataFrame, postings: DataFrame, found: DataFrame, nodes: DataFrame) -> DataFrame:
     """All links between nodes that ``found`` doesn't connect."""
     placed = members.join(
@@ -226,13 +239,18 @@ def link_components(docs: DataFrame) -> DataFrame:
     )
     to_head = members.select(F.col("node").alias("a"), F.col("head").alias("b")).where("a != b")
     links = stored(verified(to_head, nodes))
+    labels = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
     for turn in range(TYPICAL_ROUNDS):
-        new = stored(links_to_typical(postings, connected_components(links), nodes, turn))
-        if not new.limit(1).count():
+        new = stored(links_to_typical(postings, labels, nodes, turn))
+        if new.isEmpty():
             break
         links = links.union(new)
-    rest = links_between(members, postings, connected_components(links), nodes)
-    found = connected_components(links.union(rest).union(copies))
+        labels = stored(nearer_labels(labels, new))
+    joined = stored(connected_components(links))
+    rest = links_between(members, postings, joined, nodes)
+    # Every id links straight to its component now, which leaves little to follow.
+    direct = joined.select(F.col("id").alias("a"), F.col("component").alias("b"))
+    found = connected_components(direct.union(rest).union(copies))
     return (
         samples.select("doc_id", F.col("n").cast("long").alias("n_shingles"))
         .join(found, F.col("doc_id") == F.col("id"), "left")
