@@ -25,7 +25,7 @@ from dugout.plans import audits, daily, loads, snapshots
 from dugout.session import new_run_dir
 from dugout.sinks.partitioned import read_stored
 from dugout.sinks.published import publish, read_published, restore_previous, view_in
-from dugout.sources import injuries, publisher
+from dugout.sources import injuries, injury_history, publisher
 
 log = logging.getLogger(__name__)
 
@@ -415,6 +415,26 @@ def injury_version_changes(
     return injuries.injury_version_changes(payloads, season, old_version, new_version)
 
 
+def injury_status_history(
+    spark: SparkSession, root: str, as_of: date | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Every status and return date that an injury has had, and from when to when.
+
+    Versions with unreadable pages are left out; they are logged and listed in the view
+    ``left_out_versions`` of the warehouse.
+    """
+    payloads = tables.injury_payloads(spark, root)
+    versions = injury_history.report_versions(payloads, _as_of(as_of))
+    left_out = publish(
+        versions.where("unreadable_pages > 0"),
+        _view(spark, warehouse, "injury_status_history", "left_out_versions"),
+        allow_empty=True,
+    )
+    for row in left_out.limit(20).collect():
+        log.warning("version left out of the injury history: %s", row.asDict())
+    return injury_history.injury_status_history(payloads, versions)
+
+
 # --- publisher pages --------------------------------------------------------------------------
 
 
