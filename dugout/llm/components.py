@@ -8,15 +8,20 @@ from pyspark.sql import functions as F
 from dugout.llm.text import stored
 
 
+# Links that one task of a round works on; a few links take few tasks, so that the many
+# small rounds don't leave thousands of nearly empty files behind.
+LINKS_PER_TASK = 500_000
+
+
 def both_ways(links: DataFrame) -> DataFrame:
     return links.select("a", "b").union(links.select("b", "a"))
 
 
-def point_to_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
+def point_to_smallest(links: DataFrame, larger_only: bool, tasks: int) -> DataFrame:
     """Replace each id's links by links to the smallest id among itself and its neighbours.
 
     With ``larger_only`` its larger neighbours are linked there, else its smaller
-    ones and itself. Neither breaks a component apart.
+    ones and itself. Neither breaks a component apart. The work is done by ``tasks`` tasks.
     """
     sides = both_ways(links)
     if not larger_only:
@@ -29,7 +34,7 @@ def point_to_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
         moved = moved.select(F.col("b").alias("a"), F.col("root").alias("b")).union(
             smallest.select("a", F.col("root").alias("b"))
         )
-    return moved.where("a != b").distinct()
+    return moved.where("a != b").coalesce(tasks).distinct().coalesce(tasks)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -45,7 +50,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == before or not state[0]:
             break
         before = state
-        current = stored(point_to_smallest(point_to_smallest(current, True), False))
+        tasks = 1 + state[0] // LINKS_PER_TASK
+        nearer = point_to_smallest(current.coalesce(tasks), True, tasks)
+        current = stored(point_to_smallest(nearer, False, tasks))
     members = current.select(F.col("a").alias("id"), F.col("b").alias("component"))
     roots = current.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     return members.union(roots)
