@@ -149,6 +149,13 @@ def append_once(
                 raise OSError(f"cannot move {file} into {folder}")
 
 
+def complete_writes(spark: SparkSession, folder: str) -> list[str]:
+    """The folders directly below ``folder`` that a Spark write has finished."""
+    hadoop_path, fs = _file_system(spark, folder)
+    done = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hadoop_path, "*/_SUCCESS"))
+    return [d.getPath().getParent().toString() for d in done or []]
+
+
 def remove_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created (staging data), on any Hadoop file system."""
     hadoop_path, fs = _file_system(spark, path)

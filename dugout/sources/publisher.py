@@ -171,14 +171,14 @@ def _whole_number(text: Column) -> Column:
 def first_table_rows(pages: DataFrame) -> DataFrame:
     """One row per body row of each page's first HTML table, as ``header -> cell text``.
 
-    A page without a table fails the job, and so does a first table holding
+    An empty table gives no rows. A page without a whole table fails the job, and so does a first table holding
     another table (it would be cut short). Header and data cell counts must
     agree (spanned cells are rejected by ``map_from_arrays``).
     """
     table = F.regexp_extract(F.col("html"), FIRST_TABLE_PATTERN, 1)
     checked = pages.where(
         guard(
-            ~has_table(F.col("html")) | (table == F.lit("")),
+            ~F.col("html").rlike(FIRST_TABLE_PATTERN),
             F.concat(F.lit("publisher page without a table: "), F.col("url")),
         )
     ).where(

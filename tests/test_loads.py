@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 from collections import Counter
 from datetime import date, datetime
 
@@ -179,6 +180,36 @@ def test_merge_handles_keys_moving_to_another_day(spark, scratch):
     assert "PartitionFilters: [isnotnull(game_bucket" in plan
 
 
+def test_a_merge_that_stops_midway_loses_no_keys(spark, scratch, monkeypatch):
+    def pitches(games, fetched):
+        key = dict(at_bat_number=1, pitch_number=1, game_date=date(2023, 4, 1), fetched_at=datetime(2023, 4, fetched))
+        return pitch_rows(spark, [{**key, "game_pk": g} for g in games])
+
+    def stored():
+        return sorted((r.game_pk, r.fetched_at.day) for r in loads.read_keyed(spark, path).collect())
+
+    path = f"{scratch}/keyed"
+    loads.write_keyed(pitches(range(8), 2), path, buckets=2)
+    write = loads.write_keyed
+
+    def stop_midway(*args):
+        for folder in os.listdir(path):
+            if folder.startswith("game_bucket="):
+                shutil.rmtree(f"{path}/{folder}")
+        raise OSError("stopped")
+
+    monkeypatch.setattr(loads, "write_keyed", stop_midway)
+    with pytest.raises(OSError, match="stopped"):
+        loads.merge_into_keyed(spark, pitches([1, 2, 3, 9], 5), path, buckets=2)
+    after = [(g, 5 if g in (1, 2, 3, 9) else 2) for g in (*range(8), 9)]
+    assert stored() == after
+    monkeypatch.setattr(loads, "write_keyed", write)
+    loads.merge_into_keyed(spark, pitches([1, 2, 3, 9], 5), path, buckets=2)
+    assert stored() == after
+    loads.merge_into_keyed(spark, pitches([1], 7), path, buckets=2)
+    assert stored() == [(g, 7 if g == 1 else day) for g, day in after]
+
+
 def test_stale_days_are_the_ones_that_changed(spark, scratch):
     landed = example_pitches(spark)
     path = f"{scratch}/pitches"
