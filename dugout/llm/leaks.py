@@ -89,8 +89,8 @@ class Searcher:
         if owners:
             self.machine.make_automaton()
 
-    def search(self, text: str) -> Iterator[tuple[int, int, int]]:
-        """Item, edits and end of its best match, for each item within its allowance."""
+    def search(self, text: str) -> Iterator[tuple[int, int, int, int]]:
+        """Item, edits, start and end of its best match, for each item within its allowance."""
         if not self.patterns:
             return
         starts: dict[int, set[int]] = {}
@@ -105,7 +105,8 @@ class Searcher:
                 if best[0] == 0:
                     break
             if best and best[0] <= pattern.errors:
-                yield pattern.item_id, *best
+                edits, end = best
+                yield pattern.item_id, edits, max(0, end - len(pattern.text) - edits), end
 
     @staticmethod
     def windows(starts: list[int], pattern: Pattern) -> Iterator[tuple[int, int]]:
@@ -127,8 +128,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, max_error: float = MAX_ERROR)
 
     ``items`` has item_id and text. ``start`` and ``end`` count characters of the
     plain text (see ``plain``); ``start`` is exact for an unedited item and else the
-    earliest possible. Null and wordless texts match nothing. Items are searched
-    for in passes of bounded size, each over all documents.
+    earliest possible. Null and wordless texts match nothing, and rows without doc_id
+    or item_id are left out. Different texts under one item_id are searched for and
+    reported apart; repeated documents are reported as often as they occur. Items are
+    searched for in passes of bounded size, each over all documents.
     """
     spark = docs.sparkSession
     listed = items.select("item_id", plain(F.col("text")).alias("text")).dropna().distinct()
@@ -137,16 +140,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, max_error: float = MAX_ERROR)
     def matches(number: int) -> DataFrame:
         part = listed.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
         shared = spark.sparkContext.broadcast([(r["item_id"], r["text"]) for r in part.collect()])
-        lengths = {i: len(t) for i, t in shared.value}
 
         def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             searcher = Searcher(shared.value, max_error)
             for batch in batches:
                 yield pd.DataFrame(
                     [
-                        (doc_id, item, edits, max(0, end - lengths[item] - edits), end)
+                        (doc_id, *match)
                         for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True)
-                        for item, edits, end in searcher.search(text)
+                        for match in searcher.search(text)
                     ],
                     columns=["doc_id", "item_id", "edits", "start", "end"],
                 )

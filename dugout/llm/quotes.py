@@ -22,6 +22,9 @@ QUOTE_MARKS = r"^(?:\s*>)+ ?"
 # Lengths, in words, of the pieces by which a passage is compared with longer or edited texts.
 PIECE_WORDS = (4, 16, 64)
 
+# Share of a passage's pieces that a message must hold to count as its source.
+MIN_SHARE = 0.2
+
 
 def quote_level(line: Column) -> Column:
     """How many times a line is quoted; 0 for the writer's own."""
@@ -85,8 +88,9 @@ def earlier(*keys: str) -> WindowSpec:
 def main_writers(parts: DataFrame, unknown: DataFrame) -> DataFrame:
     """The earlier message that wrote most pieces of each ``unknown`` passage, and their share.
 
-    Compared are the first and the latest earlier writer of every piece, so a piece
-    that everybody writes or quotes makes no pairs. Of equal writers the latest counts.
+    Every earlier message with at least ``MIN_SHARE`` of the pieces is compared; of
+    equal ones the latest counts. Such a message holds one of the passage's rarest
+    pieces, all but ``MIN_SHARE`` of them, so what everybody writes makes no pairs.
     """
     quote = ["conv_id", "turn", "passage"]
     wanted = parts.where("level > 0").join(unknown, quote, "left_semi").dropDuplicates(quote)
@@ -96,24 +100,29 @@ def main_writers(parts: DataFrame, unknown: DataFrame) -> DataFrame:
         .join(unknown.select("conv_id"), "conv_id", "left_semi")
         .groupBy("conv_id", "turn")
         .agg(F.array_distinct(F.flatten(F.collect_list(pieces(F.col("lines"))))).alias("written"))
+        .withColumnRenamed("turn", "source_turn")
     )
-    uses = wanted.select(*quote, F.explode("wanted").alias("piece")).unionByName(
-        written.select("conv_id", "turn", F.explode("written").alias("piece")),
-        allowMissingColumns=True,
+    writers = written.select("conv_id", "source_turn", F.explode("written").alias("piece"))
+    n_writers = writers.groupBy("conv_id", "piece").agg(F.count("*").alias("n_writers"))
+    needed = F.ceil(F.size("by_rarity") * F.lit(MIN_SHARE)).cast("int")
+    rarest = (
+        wanted.select(*quote, F.explode("wanted").alias("piece"))
+        .join(n_writers, ["conv_id", "piece"], "left")
+        .groupBy(*quote)
+        .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n_writers", F.lit(0)), "piece"))).alias("by_rarity"))
+        .select(*quote, F.explode(F.slice("by_rarity", F.lit(1), F.size("by_rarity") - needed + 1)["piece"]).alias("piece"))
     )
-    writer = F.when(F.col("passage").isNull(), F.col("turn"))
-    before = earlier("conv_id", "piece")
-    writers = F.array(F.min(writer).over(before), F.max(writer).over(before))
     candidates = (
-        uses.withColumn("writers", writers)
-        .where("passage is not null and writers[0] is not null")
-        .select(*quote, F.explode("writers").alias("source_turn"))
+        rarest.join(writers, ["conv_id", "piece"])
+        .where("source_turn < turn")
+        .select(*quote, "source_turn")
         .distinct()
     )
     shared = F.size(F.array_intersect("wanted", "written")) / F.size("wanted")
     return (
         candidates.join(wanted, quote)
-        .join(written.withColumnRenamed("turn", "source_turn"), ["conv_id", "source_turn"])
+        .join(written, ["conv_id", "source_turn"])
+        .where(shared >= MIN_SHARE)
         .groupBy(*quote)
         .agg(F.max(F.struct(shared.alias("share"), "source_turn")).alias("main"))
         .select(*quote, "main.share", F.col("main.source_turn").alias("main_turn"))
@@ -125,7 +134,7 @@ def link_quotes(messages: DataFrame) -> DataFrame:
 
     A passage that earlier messages wrote just so belongs to the latest of them. Any
     other belongs to the message that wrote most of it, and ``n_words`` counts that
-    part; if nobody wrote any of it, ``source_turn`` is null.
+    part; if nobody wrote at least ``MIN_SHARE`` of it, ``source_turn`` is null.
     """
     parts = (
         messages.select("conv_id", "turn", F.explode(passages(F.col("text"))).alias("part"))
@@ -203,7 +212,8 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     quoted lines and of those in linked passages. Null texts stay null. Rows without conv_id or turn can't be
     placed and keep null positions; repeated rows are kept and placed alike.
     """
-    sources = link_quotes(messages.where("conv_id is not null and turn is not null"))
+    texts = messages.select("conv_id", "turn", "text").where("conv_id is not null and turn is not null")
+    sources = link_quotes(texts.distinct())
     by_source = sources.groupBy("conv_id", "turn", "source_turn").agg(
         F.sum(F.when(F.col("level") == 1, F.col("n_words"))).alias("replied"),
         F.sum("n_lines").alias("n_lines"),

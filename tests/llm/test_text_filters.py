@@ -39,6 +39,36 @@ def test_leaks_are_found_through_edits_and_formatting(spark):
     assert leaks.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_equal_a_plain_search_of_all_items(spark):
+    rng = random.Random(5)
+    vocabulary = ["".join(rng.choices("abcdef", k=4)) for _ in range(60)]
+    # Made-up items; ids repeat, with the same and with another text.
+    listed = [(i % 4, " ".join(rng.choices(vocabulary, k=rng.randint(6, 14)))) for i in range(7)]
+    listed.append(listed[0])
+
+    def document() -> str:
+        chars = list(" ".join([*rng.choices(vocabulary, k=5), rng.choice(listed)[1], *rng.choices(vocabulary, k=5)]))
+        for _ in range(rng.randint(0, 5)):
+            chars[rng.randrange(len(chars))] = rng.choice("abcdef")
+        return "".join(chars)
+
+    texts = [document() for _ in range(80)] + ["", "long " * 50_000 + listed[1][1]]
+    docs = spark.createDataFrame([*enumerate(texts), (None, texts[0])], "doc_id long, text string")
+    items = spark.createDataFrame(listed, "item_id long, text string")
+    found = leaks.find_leaks(docs, items).collect()
+    expected = set()
+    for doc_id, text in enumerate(texts[:-1]):
+        for item_id, item in set(listed):
+            edits = edit_distance_within(f" {item} ", f" {text} ")
+            if edits <= int((len(item) + 2) * leaks.MAX_ERROR):
+                expected.add((doc_id, item_id, edits))
+    assert {(r["doc_id"], r["item_id"], r["edits"]) for r in found if r["doc_id"] < 81} == expected
+    assert [(r["item_id"], r["start"]) for r in found if r["doc_id"] == 81] == [(1, 250_000)]
+    by_text = {f" {item} " for _, item in listed}
+    assert all(f" {texts[r['doc_id']]} "[r["start"] : r["end"]] in by_text for r in found if r["edits"] == 0)
+    assert leaks.find_leaks(docs.limit(0), items).count() == 0
+
+
 def test_toxicity_is_learned_and_holds_for_new_texts(spark):
     rng = random.Random(2)
     common = ["".join(rng.choice("abcdefgh") for _ in range(3)) for _ in range(200)]
@@ -197,3 +227,14 @@ def test_a_quote_belongs_to_the_message_that_wrote_most_of_it(spark):
     assert [found[t]["reply_to"] for t in range(8)] == [None, None, None, 1, 1, 0, 2, 4]
     assert [(found[t]["thread"], found[t]["depth"]) for t in (3, 4, 5, 7)] == [(1, 1), (1, 1), (0, 1), (1, 2)]
     assert [(found[t]["n_quoted"], found[t]["n_linked"]) for t in (3, 4, 5)] == [(10, 10), (3, 3), (2, 2)]
+
+
+def test_every_earlier_writer_of_a_quote_is_compared(spark):
+    # Invented messages: only turn 2 wrote all eight lines, four others wrote six of them.
+    lines = [f"item {i} on the list of things to bring" for i in range(8)]
+    some = "\n".join(lines[:6])
+    quote = "\n".join(f"> {line}" for line in [*lines, "and so on"])
+    rows = [(0, some), (1, f"Hi\n{some}"), (2, "\n".join(lines)), (3, some), (4, f"{some}\nBye"), (5, f"{quote}\nYes")]
+    messages = spark.createDataFrame([(1, t, "user", x) for t, x in [*rows, rows[5]]], "conv_id long, turn long, role string, text string")
+    found = [(r["turn"], r["reply_to"], r["n_quoted"]) for r in quotes.build_conversations(messages).collect()]
+    assert sorted(found)[5:] == [(5, 2, 9)] * 2
