@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from dugout import tables
 from dugout.functions.columns import sanitize_column_names as _sanitize
 from dugout.functions.dates import auditable_season_bounds
-from dugout.models import hits, volume
+from dugout.models import hits, pitch_types, volume
 from dugout.operators import approx, counts, duplicates, filters, players, validation, versions
 from dugout.operators.dimensions import team_leagues
-from dugout.plans import audits, daily, loads, snapshots
+from dugout.plans import audits, coverage, daily, loads, snapshots
 from dugout.session import new_run_dir
 from dugout.sinks.partitioned import read_stored
 from dugout.sinks.published import publish, read_published, restore_previous, view_in
@@ -485,6 +485,14 @@ def reconcile_pitch_totals_full(spark: SparkSession, root: str) -> DataFrame:
     return _totals(spark, root, "full")
 
 
+def publisher_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per season and league, whether the published figures that the audits need can be read."""
+    pages = tables.publisher_pages(spark, root).unionByName(tables.read_table(spark, root, "incoming_pages"))
+    return coverage.publisher_coverage(
+        pages, _pitches(spark, root), team_leagues(tables.teams(spark, root))
+    )
+
+
 def _batter_audit(spark: SparkSession, root: str, first: int, last: int) -> DataFrame:
     leagues = team_leagues(tables.teams(spark, root))
     stored = counts.batter_counts_by_league_season(_pitches(spark, root), leagues, first, last)
@@ -653,6 +661,11 @@ def expected_hit_model(spark: SparkSession, root: str) -> DataFrame:
     return hits.expected_hits_by_batter_season(balls, model)
 
 
+def impute_pitch_types(spark: SparkSession, root: str) -> DataFrame:
+    """The likely type of every pitch that landed without one, learned from the typed pitches."""
+    return pitch_types.impute_pitch_types(_pitches(spark, root))
+
+
 def daily_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Game days whose stored rows look partial or doubled against the phase's normal volume."""
     return volume.daily_volume_anomalies(_pitches(spark, root))

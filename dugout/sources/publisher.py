@@ -168,25 +168,20 @@ def _whole_number(text: Column) -> Column:
     return F.when(digits.rlike(r"^-?[0-9]+$"), digits.cast("bigint"))
 
 
-def first_table_rows(pages: DataFrame) -> DataFrame:
-    """One row per body row of each page's first HTML table, as ``header -> cell text``.
+def strict(pages: DataFrame) -> DataFrame:
+    """The pages as they are, but the job fails on one that has a ``problem``."""
+    message = F.concat(F.lit("publisher page "), F.col("problem"), F.lit(": "), F.col("url"))
+    return pages.where(guard(F.col("problem").isNotNull(), message))
+
 
-    An empty table gives no rows. A page without a whole table fails the job, and so does a first table holding
-    another table (it would be cut short). Header and data cell counts must
-    agree (spanned cells are rejected by ``map_from_arrays``).
+def read_first_tables(pages: DataFrame) -> DataFrame:
+    """Each page's first HTML table as ``headers`` and ``rows`` of cell texts, or a ``problem``.
+
+    Never fails. A table that holds another table would be cut short, so it is a
+    problem too, as are rows with more or fewer cells than there are headers.
     """
-    table = F.regexp_extract(F.col("html"), FIRST_TABLE_PATTERN, 1)
-    checked = pages.where(
-        guard(
-            ~F.col("html").rlike(FIRST_TABLE_PATTERN),
-            F.concat(F.lit("publisher page without a table: "), F.col("url")),
-        )
-    ).where(
-        guard(
-            table.rlike(TABLE_TAG),
-            F.concat(F.lit("publisher page with a nested table: "), F.col("url")),
-        )
-    )
+    html = F.coalesce("html", F.lit(""))
+    table = F.regexp_extract(html, FIRST_TABLE_PATTERN, 1)
     headers = F.transform(F.regexp_extract_all(table, F.lit(HEADER_CELL_PATTERN), 1), _cell_text)
     rows = F.filter(
         F.regexp_extract_all(table, F.lit(ROW_PATTERN), 1), lambda r: r.rlike(CELL_TAG)
@@ -195,9 +190,53 @@ def first_table_rows(pages: DataFrame) -> DataFrame:
         rows, lambda r: F.transform(F.regexp_extract_all(r, F.lit(DATA_CELL_PATTERN), 1), _cell_text)
     )
     keep = [c for c in pages.columns if c != "html"]
-    return checked.select(*keep, headers.alias("headers"), F.explode(cells).alias("cells")).select(
-        *keep, F.map_from_arrays("headers", "cells").alias("cell")
+    problem = (
+        F.when(~html.rlike(FIRST_TABLE_PATTERN), F.lit("without a table"))
+        .when(table.rlike(TABLE_TAG), F.lit("with a nested table"))
+        .when(
+            F.exists("rows", lambda r: F.size(r) != F.size("headers")),
+            F.lit("with table rows that don't fit the header"),
+        )
+        .when(
+            (F.size("rows") > 0) & (F.size(F.array_distinct("headers")) < F.size("headers")),
+            F.lit("with repeated column names"),
+        )
+    )
+    read = pages.withColumns({"headers": headers, "rows": cells})
+    return read.select(*keep, "headers", "rows", problem.alias("problem"))
+
+
+def first_table_rows(pages: DataFrame) -> DataFrame:
+    """One row per body row of each page's first HTML table, as ``header -> cell text``.
+
+    An empty table gives no rows. A page whose table can't be read fails the job.
+    """
+    keep = [c for c in pages.columns if c != "html"]
+    rows = strict(read_first_tables(pages)).select(*keep, "headers", F.explode("rows").alias("cells"))
+    return rows.select(*keep, F.map_from_arrays("headers", "cells").alias("cell"))
+
+
+def read_totals_pages(pages: DataFrame) -> DataFrame:
+    """The ``totals`` (league, year, pitches) of each given totals page, or a ``problem``; never fails."""
+
+    def total(cells: Column) -> Column:
+        def cell(name: str) -> Column:
+            return F.get(cells, (F.array_position("headers", name) - 1).cast("int"))
+
+        return F.struct(
+            cell("League").alias("league"),
+            _whole_number(cell("Year")).alias("year"),
+            _whole_number(cell("Pitches")).alias("pitches"),
+        )
+
+    def is_bad(row: Column) -> Column:
+        return row["year"].isNull() | row["pitches"].isNull()
+
+    problem = F.coalesce(
+        "problem", F.when(F.exists("totals", is_bad), F.lit("with an unreadable totals row"))
     )
+    read = read_first_tables(pages).withColumn("totals", F.transform("rows", total))
+    return read.select("page_id", "url", "totals", problem.alias("problem"))
 
 
 def parse_totals_table(pages: DataFrame) -> DataFrame:
@@ -206,22 +245,8 @@ def parse_totals_table(pages: DataFrame) -> DataFrame:
     Output ``page_id, league, year, pitches``. Thousands separators and markup
     are ignored; a Year or Pitches cell that is not a whole number fails the job.
     """
-    rows = first_table_rows(latest_pages_of_kind(pages, TOTALS_MARKER))
-    year = _whole_number(F.col("cell")["Year"])
-    pitches = _whole_number(F.col("cell")["Pitches"])
-    bad = year.isNull() | pitches.isNull()
-    message = F.concat(
-        F.lit("unreadable totals row on page "),
-        F.col("page_id").cast("string"),
-        F.lit(": "),
-        F.to_json(F.col("cell")),
-    )
-    return rows.where(guard(bad, message)).select(
-        "page_id",
-        F.col("cell")["League"].alias("league"),
-        year.alias("year"),
-        pitches.alias("pitches"),
-    )
+    read = strict(read_totals_pages(latest_pages_of_kind(pages, TOTALS_MARKER)))
+    return read.select("page_id", F.inline("totals"))
 
 
 def _whole_id(text: Column) -> Column:
@@ -233,6 +258,27 @@ def _whole_id(text: Column) -> Column:
     )
 
 
+def read_leaderboard_pages(pages: DataFrame) -> DataFrame:
+    """The ``entries`` of each given leaderboard page, their fields as text, or a ``problem``; never fails."""
+
+    def has_unread_number(entry: Column) -> Column:
+        return reduce(
+            or_, [entry[m].isNotNull() & entry[m].try_cast("double").isNull() for m in LEADERBOARD_METRICS]
+        )
+
+    array_text = F.regexp_extract(F.coalesce("html", F.lit("")), LEADERBOARD_ARRAY_PATTERN, 1)
+    problem = (
+        F.when(F.col("array_text") == "", F.lit("without its data array"))
+        .when(~is_object_array(F.col("array_text")), F.lit("with unreadable JSON"))
+        .when(F.exists("entries", has_unread_number), F.lit("with an unreadable number"))
+    )
+    return (
+        pages.select("page_id", "url", array_text.alias("array_text"))
+        .withColumn("entries", F.from_json("array_text", LEADERBOARD_ARRAY_TYPE))
+        .select("page_id", "url", "entries", problem.alias("problem"))
+    )
+
+
 def parse_leaderboard_data(pages: DataFrame) -> DataFrame:
     """Per-batter rows from the newest download of each leaderboard page.
 
@@ -241,41 +287,13 @@ def parse_leaderboard_data(pages: DataFrame) -> DataFrame:
     null stays null). A selected page without the array, with unreadable JSON
     or with other text in place of a number fails the job.
     """
-    latest = latest_pages_of_kind(pages, LEADERBOARD_MARKER)
-    array_text = F.regexp_extract(F.col("html"), LEADERBOARD_ARRAY_PATTERN, 1)
-    parsed = F.from_json(array_text, LEADERBOARD_ARRAY_TYPE)
-    checked = (
-        latest.select("page_id", "url", array_text.alias("array_text"), parsed.alias("entries"))
-        .where(
-            guard(
-                F.col("array_text") == F.lit(""),
-                F.concat(F.lit("leaderboard page without its data array: "), F.col("url")),
-            )
-        )
-        .where(
-            guard(
-                ~is_object_array(F.col("array_text")),
-                F.concat(F.lit("leaderboard page with unreadable JSON: "), F.col("url")),
-            )
-        )
-    )
-    entries = checked.select(
+    read = strict(read_leaderboard_pages(latest_pages_of_kind(pages, LEADERBOARD_MARKER)))
+    return read.select(
         "page_id",
         url_param(F.col("url"), "year").cast("bigint").alias("season"),
         url_param(F.col("url"), "league").alias("league"),
         F.explode("entries").alias("e"),
-    )
-    unread = [
-        F.col(f"e.{m}").isNotNull() & F.col(f"e.{m}").try_cast("double").isNull()
-        for m in LEADERBOARD_METRICS
-    ]
-    message = F.concat(
-        F.lit("leaderboard entry with an unreadable number on page "),
-        F.col("page_id").cast("string"),
-        F.lit(": "),
-        F.to_json("e"),
-    )
-    return entries.where(guard(reduce(or_, unread), message)).select(
+    ).select(
         "page_id",
         "season",
         "league",

@@ -14,7 +14,7 @@ import pytest
 
 from dugout.session import build_session
 
-TABLES = ("pitch_events", "teams", "publisher_pages", "injury_payloads", "injury_tokens")
+TABLES = ("pitch_events", "teams", "publisher_pages", "incoming_pages", "injury_payloads", "injury_tokens")
 
 
 def data_dir(name: str) -> str:

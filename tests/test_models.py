@@ -7,8 +7,9 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from dugout.models import hits, volume
+from dugout.models import hits, pitch_types, volume
 from dugout.plans import jobs
+from dugout.tables import PITCH_KEY
 from tests.conftest import data_dir
 from tests.rows import pitch_rows
 
@@ -102,3 +103,39 @@ def test_volume_flags_missing_games_and_single_doubled_games(spark):
                 rows += [pitch] * (2 if d == 12 and g < 4 else 1)
     found = volume.daily_volume_anomalies(pitch_rows(spark, rows)).collect()
     assert {(r.game_date.day, r.flag, r.doubled_games) for r in found} == {(8, "partial", 0), (13, "doubled", 4)}
+
+
+def test_hidden_pitch_types_are_found_again(spark):
+    pitches = spark.read.parquet(f"{data_dir('sf0.01')}/pitch_events.parquet")
+    hidden = F.col("game_pk") % 10 == 0
+    masked = pitches.withColumn("pitch_type", F.when(~hidden, F.col("pitch_type")))
+    known = pitches.where(hidden).groupBy(*PITCH_KEY).agg(F.max("pitch_type").alias("known")).where("known is not null")
+    found = pitch_types.impute_pitch_types(masked)
+    judged = found.join(known, list(PITCH_KEY))
+    right, total = judged.agg(F.count_if(F.col("known") == F.col("predicted_type")), F.count("*")).first()
+    most_common = known.groupBy("known").count().agg(F.max("count")).first()[0]
+    assert total == known.count() >= 1000
+    assert right >= 1.4 * most_common
+    assert set(found.collect()) == set(pitch_types.impute_pitch_types(masked.repartition(7)).collect())
+
+
+def test_pitches_without_measurements_get_the_most_common_type(spark):
+    def pitch(number, kind, speed, **more):
+        return dict(game_pk=1, at_bat_number=1, pitch_number=number, game_date=date(2023, 5, 1), pitch_type=kind, release_speed=speed, **more)
+
+    rows = [pitch(i, "FF", 95.0 + i % 3) for i in range(30)] + [pitch(i, "CU", 78.0 + i % 3) for i in range(30, 50)]
+    rows += [
+        pitch(60, None, None),
+        pitch(61, None, float("nan")),
+        pitch(62, None, 79.0),
+        pitch(63, None, None, vy0=-115.0),  # about 78 miles per hour
+        pitch(64, None, 96.0, fetched_at=datetime(2029, 1, 1)),
+        pitch(64, None, 78.5),  # a newer download
+        pitch(1, None, 78.0),  # has a type in another row
+    ]
+    pitches = pitch_rows(spark, rows)
+    found = {r["pitch_number"]: r["predicted_type"] for r in pitch_types.impute_pitch_types(pitches).collect()}
+    assert found == {60: "FF", 61: "FF", 62: "CU", 63: "CU", 64: "CU"}
+    untyped = pitch_types.impute_pitch_types(pitches.withColumn("pitch_type", F.lit(None).cast("string")))
+    assert {r["predicted_type"] for r in untyped.collect()} == {None}
+    assert pitch_types.impute_pitch_types(pitches.limit(0)).count() == 0
