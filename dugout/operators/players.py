@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from dugout.functions.dates import to_day
-from dugout.operators.filters import filter_seasons
+from dugout.operators.filters import filter_seasons, regular_season
+from dugout.operators.versions import row_fingerprint
 from dugout.sources.injuries import FIRST_INJURY_SEASON, INJURY_SNAPSHOT_SQL
-from dugout.tables import HIT_EVENTS, PITCH_KEY
+from dugout.tables import HIT_EVENTS, IN_PLAY, PITCH_KEY
 
 # Results of a plate appearance that don't count as an at-bat.
 NOT_AT_BATS = ("walk", "hit_by_pitch", "sac_fly", "sac_bunt")
 
+# Pitch descriptions of a swing that missed, and of all swings.
+MISSES = ("swinging_strike", "swinging_strike_blocked")
+SWINGS = (*MISSES, "foul", "foul_tip", IN_PLAY)
+
 # Pitches per pitcher and game day, rest before it, and the load of its seven days.
 PITCHER_WORKLOAD_SQL = """
 WITH days AS (
@@ -67,6 +72,68 @@ GROUP BY g.game_pk, g.game_date, g.season, g.team
 """
 
 
+# Each pitcher's pitch types per season, every pitch by its newest download.
+PITCHER_ARSENALS_SQL = """
+WITH newest AS (
+  SELECT DISTINCT * FROM (
+    SELECT * FROM pitch_events
+    QUALIFY rank() OVER (PARTITION BY game_pk, at_bat_number, pitch_number ORDER BY fetched_at DESC) = 1
+  )
+), counted AS (
+  SELECT * FROM (
+    SELECT * FROM newest QUALIFY count(*) OVER (PARTITION BY game_pk, at_bat_number, pitch_number) = 1
+  ) WHERE game_type = 'R'
+)
+SELECT game_year AS season, pitcher, pitch_type, count(*) AS pitches,
+       count(*) / sum(count(*)) OVER (PARTITION BY game_year, pitcher) AS share,
+       avg(release_speed) AS avg_speed, avg(release_spin_rate) AS avg_spin,
+       count(*) FILTER (WHERE description IN ('swinging_strike', 'swinging_strike_blocked'))
+         / nullif(count(*) FILTER (WHERE description IN ('swinging_strike', 'swinging_strike_blocked',
+                                                         'foul', 'foul_tip', 'hit_into_play')), 0) AS whiff_rate
+FROM counted GROUP BY game_year, pitcher, pitch_type
+"""
+
+
+def pitcher_arsenals(pitches: DataFrame) -> DataFrame:
+    """Per season, pitcher and pitch type: pitches, their share, mean speed and spin, and misses per swing.
+
+    Regular-season pitches count once, by their newest download; one whose newest download
+    holds different rows is left out (``versions.conflicting_versions`` lists these).
+    """
+    used = ["game_type", "game_year", "pitcher", "pitch_type", "release_speed", "release_spin_rate", "description"]
+    values = row_fingerprint([c for c in pitches.columns if c not in PITCH_KEY]).alias("values")
+    versions = pitches.select(*PITCH_KEY, "fetched_at", values, *used)
+    # Of the newest rows, one aggregate finds the greatest fingerprint, the other the smallest.
+    newest = versions.groupBy(*PITCH_KEY).agg(
+        F.max(F.struct("fetched_at", "values", *used)).alias("high"),
+        F.max(F.struct("fetched_at", F.bitwise_not("values").alias("inverted"))).alias("low"),
+    )
+    counted = newest.where(F.col("high.values") == F.bitwise_not("low.inverted")).select("high.*")
+    missed = F.col("description").isin(*MISSES)
+    swung = F.col("description").isin(*SWINGS)
+    arsenal = (
+        regular_season(counted)
+        .groupBy(F.col("game_year").alias("season"), "pitcher", "pitch_type")
+        .agg(
+            F.count(F.lit(1)).alias("pitches"),
+            F.avg("release_speed").alias("avg_speed"),
+            F.avg("release_spin_rate").alias("avg_spin"),
+            F.try_divide(F.count_if(missed), F.count_if(swung)).alias("whiff_rate"),
+        )
+    )
+    total = F.sum("pitches").over(Window.partitionBy("season", "pitcher"))
+    return arsenal.select(
+        "season",
+        "pitcher",
+        "pitch_type",
+        "pitches",
+        (F.col("pitches") / total).alias("share"),
+        "avg_speed",
+        "avg_spin",
+        "whiff_rate",
+    )
+
+
 def pitcher_workload(pitches: DataFrame) -> DataFrame:
     """Per pitcher and game day: pitches, days since the previous outing, pitches of seven days.
 

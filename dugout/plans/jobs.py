@@ -19,9 +19,9 @@ from dugout import tables
 from dugout.functions.columns import sanitize_column_names as _sanitize
 from dugout.functions.dates import auditable_season_bounds
 from dugout.models import hits, pitch_types, volume
-from dugout.operators import approx, counts, duplicates, filters, players, validation, versions
+from dugout.operators import approx, corrections, counts, duplicates, filters, players, validation, versions
 from dugout.operators.dimensions import team_leagues
-from dugout.plans import audits, coverage, daily, loads, snapshots
+from dugout.plans import audits, coverage, daily, figures, loads, snapshots
 from dugout.session import new_run_dir
 from dugout.sinks.partitioned import read_stored
 from dugout.sinks.published import publish, read_published, restore_previous, view_in
@@ -124,6 +124,23 @@ def sanitize_column_names(spark: SparkSession, root: str) -> DataFrame:
     return _sanitize(_pitches(spark, root))
 
 
+def pitch_correction_log(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """What changed in pitches after their first download; downloads left out are stored and counted."""
+    changed = corrections.changed_downloads(_pitches(spark, root))
+    view = _view(spark, warehouse, "pitch_correction_log", "ambiguous_downloads")
+    left_out = publish(corrections.ambiguous_downloads(changed), view, allow_empty=True)
+    log.warning("downloads left out of the correction log: %d", left_out.count())
+    return corrections.correction_log(changed)
+
+
+def pitcher_arsenals(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """What each pitcher throws in a season; pitches left out are stored and counted."""
+    view = _view(spark, warehouse, "pitcher_arsenals", "conflicting_pitches")
+    left_out = publish(versions.conflicting_versions(_pitches(spark, root)), view, allow_empty=True)
+    log.warning("pitches left out of the arsenals: %d", left_out.count())
+    return players.pitcher_arsenals(_pitches(spark, root))
+
+
 def pitcher_workload(spark: SparkSession, root: str) -> DataFrame:
     """Per pitcher and game day: pitches, days of rest before it, pitches of the last seven days."""
     return players.pitcher_workload(_pitches(spark, root))
@@ -485,11 +502,24 @@ def reconcile_pitch_totals_full(spark: SparkSession, root: str) -> DataFrame:
     return _totals(spark, root, "full")
 
 
+def _all_pages(spark: SparkSession, root: str) -> DataFrame:
+    return tables.publisher_pages(spark, root).unionByName(tables.read_table(spark, root, "incoming_pages"))
+
+
+def load_publisher_figures(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Store the figures of each address's newest usable page, and which pages were passed over."""
+    warehouse = _warehouse(spark, warehouse, "load_publisher_figures")
+    return figures.load_publisher_figures(
+        _all_pages(spark, root),
+        view_in(spark, warehouse, "publisher_figures"),
+        view_in(spark, warehouse, "pages_passed_over"),
+    )
+
+
 def publisher_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per season and league, whether the published figures that the audits need can be read."""
-    pages = tables.publisher_pages(spark, root).unionByName(tables.read_table(spark, root, "incoming_pages"))
     return coverage.publisher_coverage(
-        pages, _pitches(spark, root), team_leagues(tables.teams(spark, root))
+        _all_pages(spark, root), _pitches(spark, root), team_leagues(tables.teams(spark, root))
     )
 
 

@@ -236,7 +236,7 @@ def read_totals_pages(pages: DataFrame) -> DataFrame:
         "problem", F.when(F.exists("totals", is_bad), F.lit("with an unreadable totals row"))
     )
     read = read_first_tables(pages).withColumn("totals", F.transform("rows", total))
-    return read.select("page_id", "url", "totals", problem.alias("problem"))
+    return read.select("page_id", "url", "fetched_at", "totals", problem.alias("problem"))
 
 
 def parse_totals_table(pages: DataFrame) -> DataFrame:
@@ -249,7 +249,7 @@ def parse_totals_table(pages: DataFrame) -> DataFrame:
     return read.select("page_id", F.inline("totals"))
 
 
-def _whole_id(text: Column) -> Column:
+def whole_id(text: Column) -> Column:
     """A whole-number id from text such as '500001', '500001.0'; null otherwise."""
     as_double = text.try_cast("double")
     return F.coalesce(
@@ -271,11 +271,15 @@ def read_leaderboard_pages(pages: DataFrame) -> DataFrame:
         F.when(F.col("array_text") == "", F.lit("without its data array"))
         .when(~is_object_array(F.col("array_text")), F.lit("with unreadable JSON"))
         .when(F.exists("entries", has_unread_number), F.lit("with an unreadable number"))
+        .when(
+            (F.size("entries") > 0) & url_param(F.col("url"), "year").try_cast("bigint").isNull(),
+            F.lit("without a season in its address"),
+        )
     )
     return (
-        pages.select("page_id", "url", array_text.alias("array_text"))
+        pages.select("page_id", "url", "fetched_at", array_text.alias("array_text"))
         .withColumn("entries", F.from_json("array_text", LEADERBOARD_ARRAY_TYPE))
-        .select("page_id", "url", "entries", problem.alias("problem"))
+        .select("page_id", "url", "fetched_at", "entries", problem.alias("problem"))
     )
 
 
@@ -297,7 +301,7 @@ def parse_leaderboard_data(pages: DataFrame) -> DataFrame:
         "page_id",
         "season",
         "league",
-        _whole_id(F.col("e.player_id")).alias("player_id"),
+        whole_id(F.col("e.player_id")).alias("player_id"),
         F.col("e.player_name").alias("player_name"),
         *[F.col(f"e.{m}").try_cast("double").alias(m) for m in LEADERBOARD_METRICS],
     )
