@@ -180,6 +180,25 @@ def test_merge_handles_keys_moving_to_another_day(spark, scratch):
     assert "PartitionFilters: [isnotnull(game_bucket" in plan
 
 
+def test_merging_some_days_rewrites_little_of_the_keyed_table(spark, scratch):
+    """Games that follow each other share a bucket; reading the table moves no whole rows."""
+    def files():
+        return {(folder, name) for folder, _, names in os.walk(path) for name in names if name.startswith("part-")}
+
+    def pitches(games, fetched):
+        key = dict(at_bat_number=1, pitch_number=1, game_date=date(2023, 4, 1), fetched_at=datetime(2023, 4, fetched))
+        return pitch_rows(spark, [{**key, "game_pk": g} for g in games])
+
+    path = f"{scratch}/keyed"
+    loads.merge_into_keyed(spark, pitches(range(700_000, 705_000, 50), 2), path)
+    before = files()
+    loads.merge_into_keyed(spark, pitches([700_000, 700_050, 700_100, 700_101], 5), path)
+    assert len(before - files()) == 1
+    table = loads.read_keyed(spark, path)
+    assert table.count() == 101 and table.where("day(fetched_at) = 5").count() == 4
+    assert "Exchange" not in table._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_merge_that_stops_midway_loses_no_keys(spark, scratch, monkeypatch):
     def pitches(games, fetched):
         key = dict(at_bat_number=1, pitch_number=1, game_date=date(2023, 4, 1), fetched_at=datetime(2023, 4, fetched))
