@@ -54,9 +54,9 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType = STORED_PI
 
     Empty when there is no table. Columns that only some loads brought are null elsewhere.
     """
-    if stored_columns(spark, path) is None:
+    stored = _stored_files(spark, path, merge_schema=True)
+    if stored is None:
         return spark.createDataFrame([], schema)
-    stored = spark.read.option("mergeSchema", "true").parquet(path)
     known = [
         (F.col(f.name) if f.name in stored.columns else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in schema.fields
@@ -64,18 +64,27 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType = STORED_PI
     return stored.select(*known, *[c for c in stored.columns if c not in schema.fieldNames()])
 
 
-def stored_columns(spark: SparkSession, path: str) -> list[str] | None:
-    """Column names of the stored table, or None when it does not exist yet or holds no files."""
+def _stored_files(spark: SparkSession, path: str, merge_schema: bool) -> DataFrame | None:
+    """The stored table as it is, or None when it does not exist yet or holds no files.
+
+    Every call lists all of the table's folders, which takes long where there are many days.
+    """
     if not path_exists(spark, path):
         return None
     try:
-        return spark.read.parquet(path).columns
+        return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
     except AnalysisException as exc:
         if "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
 
 
+def stored_columns(spark: SparkSession, path: str) -> list[str] | None:
+    """Column names of the stored table, or None when it does not exist yet or holds no files."""
+    stored = _stored_files(spark, path, merge_schema=False)
+    return None if stored is None else stored.columns
+
+
 def _clustered(batch: DataFrame, partition_column: str) -> DataFrame:
     """Group rows by day before writing so each day gets few, large files.
 
