@@ -1,25 +1,29 @@
-"""Byte-level BPE encoding and decoding with Spark's higher-order functions.
+"""Byte-level BPE encoding and decoding of texts in Arrow batches.
 
 A text is cut into pieces by the vocabulary's split pattern, and each piece is
 encoded separately: starting from its bytes, the neighbouring pair whose joined
 bytes have the lowest rank is merged until no joined pair is in the vocabulary.
 
-Most of a corpus consists of few distinct pieces, so the most frequent ones are
-encoded once and looked up; the remaining pieces run through the same merges
-where they stand. Bytes are held as strings of the characters U+0000 to U+00FF,
-one for each byte, since Spark's string functions then apply to them.
+Most of a corpus consists of few distinct pieces, so a task merges each piece
+once and remembers its ids; texts are then put together from them as arrays.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
+from itertools import chain, pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm.text import let
 from dugout.tables import read_table
 
 # How the vocabulary's texts are cut into pieces. (?U) gives \s its Unicode meaning.
@@ -27,14 +31,11 @@ SPLIT_PATTERN = (
     r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
-# Frequent pieces that are encoded once; at about 60 bytes each, some 24 MB.
+# Pieces whose ids a task remembers, some 60 MB; beyond it, it starts anew.
 MAX_FREQUENT_PIECES = 400_000
 
-# Tasks that encode the frequent pieces.
-ENCODING_TASKS = 64
-
-# Names a look-up value while a column is computed from it.
-HELD = "__held_value"
+# Pieces or ids that are worked on at once, unless a single text has more.
+PART_VALUES = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -44,61 +45,15 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
-def slot_of(key: Column, slots: int) -> Column:
-    return (F.crc32(key) % slots).cast("int")
-
-
-def lookup_table(known: DataFrame, slots: int) -> DataFrame:
-    """Rows (key, value) as one value: an array of small maps, addressed by a hash of the key.
-
-    Spark looks a key up by scanning a map, so one large map would be slow.
-    """
-    filled = known.groupBy(slot_of(F.col("key"), slots).alias("slot")).agg(
-        F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("entries")
-    )
-    every = known.sparkSession.range(slots).select(F.col("id").cast("int").alias("slot"))
-    listed = F.collect_list(F.struct("slot", "entries"))
-    ordered = F.array_sort(listed, lambda a, b: a["slot"] - b["slot"])
-    table = F.transform(ordered, lambda s: s["entries"])
-    return every.join(filled, "slot", "left").agg(table.alias("table"))
-
-
-def look_up(table: Column, key: Column) -> Column:
-    """The key's value in a ``lookup_table``, or null."""
-    return F.try_element_at(F.get(table, slot_of(key, F.size(table))), key)
-
-
 @dataclass(frozen=True)
 class Vocabulary:
-    """A vocabulary's ranks (the rank is the token's id) as values of a query.
+    """Byte strings and their ranks, sent to every executor. The rank is the token's id."""
 
-    Each is one row: ``ranks`` finds the rank of a byte string, ``names`` holds
-    the byte string of each id.
-    """
-
-    ranks: DataFrame
-    names: DataFrame
+    ranks: Broadcast[dict[bytes, int]]
 
     @staticmethod
     def of(spark: SparkSession, ranks: dict[bytes, int]) -> Vocabulary:
-        rows = [(data.decode("latin-1"), rank) for data, rank in ranks.items()]
-        known = spark.createDataFrame(rows, "key string, value int")
-        listed = F.array_sort(F.collect_list(F.struct("value", "key")))
-        ids = spark.range(max(ranks.values(), default=0) + 1).select(
-            F.col("id").cast("int").alias("value")
-        )
-        names = ids.join(known, "value", "left").agg(F.transform(listed, lambda r: r["key"]))
-        return Vocabulary(lookup_table(known, len(rows) + 1), names)
-
-
-def with_value(df: DataFrame, one_row: DataFrame, result: str, body) -> DataFrame:
-    """Add column ``result``: ``body`` over the single value of ``one_row``.
-
-    Two steps, since a subquery can't stand inside a higher-order function; the
-    optimizer joins them, so the value is never copied into the rows.
-    """
-    held = df.select("*", one_row.scalar().alias(HELD))
-    return held.withColumn(result, let(F.col(HELD), body)).drop(HELD)
+        return Vocabulary(spark.sparkContext.broadcast(ranks))
 
 
 def pieces(text: Column) -> Column:
@@ -106,77 +61,61 @@ def pieces(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SPLIT_PATTERN), F.lit(0))
 
 
-def encode_piece(piece: Column, ranks: Column) -> Column:
-    """Token ids of one piece, by folding the merges in ``ranks`` over its bytes.
+def encode_piece(data: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Token ids of one piece.
 
-    The fold's state holds the parts and the rank of each neighbouring pair
-    (null: not in the vocabulary). A step joins the first pair of lowest rank
-    and looks up only the two pairs that this changes.
+    Parts are held by where they start and end. The heap brings the pair of lowest rank,
+    the first of equal ones; pairs whose parts have changed since are passed over.
     """
-
-    def merge(state: Column, at: Column) -> Column:
-        """Join the parts ``at`` and ``at + 1``, counted from 1."""
-        parts, pairs = state["parts"], state["pairs"]
-
-        def around(joined: Column) -> Column:
-            left, right = F.get(parts, at - 2), F.get(parts, at + 1)
-            before = F.when(at > 1, F.array(look_up(ranks, F.concat(left, joined))))
-            after = F.when(at < F.size(pairs), F.array(look_up(ranks, F.concat(joined, right))))
-            nothing = F.slice(pairs, 1, 0)
-            return F.struct(
-                F.concat(
-                    F.slice(parts, F.lit(1), at - 1),
-                    F.array(joined),
-                    F.slice(parts, at + 2, F.size(parts)),
-                ).alias("parts"),
-                F.concat(
-                    F.slice(pairs, F.lit(1), F.greatest(at - 2, F.lit(0))),
-                    F.coalesce(before, nothing),
-                    F.coalesce(after, nothing),
-                    F.slice(pairs, at + 2, F.size(pairs)),
-                ).alias("pairs"),
-            )
-
-        return let(F.concat(F.get(parts, at - 1), F.get(parts, at)), around)
-
-    def step(state: Column) -> Column:
-        lowest = F.array_position(state["pairs"], F.array_min(state["pairs"])).cast("int")
-        return let(lowest, lambda at: F.when(at.isNull(), state).otherwise(merge(state, at)))
-
-    def fold(data: Column) -> Column:
-        single = F.transform(
-            F.sequence(F.lit(1), F.length(data)), lambda i: F.substr(data, i, F.lit(1))
-        )
-        pairs = F.transform(
-            F.sequence(F.lit(1), F.length(data) - 1),
-            lambda i: look_up(ranks, F.substr(data, i, F.lit(2))),
-        )
-        start = F.struct(single.alias("parts"), pairs.alias("pairs"))
-        steps = F.sequence(F.lit(2), F.length(data))
-        return F.aggregate(
-            steps,
-            start,
-            lambda state, _: step(state),
-            lambda end: F.transform(end["parts"], lambda part: look_up(ranks, part)),
-        )
-
-    def whole_or_fold(data: Column) -> Column:
-        return let(
-            look_up(ranks, data),
-            lambda rank: F.when(rank.isNotNull(), F.array(rank)).otherwise(fold(data)),
-        )
-
-    return let(F.decode(F.encode(piece, "UTF-8"), "ISO-8859-1"), whole_or_fold)
-
-
-def frequent_pieces(
-    docs: DataFrame, vocabulary: Vocabulary, limit: int = MAX_FREQUENT_PIECES
-) -> DataFrame:
-    """The most frequent pieces of all texts (key) with their token ids (value)."""
-    counted = docs.select(F.explode(pieces(F.col("text"))).alias("key")).groupBy("key").count()
-    top = counted.orderBy(F.desc("count"), "key").limit(limit).select("key")
-    # A limit leaves its rows in one task; spread them before the merges.
-    return with_value(top.repartition(ENCODING_TASKS, "key"), vocabulary.ranks, "value", lambda ranks: encode_piece(F.col("key"), ranks))
+    if data in ranks:
+        return [ranks[data]]
+    size = len(data)
+    ends, before = list(range(1, size + 1)), list(range(-1, size))
+    pairs = [(ranks[pair], i, i + 2) for i in range(size - 1) if (pair := data[i : i + 2]) in ranks]
+    heapify(pairs)
+    while pairs:
+        _, start, end = heappop(pairs)
+        middle = ends[start]
+        if not 0 < middle < end or ends[middle] != end:
+            continue
+        ends[start], ends[middle], before[end] = end, 0, start
+        for left in (before[start], start):
+            if left >= 0 and ends[left] < size:
+                right = ends[ends[left]]
+                if (rank := ranks.get(data[left:right])) is not None:
+                    heappush(pairs, (rank, left, right))
+    ids, start = [], 0
+    while start < size:
+        ids.append(ranks[data[start : ends[start]]])
+        start = ends[start]
+    return ids
+
+
+def bounds(sizes: np.ndarray) -> np.ndarray:
+    """Where stretches of these sizes begin, one after another, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+
+
+def in_parts(lists: pa.ListArray, work: Callable[[pa.ListArray], pa.Array]) -> pa.Array:
+    """``work`` over a few lists after another, so that memory doesn't grow with a batch's texts."""
+    part = bounds(lengths(lists))[:-1] // PART_VALUES
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(lists)]
+    return pa.concat_arrays([work(lists[a:b]) for a, b in pairwise(cuts)])
+
+
+def lengths(lists: pa.ListArray) -> np.ndarray:
+    return lists.value_lengths().to_numpy(zero_copy_only=False)
+
+
+def joined_ids(texts: pa.ListArray, ids_of: list[list[int]], which: np.ndarray) -> pa.ListArray:
+    """The ids of each text's pieces in a row; ``which`` says where in ``ids_of`` each piece's are."""
+    sizes = np.fromiter(map(len, ids_of), np.int64, len(ids_of))
+    ids = np.fromiter(chain.from_iterable(ids_of), np.int32, sizes.sum())
+    taken = sizes[which]
+    ends = bounds(taken)
+    at = np.repeat(bounds(sizes)[which] - ends[:-1], taken) + np.arange(ends[-1])
+    texts_end = ends[bounds(lengths(texts))]
+    return pa.ListArray.from_arrays(pa.array(texts_end, pa.int32()), pa.array(ids[at]))
 
 
 def encode(
@@ -185,41 +124,71 @@ def encode(
     """Add ``ids``, the token ids of ``text``, to every row of ``docs``.
 
     Null and empty texts get an empty list. The result doesn't depend on
-    ``frequent``, which only says how many pieces are looked up.
+    ``frequent``, which only says how many pieces a task remembers.
     """
-    known = lookup_table(frequent_pieces(docs, vocabulary, frequent), frequent)
-    both = known.select(
-        F.struct(F.col("table").alias("known"), vocabulary.ranks.scalar().alias("ranks"))
-    )
+    shared = vocabulary.ranks
+
+    @F.arrow_udf("array<int>")
+    def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        ranks, known = shared.value, {}
 
-    def ids_of(tables: Column) -> Column:
-        return F.flatten(
-            F.transform(
-                pieces(F.col("text")),
-                lambda p: F.coalesce(look_up(tables["known"], p), encode_piece(p, tables["ranks"])),
-            )
-        )
+        def encoded(texts: pa.ListArray) -> pa.ListArray:
+            distinct = texts.flatten().dictionary_encode()
+            if len(known) > frequent:
+                known.clear()
+            found = []
+            for piece in distinct.dictionary.to_pylist():
+                if piece not in known:
+                    known[piece] = encode_piece(piece.encode(), ranks)
+                found.append(known[piece])
+            return joined_ids(texts, found, distinct.indices.to_numpy(zero_copy_only=False))
 
-    return with_value(docs, both, "ids", ids_of)
+        for texts in batches:
+            yield in_parts(texts, encoded)
+
+    return docs.withColumn("ids", ids_of(pieces(F.col("text"))))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, result: str = "decoded") -> DataFrame:
     """Add the bytes that ``ids`` stand for: their byte strings, one after another."""
+    shared = vocabulary.ranks
+
+    @F.arrow_udf("binary")
+    def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        names = [b""] * (max(shared.value.values(), default=-1) + 1)
+        for data, rank in shared.value.items():
+            names[rank] = data
+        table = pa.array(names, pa.binary())
+
+        def decoded(texts: pa.ListArray) -> pa.Array:
+            found = table.take(texts.flatten())
+            sizes = pc.binary_length(found).to_numpy(zero_copy_only=False)
+            return cut(found.buffers()[2] or b"", bounds(sizes)[bounds(lengths(texts))])
 
-    def joined(names: Column) -> Column:
-        parts = F.transform(F.col("ids"), lambda i: F.get(names, i))
-        return F.encode(F.array_join(parts, ""), "ISO-8859-1")
+        for texts in batches:
+            yield in_parts(texts, decoded)
 
-    return with_value(encoded, vocabulary.names, result, joined)
+    return encoded.withColumn(result, joined("ids"))
+
+
+def cut(data: bytes | pa.Buffer, ends: np.ndarray) -> pa.Array:
+    """``data`` cut at ``ends``, which begin with 0."""
+    offsets = pa.py_buffer(ends.astype(np.int32).tobytes())
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, offsets, pa.py_buffer(data)])
 
 
 def little_endian(ids: Column) -> Column:
     """Token ids as unsigned 32-bit integers, lowest byte first."""
 
-    def four_bytes(i: Column) -> Column:
-        return F.concat(*[F.char(F.shiftright(i, 8 * k).bitwiseAND(F.lit(255))) for k in range(4)])
+    def bytes_of(texts: pa.ListArray) -> pa.Array:
+        data = texts.flatten().to_numpy(zero_copy_only=False).astype("<u4").tobytes()
+        return cut(data, 4 * bounds(lengths(texts)))
+
+    @F.arrow_udf("binary")
+    def packed(texts: pa.Array) -> pa.Array:
+        return in_parts(texts, bytes_of)
 
-    return F.encode(F.array_join(F.transform(ids, four_bytes), ""), "ISO-8859-1")
+    return packed(ids)
 
 
 def token_digests(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import tiktoken
 from tokenizers import Tokenizer
@@ -34,6 +35,18 @@ def test_ids_equal_those_of_the_library_and_decode_to_the_text(spark):
         assert bytes(row["decoded"]) == text.encode()
 
 
+def test_a_long_unbroken_run_is_encoded_in_reasonable_time(spark):
+    ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    library = tiktoken.Encoding("test", pat_str=r"\p{L}+", mergeable_ranks=ranks, special_tokens={})
+    # Made-up text without a space, 40,000 letters long.
+    run = "".join(chr(97 + i * i % 1009 % 26) for i in range(40_000))
+    vocabulary = byte_pairs.Vocabulary.of(spark, ranks)
+    start = time.monotonic()
+    row = byte_pairs.encode(spark.createDataFrame([(run,)], "text string"), vocabulary).first()
+    assert time.monotonic() - start < 30
+    assert row["ids"] == library.encode_ordinary(run)
+
+
 def test_counts_equal_those_of_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
