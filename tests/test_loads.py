@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -180,6 +180,18 @@ def test_merge_handles_keys_moving_to_another_day(spark, scratch):
     assert "PartitionFilters: [isnotnull(game_bucket" in plan
 
 
+def test_reading_the_stored_table_lists_its_days_once(spark, scratch):
+    """Folders of many days are listed by a job; another one compares the files' columns."""
+    days = [date(2023, 4, 1) + timedelta(days=n) for n in range(40)]
+    landed = pitch_rows(spark, [dict(game_pk=n, at_bat_number=1, pitch_number=1, game_date=d) for n, d in enumerate(days)])
+    loads.load_pitch_days(spark, landed, scratch)
+    spark.sparkContext.setJobGroup("stored", "reading the stored table")
+    stored = read_stored(spark, scratch)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("stored")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) <= 2 and stored.count() == 40
+
+
 def test_merging_some_days_rewrites_little_of_the_keyed_table(spark, scratch):
     """Games that follow each other share a bucket; reading the table moves no whole rows."""
     def files():
