@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -96,21 +97,21 @@ def bounds(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
 
 
-def in_parts(lists: pa.ListArray, work: Callable[[pa.ListArray], pa.Array]) -> pa.Array:
-    """``work`` over a few lists after another, so that memory doesn't grow with a batch's texts."""
+def in_parts(lists: pa.ListArray) -> Iterator[pa.ListArray]:
+    """A few lists after another, so that results needn't be held for a whole batch of texts."""
     part = bounds(lengths(lists))[:-1] // PART_VALUES
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(lists)]
-    return pa.concat_arrays([work(lists[a:b]) for a, b in pairwise(cuts)])
+    return (lists[a:b] for a, b in pairwise(cuts))
 
 
 def lengths(lists: pa.ListArray) -> np.ndarray:
     return lists.value_lengths().to_numpy(zero_copy_only=False)
 
 
-def joined_ids(texts: pa.ListArray, ids_of: list[list[int]], which: np.ndarray) -> pa.ListArray:
+def joined_ids(texts: pa.ListArray, ids_of: list[bytes], which: np.ndarray) -> pa.ListArray:
     """The ids of each text's pieces in a row; ``which`` says where in ``ids_of`` each piece's are."""
-    sizes = np.fromiter(map(len, ids_of), np.int64, len(ids_of))
-    ids = np.fromiter(chain.from_iterable(ids_of), np.int32, sizes.sum())
+    sizes = np.fromiter(map(len, ids_of), np.int64, len(ids_of)) // 4
+    ids = np.frombuffer(b"".join(ids_of), np.int32)
     taken = sizes[which]
     ends = bounds(taken)
     at = np.repeat(bounds(sizes)[which] - ends[:-1], taken) + np.arange(ends[-1])
@@ -139,36 +140,48 @@ def encode(
             found = []
             for piece in distinct.dictionary.to_pylist():
                 if piece not in known:
-                    known[piece] = encode_piece(piece.encode(), ranks)
+                    known[piece] = array("i", encode_piece(piece.encode(), ranks)).tobytes()
                 found.append(known[piece])
             return joined_ids(texts, found, distinct.indices.to_numpy(zero_copy_only=False))
 
         for texts in batches:
-            yield in_parts(texts, encoded)
+            yield from map(encoded, in_parts(texts))
 
     return docs.withColumn("ids", ids_of(pieces(F.col("text"))))
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary, result: str = "decoded") -> DataFrame:
-    """Add the bytes that ``ids`` stand for: their byte strings, one after another."""
+def decode(
+    encoded: DataFrame, vocabulary: Vocabulary, result: str = "decoded", packed: str | None = None
+) -> DataFrame:
+    """Add the bytes that ``ids`` stand for: their byte strings, one after another.
+
+    With ``packed``, a column of that name holds the ids themselves as unsigned 32-bit
+    integers, lowest byte first. Both are made where the ids are, which go to Python once.
+    """
     shared = vocabulary.ranks
+    names = [result, packed] if packed else [result]
 
-    @F.arrow_udf("binary")
-    def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        names = [b""] * (max(shared.value.values(), default=-1) + 1)
+    @F.arrow_udf(", ".join(f"`{name}` binary" for name in names))
+    def byte_forms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokens = [b""] * (max(shared.value.values(), default=-1) + 1)
         for data, rank in shared.value.items():
-            names[rank] = data
-        table = pa.array(names, pa.binary())
+            tokens[rank] = data
+        table = pa.array(tokens, pa.binary())
 
-        def decoded(texts: pa.ListArray) -> pa.Array:
+        def forms(texts: pa.ListArray) -> pa.StructArray:
             found = table.take(texts.flatten())
             sizes = pc.binary_length(found).to_numpy(zero_copy_only=False)
-            return cut(found.buffers()[2] or b"", bounds(sizes)[bounds(lengths(texts))])
+            columns = [cut(found.buffers()[2] or b"", bounds(sizes)[bounds(lengths(texts))])]
+            if packed:
+                columns.append(little_endian(texts))
+            return pa.StructArray.from_arrays(columns, names)
 
         for texts in batches:
-            yield in_parts(texts, decoded)
+            yield from map(forms, in_parts(texts))
 
-    return encoded.withColumn(result, joined("ids"))
+    forms = F.col("byte_forms")
+    added = encoded.withColumn("byte_forms", byte_forms("ids"))
+    return added.withColumns({name: forms[name] for name in names}).drop("byte_forms")
 
 
 def cut(data: bytes | pa.Buffer, ends: np.ndarray) -> pa.Array:
@@ -177,27 +190,19 @@ def cut(data: bytes | pa.Buffer, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, offsets, pa.py_buffer(data)])
 
 
-def little_endian(ids: Column) -> Column:
-    """Token ids as unsigned 32-bit integers, lowest byte first."""
-
-    def bytes_of(texts: pa.ListArray) -> pa.Array:
-        data = texts.flatten().to_numpy(zero_copy_only=False).astype("<u4").tobytes()
-        return cut(data, 4 * bounds(lengths(texts)))
-
-    @F.arrow_udf("binary")
-    def packed(texts: pa.Array) -> pa.Array:
-        return in_parts(texts, bytes_of)
-
-    return packed(ids)
+def little_endian(texts: pa.ListArray) -> pa.Array:
+    """Each text's token ids as unsigned 32-bit integers, lowest byte first."""
+    data = texts.flatten().to_numpy(zero_copy_only=False).astype("<u4").tobytes()
+    return cut(data, 4 * bounds(lengths(texts)))
 
 
 def token_digests(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per document: number of tokens and SHA-256 of its ids and of the decoded bytes."""
     encoded = encode(docs.select("doc_id", "text"), vocabulary)
-    return decode(encoded, vocabulary).select(
+    return decode(encoded, vocabulary, packed="packed").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(little_endian(F.col("ids")), 256).alias("ids_sha256"),
+        F.sha2("packed", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

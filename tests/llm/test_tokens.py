@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import struct
 import time
 
 import tiktoken
@@ -35,6 +37,17 @@ def test_ids_equal_those_of_the_library_and_decode_to_the_text(spark):
         assert bytes(row["decoded"]) == text.encode()
 
 
+def test_digests_send_the_ids_to_python_once(spark):
+    """Each further Python step would hold a batch of ids in a process of its own."""
+    ranks = {bytes([i]): i for i in range(256)} | {b"ab": 70_000}
+    texts = spark.createDataFrame([(1, "abc"), (2, None)], "doc_id long, text string")
+    digests = byte_pairs.token_digests(texts, byte_pairs.Vocabulary.of(spark, ranks))
+    plan = digests._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 2
+    sha = [hashlib.sha256(data).hexdigest() for data in (struct.pack("<2I", 70_000, 99), b"abc", b"")]
+    assert sorted(map(tuple, digests.collect())) == [(1, 2, sha[0], sha[1]), (2, 0, sha[2], sha[2])]
+
+
 def test_a_long_unbroken_run_is_encoded_in_reasonable_time(spark):
     ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     library = tiktoken.Encoding("test", pat_str=r"\p{L}+", mergeable_ranks=ranks, special_tokens={})
