@@ -11,8 +11,10 @@ committed micro-batch ended: nothing is lost and nothing applied twice.
   (day, game type, game); every micro-batch writes the groups it changed to
   its own epoch folder (rewritten whole on retry), and the current counts
   are the newest update of each game, rolled up per day.
-* ``duplicate_key_monitor`` - running row counts per pitch key; each
-  micro-batch writes the keys that are duplicated after it as alerts.
+* ``duplicate_key_monitor`` - each micro-batch writes those of its pitch keys
+  that are duplicated after it as alerts, with their row counts so far. The
+  keys landed so far are files beside the stream's progress, one folder per
+  micro-batch, so that no executor has to hold all of them in memory.
 * ``latest_pitch_upsert`` - every micro-batch is merged into the keyed
   table (newer versions replace, new keys insert); merging is idempotent.
 """
@@ -24,7 +26,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from dugout.functions.columns import sanitize_column_names
 from dugout.functions.dates import to_day
@@ -146,19 +148,43 @@ def current_daily_counts(spark: SparkSession, updates_dir: str) -> DataFrame:
 def duplicate_key_monitor(
     stream: DataFrame, alerts_dir: str, checkpoint: str, available_now: bool = True, wait: bool = True
 ) -> StreamingQuery:
-    """Alert on pitch keys held by more than one landed row, as soon as the second lands."""
-    per_key = stream.groupBy(*PITCH_KEY).agg(
+    """Alert on pitch keys held by more than one landed row, as soon as the second lands.
+
+    The landed keys are kept in ``checkpoint``. One that holds a state store, as earlier versions
+    wrote it, can't be continued: start with new folders, and all landed files are read again.
+    """
+    if path_exists(stream.sparkSession, f"{checkpoint}/state"):
+        raise ValueError(f"{checkpoint} keeps its counts in a state store; start with new folders")
+    keys_dir = f"{checkpoint}/landed_keys"
+    write_keys, write_alerts = _epoch_writer(keys_dir), _epoch_writer(alerts_dir)
+
+    def alert(batch: DataFrame, epoch_id: int) -> None:
+        write_keys(batch, epoch_id)
+        write_alerts(_duplicated_after(batch, keys_dir, epoch_id), epoch_id)
+
+    keys = stream.select(*PITCH_KEY, "fetched_at")
+    writer = keys.writeStream.option("checkpointLocation", checkpoint).foreachBatch(alert)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return _run(writer.start(), wait and available_now)
+
+
+def _duplicated_after(batch: DataFrame, keys_dir: str, epoch_id: int) -> DataFrame:
+    """The micro-batch's keys held by more than one row landed so far, with all their rows counted."""
+    schema = StructType([*batch.schema, StructField("epoch", LongType())])
+    keys = batch.sparkSession.read.schema(schema).parquet(keys_dir)
+    landed = keys.where(F.col("epoch") == epoch_id)
+    if epoch_id > 0:
+        # Earlier rows matter only for games that landed again: a few ids beside their pitches.
+        games = F.broadcast(landed.select(F.col("game_pk").alias("landed_game")).distinct())
+        same_game = F.col("game_pk").eqNullSafe(F.col("landed_game"))
+        landed = landed.unionByName(keys.where(F.col("epoch") < epoch_id).join(games, same_game, "left_semi"))
+    totals = landed.groupBy(*PITCH_KEY).agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),
+        F.max("epoch").alias("newest"),
     )
-    writer = (
-        per_key.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_epoch_writer(alerts_dir, lambda b: b.where(F.col("rows") > 1)))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return _run(writer.start(), wait and available_now)
+    return totals.where((F.col("rows") > 1) & (F.col("newest") == epoch_id)).drop("newest")
 
 
 def current_duplicate_keys(spark: SparkSession, alerts_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import time
 from collections import Counter
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from dugout.operators.counts import daily_pitch_counts
@@ -106,3 +107,25 @@ def test_restarted_streams_match_batch_results(spark, scratch):
 
     upserted = streams.read_upserted_pitches(spark, paths["upsert"][0])
     assert Counter(map(tuple, upserted.collect())) == Counter(map(tuple, latest_by_key(everything).collect()))
+
+
+def test_duplicate_monitor_holds_no_keys_in_memory(spark, scratch):
+    """Keys of all micro-batches are counted, null ones too, without a state that grows with them."""
+    first, second = batches(spark)
+    nameless = first.where("game_pk = 2").withColumn("game_pk", F.lit(None).cast("bigint"))
+    for step, rows in enumerate((first.unionByName(nameless), second.unionByName(nameless), first.where("game_pk = 2"))):
+        land(rows, f"{scratch}/landing", step)
+    stream = streams.landed_pitch_stream(spark, f"{scratch}/landing", max_files_per_trigger=1)
+    query = streams.duplicate_key_monitor(stream, f"{scratch}/alerts", f"{scratch}/cp")
+    assert [len(p["stateOperators"]) for p in query.recentProgress if p["numInputRows"]] == [0, 0, 0]
+    alerts = spark.read.parquet(f"{scratch}/alerts").select("epoch", "game_pk", "pitch_number", "rows")
+    assert Counter(map(tuple, alerts.collect())) == Counter([(1, 1, 2, 2), (1, 3, 1, 2), (1, None, 1, 2), (2, 2, 1, 2)])
+
+
+def test_duplicate_monitor_refuses_a_state_store(spark, scratch):
+    first, _ = batches(spark)
+    land(first, f"{scratch}/landing", 1)
+    os.makedirs(f"{scratch}/cp/state")
+    stream = streams.landed_pitch_stream(spark, f"{scratch}/landing")
+    with pytest.raises(ValueError, match="start with new folders"):
+        streams.duplicate_key_monitor(stream, f"{scratch}/alerts", f"{scratch}/cp")
